@@ -99,7 +99,7 @@ def register_external(
     else:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     full = f"{db}.{quote_identifier(table)}"
-    if spark.catalog.tableExists(table, database):
+    if spark.catalog.tableExists(full):
         spark.sql(f"ALTER TABLE {full} SET LOCATION {quote_literal(location)}")
         spark.sql(f"REFRESH TABLE {full}")
     else:

@@ -508,3 +508,23 @@ EXTRACT_CHANGE_CLASSES_SQL = f"""
     FROM keys LEFT JOIN h ON h.CustomerKey = keys.CustomerKey
     LEFT JOIN n ON n.CustomerKey = keys.CustomerKey
     LEFT JOIN x ON x.CustomerKey = keys.CustomerKey AND n.c = 1"""
+
+
+def _nth_newest_load(raw: str, n: int) -> str:
+    return (
+        f"(SELECT min(LoadDate) FROM (SELECT DISTINCT LoadDate FROM {raw} "
+        f"ORDER BY LoadDate DESC LIMIT {n + 1}))"
+    )
+
+
+#: The sales performance mart as stored after each of the three daily loads.
+INCREMENTAL_SALES_PERFORMANCE_SQL = " UNION ALL ".join(
+    f"SELECT {_nth_newest_load('raw_sales', k)} AS LoadDate, * "
+    f"FROM ({_sales_performance(_SALES_PERFORMANCE_KEYS, k)})"
+    for k in range(3)
+)
+
+#: Rows of every table and load date, as landed from arriving extracts.
+STREAM_INGEST_EXTRACTS_SQL = _per_table(
+    "SELECT '{t}' AS table_name, LoadDate AS load_date, count(*) AS rows FROM {raw} GROUP BY LoadDate"
+)

@@ -123,7 +123,14 @@ def sales_performance(
     price or cost adds nothing to it.  ``MarginRate`` is ``100 * margin /
     revenue`` rounded half away from zero to 2 places, NULL on zero revenue.
     """
-    lines = _line_measures(sales_lines(sales, product, store, calendar))
+    return sales_performance_from_lines(sales_lines(sales, product, store, calendar), keys)
+
+
+def sales_performance_from_lines(
+    lines: DataFrame, keys: tuple[str, ...] = SALES_PERFORMANCE_KEYS
+) -> DataFrame:
+    """The sales performance measures over already joined lines."""
+    lines = _line_measures(lines)
     agg = lines.groupBy(*keys).agg(
         F.count_distinct("OrderKey").alias("TotalOrders"),
         F.sum("Quantity").cast("bigint").alias("TotalQuantity"),
@@ -333,7 +340,7 @@ def segment_profile(segments: DataFrame) -> DataFrame:
 
 
 def _mart_inputs(wh: Warehouse, upto: date | datetime | None = None):
-    wh.replay(("sales", "product", "store", "date", "customer"))
+    wh.replay(("sales", "product", "store", "date", "customer"))  # no-op unless auto_replay
     return {t: wh.current(t, upto) for t in ("sales", "product", "store", "date", "customer")}
 
 

@@ -23,10 +23,16 @@ PARALLEL_TABLES = 4
 
 
 class Warehouse:
-    """Raw extracts under ``source_dir``; everything written under ``root``."""
+    """Raw extracts under ``source_dir``; everything written under ``root``.
 
-    def __init__(self, spark: SparkSession, source_dir: str, root: str):
+    With ``auto_replay`` the histories are brought up to date from the raw
+    extracts whenever they are read; without it they hold only the runs
+    applied explicitly (as the daily refresh does from bronze).
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, root: str, auto_replay: bool = True):
         self.spark = spark
+        self.auto_replay = auto_replay
         self.source_dir = source_dir
         self.root = root.rstrip("/")
         self.extracts = DatedExtracts(spark, source_dir, retail.RAW_NAMES, retail.LOAD_DATE)
@@ -56,34 +62,44 @@ class Warehouse:
     def replay(self, tables=retail.TABLES, upto: date | None = None) -> dict[str, list[RunInfo]]:
         """Replay several tables; independent tables run as concurrent Spark jobs."""
         tables = list(tables)
+        if not self.auto_replay:
+            return {t: self.history_store(t).runs() for t in tables}
         with ThreadPoolExecutor(max_workers=min(PARALLEL_TABLES, len(tables))) as pool:
             results = list(pool.map(lambda t: self.replay_table(t, upto), tables))
         return dict(zip(tables, results))
 
     def current(self, table: str, upto: date | datetime | None = None) -> DataFrame:
         """Open versions of a history after the runs up to ``upto`` (default: all)."""
-        self.replay_table(table)
+        if self.auto_replay:
+            self.replay_table(table)
         ts = run_ts_for(upto) if isinstance(upto, date) and not isinstance(upto, datetime) else upto
         return self.history_store(table).current(upto=ts)
 
     def history(self, table: str, upto: date | datetime | None = None) -> DataFrame:
         """Every version of a history after the runs up to ``upto`` (default: all)."""
-        self.replay_table(table)
+        if self.auto_replay:
+            self.replay_table(table)
         ts = run_ts_for(upto) if isinstance(upto, date) and not isinstance(upto, datetime) else upto
         return self.history_store(table).history(upto=ts)
 
 
-_WAREHOUSES: dict[tuple[int, str], Warehouse] = {}
+_WAREHOUSES: dict[tuple[int, str, str], Warehouse] = {}
 
 
-def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
+def warehouse_for(spark: SparkSession, source_dir: str, purpose: str = "replay") -> Warehouse:
     """The warehouse of a raw folder for this session and process.
 
-    Its root lies under the shared checkpoint folder.  Reusing it within a
+    Its root lies under the shared checkpoint folder; each ``purpose`` other
+    than ``replay`` gets a root of its own and applies its runs explicitly.  Reusing it within a
     process lets later jobs find the histories already applied, exactly as a
     scheduled warehouse finds yesterday's state.
     """
-    key = (id(spark), source_dir)
+    key = (id(spark), source_dir, purpose)
     if key not in _WAREHOUSES:
-        _WAREHOUSES[key] = Warehouse(spark, source_dir, work_root(spark, source_dir))
+        root = work_root(spark, source_dir)
+        if purpose != "replay":
+            root = f"{root}/{purpose}"
+        _WAREHOUSES[key] = Warehouse(
+            spark, source_dir, root, auto_replay=(purpose == "replay")
+        )
     return _WAREHOUSES[key]

@@ -306,6 +306,21 @@ class HistoryStore:
             return self._empty(run.schema)
         return self.spark.read.schema(run.schema).parquet(*paths)
 
+    def run_changes(self, run_ts: datetime) -> DataFrame:
+        """Versions opened or closed by the run at ``run_ts``, read from that run only."""
+        run_ts = to_utc(run_ts)
+        run = next((r for r in self.runs() if r.run_ts == run_ts), None)
+        if run is None:
+            return self._empty(self.last_run().schema if self.runs() else self._default_schema())
+        ts = F.lit(run_ts).cast(T.TimestampType())
+        opened = self.current(upto=run_ts).where(F.col("valid_from") == ts)
+        if run.closed == 0:
+            return opened
+        closed = self.spark.read.schema(run.schema).parquet(
+            f"{self.path}/run={run.run_id}/version_state=closed"
+        )
+        return opened.unionByName(closed, allowMissingColumns=True)
+
     def history(self, upto: datetime | None = None) -> DataFrame:
         """Every version as it stood after the last run at or before ``upto``."""
         return self.closed(upto).unionByName(self.current(upto), allowMissingColumns=True)

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from strata.plans import checks, duckdb_sql as q, history, ingest, marts, reports
+from strata.plans import checks, duckdb_sql as q, history, incremental, ingest, marts, reports
 from tests.sql_compare import same_rows
 
 CASES = {
@@ -54,6 +54,10 @@ CASES = {
     "ingest_source_extracts": (ingest.ingest_source_extracts, q.INGEST_SOURCE_EXTRACTS_SQL),
     "register_bronze_tables": (ingest.register_bronze_tables, q.REGISTER_BRONZE_TABLES_SQL),
     "staging_views": (ingest.staging_views, q.STAGING_VIEWS_SQL),
+    "incremental_sales_performance": (
+        incremental.incremental_sales_performance,
+        q.INCREMENTAL_SALES_PERFORMANCE_SQL,
+    ),
 }
 
 

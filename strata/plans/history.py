@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import scd2, versions
 from strata.plans import retail
-from strata.plans.warehouse import Warehouse, warehouse_for
+from strata.plans.warehouse import PARALLEL_TABLES, Warehouse, warehouse_for
 from strata.sources.history_store import run_ts_for
 
 _RUN_COUNTS = (
@@ -270,8 +271,8 @@ def extract_key_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     wh = warehouse_for(spark, source_dir)
     load = retail.LOAD_DATE
-    parts = []
-    for t in retail.TABLES:
+
+    def one_table(t: str) -> DataFrame:
         raw = wh.extracts.table(t)
         keys = retail.NATURAL_KEYS[t]
         cols = [load] + list(retail.columns(t))
@@ -280,25 +281,26 @@ def extract_key_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
             F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct")
         )
         null_key = _key_null(keys)
+        conflicting = per_key.where(~null_key & (F.col("_distinct") > 1)).select(load, *keys)
+        quarantined = raw.where(null_key).unionByName(
+            raw.join(conflicting, [load, *keys], "left_semi")
+        )
+        wh.reports.replace(quarantined, f"quarantine_{t}")
         counts = per_key.groupBy(load).agg(
             F.sum(F.when(null_key, F.col("_rows")).otherwise(0)).alias("null_key_rows"),
             F.sum(F.col("_rows") - F.col("_distinct")).alias("repeated_rows"),
             F.count(F.when(~null_key & (F.col("_distinct") > 1), 1)).alias("conflicting_keys"),
         )
-        parts.append(
-            counts.select(
-                F.lit(t).alias("table_name"),
-                F.col(load).alias("load_date"),
-                F.col("null_key_rows").cast("bigint"),
-                F.col("repeated_rows").cast("bigint"),
-                F.col("conflicting_keys").cast("bigint"),
-            )
-        )
-        conflicting = per_key.where(~null_key & (F.col("_distinct") > 1)).select(load, *keys)
-        quarantined = raw.where(null_key).unionByName(
-            raw.join(conflicting, [load, *keys], "left_semi")
+        return counts.select(
+            F.lit(t).alias("table_name"),
+            F.col(load).alias("load_date"),
+            F.col("null_key_rows").cast("bigint"),
+            F.col("repeated_rows").cast("bigint"),
+            F.col("conflicting_keys").cast("bigint"),
         )
-        wh.reports.replace(quarantined, f"quarantine_{t}")
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_TABLES) as pool:
+        parts = list(pool.map(one_table, retail.TABLES))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

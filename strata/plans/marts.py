@@ -12,6 +12,7 @@ group's orders over many tasks.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,7 @@ from strata.functions.arithmetic import days_between, exact_round_ratio, percent
 from strata.operators.ranking import global_rank, label_top_fraction
 from strata.plans.warehouse import Warehouse, warehouse_for
 from strata.session import scratch_path
+from strata.sources.history_store import run_ts_for
 from strata.sources.tables import write_scratch
 
 #: Group columns of the sales performance mart, in output order.
@@ -397,10 +399,10 @@ def build_all_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     version readable and the others are still rebuilt.
     """
     wh = warehouse_for(spark, source_dir)
-    rows = []
-    for name in MART_TABLES:
-        rows.append((name, refresh_mart(wh, name).count()))
-    return spark.createDataFrame(rows, "mart_name string, rows bigint")
+    _mart_inputs(wh)
+    with ThreadPoolExecutor(max_workers=len(MART_TABLES)) as pool:
+        counts = list(pool.map(lambda m: refresh_mart(wh, m).count(), MART_TABLES))
+    return spark.createDataFrame(list(zip(MART_TABLES, counts)), "mart_name string, rows bigint")
 
 
 def mart_preview(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
@@ -473,13 +475,14 @@ def mart_sales_performance_as_of(
 ) -> DataFrame:
     """The sales performance mart as the warehouse stood at instant ``ts``.
 
-    Uses the versions valid at ``ts`` in place of the current ones (default:
-    2025-03-04 00:00 UTC).
+    Uses the versions valid at ``ts`` in place of the current ones.  Default:
+    the start of the load before the newest, the moment its run applied.
     """
-    from datetime import timezone
-
-    ts = ts or datetime(2025, 3, 4, tzinfo=timezone.utc)
     wh = warehouse_for(spark, source_dir)
-    wh.replay(("sales", "product", "store", "date"))
-    c = {t: wh.history_store(t).as_of(ts) for t in ("sales", "product", "store", "date")}
+    tables = ("sales", "product", "store", "date")
+    wh.replay(tables)
+    if ts is None:
+        loads = sorted({d for t in tables for d in wh.extracts.load_dates(t)})
+        ts = run_ts_for(loads[-2] if len(loads) > 1 else loads[-1])
+    c = {t: wh.history_store(t).as_of(ts) for t in tables}
     return sales_performance(c["sales"], c["product"], c["store"], c["date"])

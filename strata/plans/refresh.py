@@ -46,7 +46,9 @@ def refresh(wh: Warehouse, load_date: date, allow_empty: bool = False) -> dict:
     with ThreadPoolExecutor(max_workers=PARALLEL_TABLES) as pool:
         runs = dict(zip(retail.TABLES, pool.map(historize, retail.TABLES)))
 
-    gold = {name: marts.refresh_mart(wh, name).count() for name in marts.MART_TABLES}
+    with ThreadPoolExecutor(max_workers=len(marts.MART_TABLES)) as pool:
+        counts = pool.map(lambda m: marts.refresh_mart(wh, m).count(), marts.MART_TABLES)
+        gold = dict(zip(marts.MART_TABLES, counts))
     return {
         "bronze": {t: rows for t, rows, _ in copied},
         "silver": {t: r.versions for t, r in runs.items()},

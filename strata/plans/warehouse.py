@@ -18,8 +18,10 @@ from strata.sources.extracts import DatedExtracts
 from strata.sources.history_store import HistoryStore, RunInfo, run_ts_for
 from strata.sources.tables import TableStore
 
-#: Tables replayed at the same time; each replay is a chain of Spark jobs.
-PARALLEL_TABLES = 4
+#: Tables processed at the same time.  Each table's runs form a chain of Spark
+#: jobs; running the chains of independent tables side by side keeps the
+#: executors busy while a small table's job has only a few tasks.
+PARALLEL_TABLES = 8
 
 
 class Warehouse:

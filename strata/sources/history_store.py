@@ -22,6 +22,7 @@ same write, so no extra pass is made over the data.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timezone
@@ -33,7 +34,7 @@ from pyspark.errors import AnalysisException
 
 from strata.operators import scd2
 from strata.operators.scd2 import HistorySpec
-from strata.sources.tables import known_missing
+from strata.sources.tables import known_missing, quote_literal
 
 _MANIFEST_SCHEMA = T.StructType(
     [
@@ -50,9 +51,13 @@ _MANIFEST_SCHEMA = T.StructType(
         T.StructField("open_versions", T.LongType()),
         T.StructField("columns", T.StringType()),
         T.StructField("schema", T.StringType()),
+        T.StructField("buckets", T.LongType()),
     ]
 )
 
+#: Catalog database holding the bucketed run tables of every history.
+HISTORY_DATABASE = "strata_history"
+
 
 class EmptyExtractError(RuntimeError):
     """Raised when an empty extract would close every open version."""
@@ -75,6 +80,7 @@ class RunInfo:
     open_versions: int
     columns: tuple[str, ...]
     schema: T.StructType
+    buckets: int | None = None
 
 
 def run_id_for(run_ts: datetime) -> str:
@@ -96,11 +102,16 @@ def run_ts_for(load_date: date) -> datetime:
 class HistoryStore:
     """The stored history of one table and the runs applied to it."""
 
-    def __init__(self, spark: SparkSession, root: str, spec: HistorySpec):
+    def __init__(
+        self, spark: SparkSession, root: str, spec: HistorySpec, buckets: int | None = None
+    ):
         self.spark = spark
         self.spec = spec
         self.path = f"{root.rstrip('/')}/{spec.name}"
         self._runs: list[RunInfo] | None = None
+        self._buckets = buckets
+        self._table_prefix = "h" + hashlib.sha1(self.path.encode()).hexdigest()[:12]
+        self._catalog_root = f"{root.rstrip('/')}/_catalog"
 
     # ----------------------------------------------------------------- runs
     def runs(self) -> list[RunInfo]:
@@ -144,6 +155,7 @@ class HistoryStore:
                 open_versions=r.open_versions,
                 columns=tuple(json.loads(r.columns)),
                 schema=T.StructType.fromJson(json.loads(r.schema)),
+                buckets=int(r.buckets) if r.buckets else None,
             )
         return [runs[k] for k in sorted(runs)]
 
@@ -162,6 +174,7 @@ class HistoryStore:
             info.open_versions,
             json.dumps(list(info.columns)),
             info.schema.json(),
+            info.buckets,
         )
         (
             self.spark.createDataFrame([row], _MANIFEST_SCHEMA)
@@ -211,11 +224,8 @@ class HistoryStore:
         ]
         observed = classified.observe(obs, *counters)
         versions = scd2.emit_versions(observed, spec, columns, run_ts)
-        (
-            versions.write.mode("overwrite")
-            .partitionBy(scd2.STATE)
-            .parquet(f"{self.path}/run={rid}")
-        )
+        buckets = (last.buckets if last and last.buckets else None) or self._default_buckets()
+        self._write_run(versions, rid, buckets)
         m = obs.get
         if not allow_empty and int(m["source_keys"] or 0) == 0 and last is not None:
             raise EmptyExtractError(
@@ -239,6 +249,7 @@ class HistoryStore:
             open_versions=unchanged + opened,
             columns=columns,
             schema=_nullable(schema),
+            buckets=buckets,
         )
         self._write_manifest(info)
         self._runs = runs + [info]
@@ -276,6 +287,55 @@ class HistoryStore:
     def _empty(self, schema: T.StructType) -> DataFrame:
         return self.spark.createDataFrame([], schema)
 
+    # ------------------------------------------------------------ bucketing
+    def _default_buckets(self) -> int:
+        if self._buckets:
+            return self._buckets
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+    def _table_name(self, run_id: str) -> str:
+        return f"{HISTORY_DATABASE}.{self._table_prefix}_{run_id.lower()}"
+
+    def _ensure_database(self) -> None:
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {HISTORY_DATABASE} "
+            f"LOCATION {quote_literal(self._catalog_root)}"
+        )
+
+    def _write_run(self, versions: DataFrame, run_id: str, buckets: int) -> None:
+        """Write a run's versions bucketed by key, as an external catalog table.
+
+        Bucketing lets the next run read this open set already hash-partitioned
+        by key, so its join with the new extract shuffles the extract only.
+        """
+        self._ensure_database()
+        name = self._table_name(run_id)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        (
+            versions.write.mode("overwrite")
+            .partitionBy(scd2.STATE)
+            .bucketBy(buckets, self.spec.key)
+            .option("path", f"{self.path}/run={run_id}")
+            .saveAsTable(name)
+        )
+
+    def _run_table(self, run: RunInfo) -> DataFrame:
+        """The bucketed table of a committed run, registered again if this session lacks it."""
+        name = self._table_name(run.run_id)
+        if not self.spark.catalog.tableExists(name):
+            self._ensure_database()
+            cols = ", ".join(
+                f"`{f.name}` {f.dataType.simpleString()}" for f in run.schema.fields
+            )
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({cols}, `{scd2.STATE}` string) USING parquet "
+                f"PARTITIONED BY (`{scd2.STATE}`) CLUSTERED BY (`{self.spec.key}`) "
+                f"INTO {run.buckets} BUCKETS "
+                f"LOCATION {quote_literal(f'{self.path}/run={run.run_id}')}"
+            )
+            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        return self.spark.table(name)
+
     def current(self, upto: datetime | None = None) -> DataFrame:
         """Open versions after the last run (or the last run at or before ``upto``).
 
@@ -288,6 +348,9 @@ class HistoryStore:
             return self._empty(self._default_schema())
         if run.open_versions == 0:
             return self._empty(run.schema)
+        if run.buckets:
+            table = self._run_table(run)
+            return table.where(F.col(scd2.STATE) == "open").select(*run.schema.fieldNames())
         return self.spark.read.schema(run.schema).parquet(
             f"{self.path}/run={run.run_id}/version_state=open"
         )

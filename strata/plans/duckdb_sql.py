@@ -528,3 +528,38 @@ INCREMENTAL_SALES_PERFORMANCE_SQL = " UNION ALL ".join(
 STREAM_INGEST_EXTRACTS_SQL = _per_table(
     "SELECT '{t}' AS table_name, LoadDate AS load_date, count(*) AS rows FROM {raw} GROUP BY LoadDate"
 )
+
+#: Delivery delay and lateness by the weekday of the order.
+DELIVERY_BY_WEEKDAY_SQL = f"""
+    WITH s AS ({current_sql('sales')}), d AS ({current_sql('date')}),
+    lines AS (SELECT s.OrderKey, d.DayofWeekNumber, d.DayofWeek, d.WorkingDay,
+                     date_diff('day', s.OrderDate, s.DeliveryDate) AS days
+              FROM s JOIN d ON s.OrderDate = d.Date WHERE s.DeliveryDate IS NOT NULL),
+    agg AS (SELECT DayofWeekNumber, DayofWeek, WorkingDay, count(*) AS Lines,
+                   count(DISTINCT OrderKey) AS Orders, sum(days) AS sd,
+                   count(*) FILTER (WHERE days > 7) AS LateLines
+            FROM lines GROUP BY ALL)
+    SELECT DayofWeekNumber, DayofWeek, WorkingDay, Lines, Orders,
+           CAST({_round_sql('sd', 'Lines', 1)} AS DECIMAL(10,1)) AS AverageDaysToDeliver,
+           LateLines, {_round_sql('LateLines * 100', 'Lines', 2)} AS LateLinePercentage
+    FROM agg"""
+
+_UNTRACKED = [
+    c for c in retail.columns("customer")
+    if c not in retail.CUSTOMER_TRACKED and c != "CustomerKey"
+]
+
+#: Untracked customer attributes that the current version holds out of date.
+STALE_CUSTOMER_ATTRIBUTES_SQL = f"""
+    WITH c AS ({current_sql('customer')}),
+    x AS (SELECT DISTINCT * EXCLUDE (LoadDate) FROM raw_customer
+          WHERE {_newest('raw_customer')} AND CustomerKey IS NOT NULL),
+    one AS (SELECT * FROM x WHERE CustomerKey IN
+            (SELECT CustomerKey FROM x GROUP BY CustomerKey HAVING count(*) = 1))
+    """ + " UNION ALL ".join(
+    f"""SELECT c.CustomerKey, '{col}' AS column_name, CAST(c.{col} AS VARCHAR) AS stored_value,
+           CAST(one.{col} AS VARCHAR) AS extract_value
+    FROM c JOIN one ON c.CustomerKey = one.CustomerKey
+    WHERE c.{col} IS DISTINCT FROM one.{col}"""
+    for col in _UNTRACKED
+)

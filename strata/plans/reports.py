@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.arithmetic import days_between
+from strata.functions.arithmetic import days_between, exact_round_ratio
 from strata.functions.keys import surrogate_key
 from strata.plans import marts, retail
 from strata.plans.warehouse import warehouse_for
@@ -318,3 +318,91 @@ def segment_movement(spark: SparkSession, source_dir: str) -> DataFrame:
         .where(~F.col("SegmentBefore").eqNullSafe(F.col("SegmentAfter")))
         .select("CustomerKey", "SegmentBefore", "SegmentAfter")
     )
+
+
+def delivery_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery delay and lateness by the weekday of the order.
+
+    Current delivered lines joined to the calendar on their order day; one row
+    per weekday and working-day flag: lines, distinct orders, mean days to
+    deliver (1 place), lines over the seven-day limit and their share of the
+    lines in percent (2 places).  Shows whether orders placed on some days ship
+    late.  Stores are not joined, so lines of unknown stores count.
+    """
+    wh = warehouse_for(spark, source_dir)
+    wh.replay(("sales", "date"))
+    s = wh.current("sales").where(F.col("DeliveryDate").isNotNull()).select(
+        "OrderKey", "OrderDate", days_between("DeliveryDate", "OrderDate").alias("_days")
+    )
+    cal = wh.current("date").select(
+        F.col("Date").alias("_day"), "DayofWeekNumber", "DayofWeek", "WorkingDay"
+    )
+    agg = (
+        s.join(cal, F.col("OrderDate") == F.col("_day"), "inner")
+        .groupBy("DayofWeekNumber", "DayofWeek", "WorkingDay")
+        .agg(
+            F.count(F.lit(1)).alias("Lines"),
+            F.count_distinct("OrderKey").alias("Orders"),
+            F.sum("_days").alias("_sum"),
+            F.count(F.when(F.col("_days") > marts.LATE_AFTER_DAYS, 1)).alias("LateLines"),
+        )
+    )
+    return agg.select(
+        "DayofWeekNumber",
+        "DayofWeek",
+        "WorkingDay",
+        "Lines",
+        "Orders",
+        exact_round_ratio("_sum", "Lines", 1).cast("decimal(10,1)").alias("AverageDaysToDeliver"),
+        "LateLines",
+        exact_round_ratio(F.col("LateLines") * 100, "Lines", 2).alias("LateLinePercentage"),
+    )
+
+
+def _untracked_customer_columns() -> list[str]:
+    """Customer columns that do not open a version when they change."""
+    return [
+        c for c in retail.columns("customer")
+        if c not in retail.CUSTOMER_TRACKED and c != "CustomerKey"
+    ]
+
+
+def stale_customer_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Untracked customer attributes that the current version holds out of date.
+
+    A customer version opens only when address, occupation or company change,
+    so other columns (age, gender, country, ...) keep the value they had when
+    the version opened.  For each current customer whose key has exactly one
+    distinct row in the newest extract, one row per untracked column whose
+    stored value differs from that row (NULL equal to NULL): CustomerKey,
+    column_name, stored_value and extract_value as text.
+    """
+    wh = warehouse_for(spark, source_dir)
+    cols = _untracked_customer_columns()
+    current = wh.current("customer").select("CustomerKey", *[F.col(c).alias(f"old_{c}") for c in cols])
+    newest = wh.extracts.load_dates("customer")[-1]
+    extract = wh.extracts.extract("customer", newest).where(F.col("CustomerKey").isNotNull())
+    row = F.struct(*[F.col(c) for c in retail.columns("customer")])
+    clean = (
+        extract.groupBy("CustomerKey")
+        .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+        .where(F.col("_lo").eqNullSafe(F.col("_hi")))
+        .select("CustomerKey", *[F.col(f"_lo.{c}").alias(f"new_{c}") for c in cols])
+    )
+    joined = current.join(clean, "CustomerKey", "inner")
+    entries = F.array(
+        *[
+            F.when(
+                ~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")),
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    F.col(f"old_{c}").cast("string").alias("stored_value"),
+                    F.col(f"new_{c}").cast("string").alias("extract_value"),
+                ),
+            )
+            for c in cols
+        ]
+    )
+    return joined.select("CustomerKey", F.explode(F.array_compact(entries)).alias("e")).select(
+        "CustomerKey", "e.column_name", "e.stored_value", "e.extract_value"
+    )

@@ -54,6 +54,11 @@ CASES = {
     "ingest_source_extracts": (ingest.ingest_source_extracts, q.INGEST_SOURCE_EXTRACTS_SQL),
     "register_bronze_tables": (ingest.register_bronze_tables, q.REGISTER_BRONZE_TABLES_SQL),
     "staging_views": (ingest.staging_views, q.STAGING_VIEWS_SQL),
+    "delivery_by_weekday": (reports.delivery_by_weekday, q.DELIVERY_BY_WEEKDAY_SQL),
+    "stale_customer_attributes": (
+        reports.stale_customer_attributes,
+        q.STALE_CUSTOMER_ATTRIBUTES_SQL,
+    ),
     "incremental_sales_performance": (
         incremental.incremental_sales_performance,
         q.INCREMENTAL_SALES_PERFORMANCE_SQL,

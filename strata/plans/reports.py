@@ -37,21 +37,26 @@ def late_posted_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales lines first seen in an extract later than the one that should have held them.
 
     A line is late when its first load is not the first load of the table and
-    its order date lies before the load preceding that first load.
+    its order date lies before the load preceding that first load.  One
+    aggregate per line finds both at once: the smallest ``(LoadDate, OrderDate
+    is NULL, OrderDate)`` is the first load with its smallest non-NULL order
+    date, combined map-side before the shuffle.
     """
     wh = warehouse_for(spark, source_dir)
     loads = wh.extracts.load_dates("sales")
     previous = _date_map(list(zip(loads[1:], loads[:-1])))
-    raw = wh.extracts.table("sales")
-    per_load = raw.groupBy(*LINE_KEY, LOAD).agg(F.min("OrderDate").alias("_od"))
-    first = per_load.groupBy(*LINE_KEY).agg(F.min(F.struct(LOAD, "_od")).alias("_f"))
-    out = first.select(
-        *LINE_KEY,
-        F.col("_f._od").alias("OrderDate"),
-        F.col(f"_f.{LOAD}").alias("first_load_date"),
+    first = (
+        wh.extracts.table("sales")
+        .groupBy(*LINE_KEY)
+        .agg(F.min(F.struct(LOAD, F.col("OrderDate").isNull().alias("_nul"), "OrderDate")).alias("_f"))
+        .select(
+            *LINE_KEY,
+            F.col("_f.OrderDate").alias("OrderDate"),
+            F.col(f"_f.{LOAD}").alias("first_load_date"),
+        )
     )
     prev = F.element_at(previous, F.col("first_load_date"))
-    return out.where(
+    return first.where(
         prev.isNotNull() & F.col("OrderDate").isNotNull() & (F.col("OrderDate") < prev)
     ).select(
         *LINE_KEY,
@@ -62,18 +67,33 @@ def late_posted_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cancelled_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sales lines present in one full extract and absent from the next one."""
+    """Sales lines present in one full extract and absent from the next one.
+
+    Each line's set of load dates is gathered by one aggregate (at most one
+    entry per load, combined map-side); the disappearances are then found by
+    array functions against the ordered list of load dates.
+    """
     wh = warehouse_for(spark, source_dir)
     loads = wh.extracts.load_dates("sales")
-    following = _date_map(list(zip(loads[:-1], loads[1:])))
-    present = wh.extracts.table("sales").select(*LINE_KEY, LOAD).distinct()
-    seen = present.select(
-        *LINE_KEY,
-        F.col(LOAD).alias("last_seen"),
-        F.element_at(following, F.col(LOAD)).alias("missing_from"),
-    ).where(F.col("missing_from").isNotNull())
-    later = present.select(*LINE_KEY, F.col(LOAD).alias("missing_from"))
-    return seen.join(later, [*LINE_KEY, "missing_from"], "left_anti")
+    if len(loads) < 2:
+        return spark.createDataFrame(
+            [], "OrderKey bigint, LineNumber int, last_seen date, missing_from date"
+        )
+    steps = F.array(
+        *[
+            F.struct(F.lit(a).alias("last_seen"), F.lit(b).alias("missing_from"))
+            for a, b in zip(loads[:-1], loads[1:])
+        ]
+    )
+    seen = wh.extracts.table("sales").groupBy(*LINE_KEY).agg(F.collect_set(LOAD).alias("_loads"))
+    gone = F.filter(
+        steps,
+        lambda s: F.array_contains("_loads", s["last_seen"])
+        & ~F.array_contains("_loads", s["missing_from"]),
+    )
+    return seen.select(*LINE_KEY, F.explode(gone).alias("g")).select(
+        *LINE_KEY, "g.last_seen", "g.missing_from"
+    )
 
 
 def sales_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -159,27 +179,31 @@ def orphan_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def orders_sales_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per load: line keys only in sales, only in order rows, differing, or matched.
 
-    Both sides are reduced to distinct line tuples, tagged and grouped by
-    tuple; a key matches when every one of its tuples is on both sides.
+    Each side is reduced to one row per load and line key holding the sorted
+    set of its distinct line tuples (combined map-side, so repeated rows never
+    cross the network).  Both sides then share their partitioning and meet in
+    one full outer join; a key matches when the two sets are equal, NULL equal
+    to NULL.
     """
     wh = warehouse_for(spark, source_dir)
-    cols = [LOAD, "OrderKey", "LineNumber", "ProductKey", "Quantity", "UnitPrice", "NetPrice", "UnitCost"]
-    s = wh.extracts.table("sales").select(*cols).distinct().withColumn("_side", F.lit(1))
-    o = wh.extracts.table("order_rows").select(*cols).distinct().withColumn("_side", F.lit(2))
-    tuples = s.unionByName(o).groupBy(*cols).agg(
-        F.max(F.when(F.col("_side") == 1, 1).otherwise(0)).alias("_in_s"),
-        F.max(F.when(F.col("_side") == 2, 1).otherwise(0)).alias("_in_o"),
-    )
-    per_key = tuples.groupBy(LOAD, "OrderKey", "LineNumber").agg(
-        F.max("_in_s").alias("_s"),
-        F.max("_in_o").alias("_o"),
-        F.min(F.col("_in_s") * F.col("_in_o")).alias("_all_both"),
-    )
-    return per_key.groupBy(F.col(LOAD).alias("load_date")).agg(
-        F.count(F.when((F.col("_s") == 1) & (F.col("_o") == 0), 1)).alias("only_in_sales"),
-        F.count(F.when((F.col("_s") == 0) & (F.col("_o") == 1), 1)).alias("only_in_order_rows"),
-        F.count(F.when((F.col("_s") == 1) & (F.col("_o") == 1) & (F.col("_all_both") == 0), 1)).alias("differing"),
-        F.count(F.when(F.col("_all_both") == 1, 1)).alias("matched"),
+    key = [LOAD, "OrderKey", "LineNumber"]
+    values = ["ProductKey", "Quantity", "UnitPrice", "NetPrice", "UnitCost"]
+
+    def tuples(table: str, name: str) -> DataFrame:
+        return (
+            wh.extracts.table(table)
+            .groupBy(*key)
+            .agg(F.array_sort(F.collect_set(F.struct(*values))).alias(name))
+        )
+
+    joined = tuples("sales", "_s").join(tuples("order_rows", "_o"), key, "full_outer")
+    has_s, has_o = F.col("_s").isNotNull(), F.col("_o").isNotNull()
+    same = has_s & has_o & (F.col("_s") == F.col("_o"))
+    return joined.groupBy(F.col(LOAD).alias("load_date")).agg(
+        F.count(F.when(has_s & ~has_o, 1)).alias("only_in_sales"),
+        F.count(F.when(has_o & ~has_s, 1)).alias("only_in_order_rows"),
+        F.count(F.when(has_s & has_o & ~same, 1)).alias("differing"),
+        F.count(F.when(same, 1)).alias("matched"),
     )
 
 
@@ -190,39 +214,36 @@ HEADER_FIELDS = ("CustomerKey", "StoreKey", "OrderDate", "CurrencyCode")
 def order_header_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose header row disagrees with the header fields on their lines.
 
-    Per load, order and field the distinct values on each side are compared
-    as sets (NULL equal to NULL); orders on one side only give no row.
+    Each side is reduced to one row per load and order holding, per field, the
+    sorted set of its distinct non-NULL values and whether a NULL occurs
+    (combined map-side).  The two sides join once on load and order; a field
+    mismatches when its sets or NULL flags differ.  Orders on one side only
+    give no row.
     """
     wh = warehouse_for(spark, source_dir)
+    key = [LOAD, "OrderKey"]
 
-    def stacked(table: str, side: int) -> DataFrame:
-        entries = F.array(
-            *[
-                F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                for c in HEADER_FIELDS
-            ]
-        )
-        return (
-            wh.extracts.table(table)
-            .select(LOAD, "OrderKey", F.explode(entries).alias("e"))
-            .select(LOAD, "OrderKey", "e.column_name", "e.value")
-            .distinct()
-            .withColumn("_side", F.lit(side))
-        )
+    def fields(table: str, side: str) -> DataFrame:
+        aggs = []
+        for c in HEADER_FIELDS:
+            aggs.append(F.array_sort(F.collect_set(c)).alias(f"{side}_{c}"))
+            aggs.append(F.max(F.col(c).isNull()).alias(f"{side}_{c}_null"))
+        return wh.extracts.table(table).groupBy(*key).agg(*aggs)
 
-    values = stacked("orders", 1).unionByName(stacked("sales", 2))
-    per_value = values.groupBy(LOAD, "OrderKey", "column_name", "value").agg(
-        F.max(F.when(F.col("_side") == 1, 1).otherwise(0)).alias("_in_o"),
-        F.max(F.when(F.col("_side") == 2, 1).otherwise(0)).alias("_in_s"),
+    joined = fields("orders", "o").join(fields("sales", "s"), key, "inner")
+    entries = F.array(
+        *[
+            F.when(
+                (F.col(f"o_{c}") != F.col(f"s_{c}"))
+                | (F.col(f"o_{c}_null") != F.col(f"s_{c}_null")),
+                F.lit(c),
+            )
+            for c in HEADER_FIELDS
+        ]
     )
-    per_field = per_value.groupBy(LOAD, "OrderKey", "column_name").agg(
-        F.max("_in_o").alias("_o"),
-        F.max("_in_s").alias("_s"),
-        F.min(F.col("_in_o") * F.col("_in_s")).alias("_same"),
+    return joined.select(
+        F.col(LOAD).alias("load_date"), "OrderKey", F.explode(F.array_compact(entries)).alias("column_name")
     )
-    return per_field.where(
-        (F.col("_o") == 1) & (F.col("_s") == 1) & (F.col("_same") == 0)
-    ).select(F.col(LOAD).alias("load_date"), "OrderKey", "column_name")
 
 
 def inactive_customers(spark: SparkSession, source_dir: str) -> DataFrame:

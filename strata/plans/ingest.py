@@ -25,7 +25,7 @@ BRONZE_DB = "bronze"
 STAGING_PREFIX = "stg_"
 
 #: Tables copied at the same time.
-PARALLEL_COPIES = 4
+PARALLEL_COPIES = 8
 
 
 def bronze_root(wh: Warehouse) -> str:

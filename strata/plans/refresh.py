@@ -35,16 +35,21 @@ def refresh(wh: Warehouse, load_date: date, allow_empty: bool = False) -> dict:
     copied = ingest.ingest(wh, load_date, retail.TABLES)
     bronze = {t: bronze_table(wh, t) for t in retail.TABLES}
 
-    report = checks.run_source_checks(bronze)
-    wh.reports.replace(report, f"source_checks_{load_date:%Y%m%d}")
+    def check() -> None:
+        report = checks.run_source_checks(bronze)
+        wh.reports.replace(report, f"source_checks_{load_date:%Y%m%d}")
 
     def historize(t: str):
         return wh.history_store(t).apply(
             bronze[t], run_ts_for(load_date), load_date=load_date, allow_empty=allow_empty
         )
 
-    with ThreadPoolExecutor(max_workers=PARALLEL_TABLES) as pool:
+    # The checks and the history runs only read the finished bronze copies,
+    # so they run side by side; the checks report, they never block the load.
+    with ThreadPoolExecutor(max_workers=PARALLEL_TABLES + 1) as pool:
+        checked = pool.submit(check)
         runs = dict(zip(retail.TABLES, pool.map(historize, retail.TABLES)))
+        checked.result()
 
     with ThreadPoolExecutor(max_workers=len(marts.MART_TABLES)) as pool:
         counts = pool.map(lambda m: marts.refresh_mart(wh, m).count(), marts.MART_TABLES)

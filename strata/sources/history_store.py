@@ -34,7 +34,7 @@ from pyspark.errors import AnalysisException
 
 from strata.operators import scd2
 from strata.operators.scd2 import HistorySpec
-from strata.sources.tables import known_missing, quote_literal
+from strata.sources.tables import CATALOG_LOCK, known_missing, quote_literal
 
 _MANIFEST_SCHEMA = T.StructType(
     [
@@ -297,10 +297,11 @@ class HistoryStore:
         return f"{HISTORY_DATABASE}.{self._table_prefix}_{run_id.lower()}"
 
     def _ensure_database(self) -> None:
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {HISTORY_DATABASE} "
-            f"LOCATION {quote_literal(self._catalog_root)}"
-        )
+        with CATALOG_LOCK:
+            self.spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS {HISTORY_DATABASE} "
+                f"LOCATION {quote_literal(self._catalog_root)}"
+            )
 
     def _write_run(self, versions: DataFrame, run_id: str, buckets: int) -> None:
         """Write a run's versions bucketed by key, as an external catalog table.
@@ -310,7 +311,8 @@ class HistoryStore:
         """
         self._ensure_database()
         name = self._table_name(run_id)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        with CATALOG_LOCK:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         (
             versions.write.mode("overwrite")
             .partitionBy(scd2.STATE)
@@ -322,18 +324,19 @@ class HistoryStore:
     def _run_table(self, run: RunInfo) -> DataFrame:
         """The bucketed table of a committed run, registered again if this session lacks it."""
         name = self._table_name(run.run_id)
-        if not self.spark.catalog.tableExists(name):
-            self._ensure_database()
-            cols = ", ".join(
-                f"`{f.name}` {f.dataType.simpleString()}" for f in run.schema.fields
-            )
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({cols}, `{scd2.STATE}` string) USING parquet "
-                f"PARTITIONED BY (`{scd2.STATE}`) CLUSTERED BY (`{self.spec.key}`) "
-                f"INTO {run.buckets} BUCKETS "
-                f"LOCATION {quote_literal(f'{self.path}/run={run.run_id}')}"
-            )
-            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        self._ensure_database()
+        with CATALOG_LOCK:
+            if not self.spark.catalog.tableExists(name):
+                cols = ", ".join(
+                    f"`{f.name}` {f.dataType.simpleString()}" for f in run.schema.fields
+                )
+                self.spark.sql(
+                    f"CREATE TABLE IF NOT EXISTS {name} ({cols}, `{scd2.STATE}` string) "
+                    f"USING parquet PARTITIONED BY (`{scd2.STATE}`) "
+                    f"CLUSTERED BY (`{self.spec.key}`) INTO {run.buckets} BUCKETS "
+                    f"LOCATION {quote_literal(f'{self.path}/run={run.run_id}')}"
+                )
+                self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         return self.spark.table(name)
 
     def current(self, upto: datetime | None = None) -> DataFrame:

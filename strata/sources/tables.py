@@ -11,6 +11,7 @@ repointed with ``ALTER TABLE ... SET LOCATION``.
 from __future__ import annotations
 
 import os
+import threading
 import uuid
 from datetime import datetime, timezone
 from urllib.parse import urlparse
@@ -19,6 +20,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+#: Serializes catalog changes made from concurrent jobs of one driver; the
+#: check-then-create steps below are not atomic in the session catalog.
+CATALOG_LOCK = threading.RLock()
+
 _POINTER_SCHEMA = T.StructType(
     [T.StructField("location", T.StringType()), T.StructField("written_at", T.StringType())]
 )
@@ -94,16 +99,17 @@ def register_external(
     same folder again changes nothing.
     """
     db = quote_identifier(database)
-    if db_location:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION {quote_literal(db_location)}")
-    else:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     full = f"{db}.{quote_identifier(table)}"
-    if spark.catalog.tableExists(full):
-        spark.sql(f"ALTER TABLE {full} SET LOCATION {quote_literal(location)}")
-        spark.sql(f"REFRESH TABLE {full}")
-    else:
-        spark.sql(f"CREATE TABLE {full} USING PARQUET LOCATION {quote_literal(location)}")
+    with CATALOG_LOCK:
+        if db_location:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION {quote_literal(db_location)}")
+        else:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+        if spark.catalog.tableExists(full):
+            spark.sql(f"ALTER TABLE {full} SET LOCATION {quote_literal(location)}")
+            spark.sql(f"REFRESH TABLE {full}")
+        else:
+            spark.sql(f"CREATE TABLE {full} USING PARQUET LOCATION {quote_literal(location)}")
 
 
 def write_scratch(df: DataFrame, path: str) -> DataFrame:

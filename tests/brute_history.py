@@ -32,9 +32,14 @@ def sha1_key(*parts):
     return hashlib.sha1("_".join(text(p) for p in parts).encode()).hexdigest()
 
 
-def replay(rows: list[dict], columns, key, key_parts=None, tracked=None, load_column="LoadDate"):
+def replay(
+    rows: list[dict], columns, key, key_parts=None, tracked=None, load_column="LoadDate", loads=None
+):
     """All versions after applying every load in order.
 
+    ``loads`` lists every load date, including loads whose extract was empty;
+    by default the dates found in ``rows``.
+
     Returns dicts with the key (derived when ``key_parts`` is given), the
     source columns, ``valid_from`` and ``valid_to`` (naive UTC datetimes).
     """
@@ -44,7 +49,7 @@ def replay(rows: list[dict], columns, key, key_parts=None, tracked=None, load_co
         by_load[r[load_column]].append(r)
     versions: list[dict] = []
     open_: dict = {}
-    for load in sorted(by_load):
+    for load in sorted(set(loads or ()) | set(by_load)):
         ts = datetime(load.year, load.month, load.day)
         groups = defaultdict(set)
         for r in by_load[load]:

@@ -12,6 +12,7 @@ from strata.operators import scd2, versions
 from strata.plans import retail
 from strata.plans.warehouse import PARALLEL_TABLES, Warehouse, warehouse_for
 from strata.sources.history_store import run_ts_for
+from strata.sources.tables import literal_rows
 
 _RUN_COUNTS = (
     "table_name string, opened bigint, closed bigint, unchanged bigint, "
@@ -87,7 +88,7 @@ def snapshot_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
         rows.append(
             (t, r.opened, r.closed, r.unchanged, r.quarantined_keys, r.versions, r.open_versions)
         )
-    return spark.createDataFrame(rows, _RUN_COUNTS)
+    return literal_rows(spark, rows, _RUN_COUNTS)
 
 
 def history_replay_all_loads(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -105,8 +106,8 @@ def history_replay_all_loads(spark: SparkSession, source_dir: str) -> DataFrame:
         for t in retail.TABLES
         for r in runs[t]
     ]
-    return spark.createDataFrame(
-        rows, "table_name string, load_date date, opened bigint, closed bigint, open_after bigint"
+    return literal_rows(
+        spark, rows, "table_name string, load_date date, opened bigint, closed bigint, open_after bigint"
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from strata.plans import retail
 from strata.plans.warehouse import Warehouse, warehouse_for
 from strata.sources import bronze
-from strata.sources.tables import quote_identifier
+from strata.sources.tables import literal_rows, quote_identifier
 
 #: Catalog databases of the layers.
 BRONZE_DB = "bronze"
@@ -134,7 +134,8 @@ def ingest_source_extracts(spark: SparkSession, source_dir: str, load_date: date
     wh = warehouse_for(spark, source_dir)
     load_date = load_date or _newest(wh)
     copied = ingest(wh, load_date)
-    return spark.createDataFrame(
+    return literal_rows(
+        spark,
         [(t, load_date, rows) for t, rows, _ in copied], "table_name string, load_date date, rows bigint"
     )
 

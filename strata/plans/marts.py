@@ -23,7 +23,7 @@ from strata.operators.ranking import global_rank, label_top_fraction
 from strata.plans.warehouse import Warehouse, warehouse_for
 from strata.session import scratch_path
 from strata.sources.history_store import run_ts_for
-from strata.sources.tables import write_scratch
+from strata.sources.tables import literal_rows, write_scratch
 
 #: Group columns of the sales performance mart, in output order.
 SALES_PERFORMANCE_KEYS = (
@@ -402,7 +402,7 @@ def build_all_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     _mart_inputs(wh)
     with ThreadPoolExecutor(max_workers=len(MART_TABLES)) as pool:
         counts = list(pool.map(lambda m: refresh_mart(wh, m).count(), MART_TABLES))
-    return spark.createDataFrame(list(zip(MART_TABLES, counts)), "mart_name string, rows bigint")
+    return literal_rows(spark, list(zip(MART_TABLES, counts)), "mart_name string, rows bigint")
 
 
 def mart_preview(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.plans import checks, ingest, marts, retail
 from strata.plans.warehouse import PARALLEL_TABLES, Warehouse, warehouse_for
 from strata.sources.history_store import run_ts_for
-from strata.sources.tables import quote_identifier
+from strata.sources.tables import literal_rows, quote_identifier
 
 
 def bronze_table(wh: Warehouse, table: str) -> DataFrame:
@@ -74,4 +74,4 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     for d in wh.extracts.all_load_dates():
         sizes = refresh(wh, d)
     rows = [(layer, name, int(n)) for layer, tables in sizes.items() for name, n in tables.items()]
-    return spark.createDataFrame(rows, "layer string, table_name string, rows bigint")
+    return literal_rows(spark, rows, "layer string, table_name string, rows bigint")

@@ -18,6 +18,7 @@ from strata.functions.keys import surrogate_key
 from strata.plans import marts, retail
 from strata.plans.warehouse import warehouse_for
 from strata.session import scratch_path
+from strata.sources.tables import literal_rows
 
 LOAD = retail.LOAD_DATE
 LINE_KEY = ("OrderKey", "LineNumber")
@@ -76,8 +77,8 @@ def cancelled_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse_for(spark, source_dir)
     loads = wh.extracts.load_dates("sales")
     if len(loads) < 2:
-        return spark.createDataFrame(
-            [], "OrderKey bigint, LineNumber int, last_seen date, missing_from date"
+        return literal_rows(
+            spark, [], "OrderKey bigint, LineNumber int, last_seen date, missing_from date"
         )
     steps = F.array(
         *[
@@ -327,7 +328,7 @@ def segment_movement(spark: SparkSession, source_dir: str) -> DataFrame:
 
     def seg(upto):
         if upto is None:
-            return spark.createDataFrame([], "CustomerKey bigint, CustomerSegment string")
+            return literal_rows(spark, [], "CustomerKey bigint, CustomerSegment string")
         return marts.customer_segmentation(
             wh.current("sales", upto), wh.current("customer", upto), scratch_path(wh.root, "spend")
         ).select("CustomerKey", "CustomerSegment")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.sources.extracts import DatedExtracts
-from strata.sources.tables import known_missing, register_external
+from strata.sources.tables import known_missing, literal_rows, register_external
 
 
 def slice_predicates(column: str, lower, upper, parts: int) -> list[Column]:
@@ -111,7 +111,8 @@ class ExtractSource:
         names = [
             t for t in self.extracts.names if not known_missing(self.extracts.path(t))
         ]
-        return self.extracts.spark.createDataFrame(
+        return literal_rows(
+            self.extracts.spark,
             [(self.schema, t) for t in names], "SchemaName string, TableName string"
         )
 

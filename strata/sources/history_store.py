@@ -34,7 +34,7 @@ from pyspark.errors import AnalysisException
 
 from strata.operators import scd2
 from strata.operators.scd2 import HistorySpec
-from strata.sources.tables import CATALOG_LOCK, known_missing, quote_literal
+from strata.sources.tables import CATALOG_LOCK, known_missing, literal_rows, quote_literal
 
 _MANIFEST_SCHEMA = T.StructType(
     [
@@ -177,7 +177,7 @@ class HistoryStore:
             info.buckets,
         )
         (
-            self.spark.createDataFrame([row], _MANIFEST_SCHEMA)
+            literal_rows(self.spark, [row], _MANIFEST_SCHEMA)
             .coalesce(1)
             .write.mode("overwrite")
             .json(f"{self.path}/_manifest/{info.run_id}")
@@ -285,7 +285,7 @@ class HistoryStore:
 
     # ----------------------------------------------------------------- read
     def _empty(self, schema: T.StructType) -> DataFrame:
-        return self.spark.createDataFrame([], schema)
+        return literal_rows(self.spark, [], schema)
 
     # ------------------------------------------------------------ bucketing
     def _default_buckets(self) -> int:

@@ -18,6 +18,7 @@ from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Serializes catalog changes made from concurrent jobs of one driver; the
@@ -29,6 +30,26 @@ _POINTER_SCHEMA = T.StructType(
 )
 
 
+def literal_rows(spark: SparkSession, rows, schema: T.StructType | str) -> DataFrame:
+    """A small DataFrame of literal rows, built inside the JVM.
+
+    For reports and bookkeeping rows (a handful per table or load); unlike
+    ``createDataFrame`` on a Python list it starts no Python worker.
+    """
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    fields = schema.fields
+    if not rows:
+        return spark.range(0).select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in fields]
+        )
+    structs = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(r, fields)])
+        for r in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def known_missing(path: str) -> bool:
     """True when ``path`` is on the local file system and does not exist.
 
@@ -76,7 +97,7 @@ class TableStore:
         location = f"{self.root}/{name}/v={stamp}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(location)
         (
-            self.spark.createDataFrame([(location, stamp)], _POINTER_SCHEMA)
+            literal_rows(self.spark, [(location, stamp)], _POINTER_SCHEMA)
             .coalesce(1)
             .write.mode("overwrite")
             .json(self._pointer(name))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from strata.plans import incremental, marts
 from strata.sources.history_store import HistoryStore, run_ts_for
-from strata.sources.tables import TableStore
+from strata.sources.tables import TableStore, literal_rows
 
 
 #: Schema of an arrival marker.
@@ -127,6 +127,6 @@ def stream_sales_performance(
     stream_history(spark, markers, schema, store, checkpoint, on_run=on_run)
     last = store.last_run()
     if last is None:
-        return spark.createDataFrame([], marts.sales_performance(
-            store.current(), dims["product"], dims["store"], dims["date"]).schema)
+        empty = marts.sales_performance(store.current(), dims["product"], dims["store"], dims["date"])
+        return literal_rows(spark, [], empty.schema)
     return tables.read(name(last.load_date))

@@ -99,7 +99,7 @@ def land_dated_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse_for(spark, source_dir)
     dates = wh.extracts.load_dates("sales")
     newest = dates[-1]
-    root = f"{wh.root}/landing-check"
+    root = f"{wh.root}/landed"
     for d in (newest, newest, *dates[:1]):
         bronze.land(source_for(wh, d).read("sales"), root, retail.SOURCE_SCHEMA, "sales", d)
     return spark.read.parquet(bronze.bronze_folder(root, newest, retail.SOURCE_SCHEMA, "sales"))

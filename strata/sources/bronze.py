@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,10 +108,21 @@ class ExtractSource:
         self.schema = schema
 
     def discover(self) -> DataFrame:
-        """Every configured table whose extract folder holds data, one row each."""
-        names = [
-            t for t in self.extracts.names if not known_missing(self.extracts.path(t))
-        ]
+        """Every configured table stored as dated extracts, one row each.
+
+        A table is listed when its Parquet files can be read and carry the
+        load-date column; only file footers are read, not the rows.
+        """
+        names = []
+        for t in self.extracts.names:
+            if known_missing(self.extracts.path(t)):
+                continue
+            try:
+                columns = self.extracts.table(t).columns
+            except AnalysisException:
+                continue
+            if self.extracts.load_column in columns:
+                names.append(t)
         return literal_rows(
             self.extracts.spark,
             [(self.schema, t) for t in names], "SchemaName string, TableName string"

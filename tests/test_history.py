@@ -72,6 +72,7 @@ def test_golden_customer_history(spark, scratch):
         types={"CustomerKey": "bigint", "City": "string", "Age": "int"},
     )
     schema = "CustomerKey bigint, City string, Age int"
+    # customers made up for the test
     t1 = [(1, "Paris", 30), (2, "Lyon", 40), (3, None, 50), (4, "Nice", 60)]
     t2 = [(1, "Lille", 31), (2, "Lyon", 41), (3, "Metz", 50), (5, "Brest", 20)]
     t3 = t2 + [(4, "Nice", 60)]
@@ -103,6 +104,7 @@ def test_quarantine_and_repeats(spark, scratch):
     )
     schema = "k bigint, v string"
     store = HistoryStore(spark, scratch, spec)
+    # rows made up for the test
     store.apply(spark.createDataFrame([(1, "a"), (2, "b")], schema), _t(1))
     # key 1 repeated identically, key 2 conflicting, NULL keys present
     second = [(1, "a"), (1, "a"), (2, "x"), (2, "y"), (None, "n"), (None, "m"), (3, None)]

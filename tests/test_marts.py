@@ -22,6 +22,8 @@ def d(s):
 
 
 def _sales(spark):
+    # sales lines made up for the test: late, on-time, undelivered, unknown
+    # store and customer, negative delay, zero revenue and a NULL cost
     rows = [
         (1, 0, "2024-01-10", "2024-01-18", 1, 1, 10, 2, "10", "6", "USD"),
         (1, 1, "2024-01-10", "2024-01-18", 1, 1, 11, 1, "30", "20", "USD"),
@@ -42,6 +44,7 @@ def _sales(spark):
 
 
 def _dims(spark):
+    # products, a store and customers made up for the test
     product = spark.createDataFrame(
         [(10, "Speaker", "B", 1, "Audio"), (11, "Screen", "B", 1, "Audio")],
         "ProductKey bigint, ProductName string, Brand string, CategoryKey int, CategoryName string",

@@ -27,13 +27,13 @@ shuffled for the join.  Closed versions are never read.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.keys import surrogate_key, version_id
+from strata.functions.keys import surrogate_key
 
 #: Version metadata columns appended to every history, in this order.
 VERSION_COLUMNS = ("valid_from", "valid_to", "updated_at", "version_id")
@@ -113,11 +113,23 @@ def dedupe_by_key(keyed: DataFrame, spec: HistorySpec, columns: tuple[str, ...])
     return agg.select(spec.key, F.col("_lo").alias("row"), clean.alias("clean"))
 
 
-def _tracked_equal(old_prefix: str, tracked: tuple[str, ...]) -> Column:
-    cond = F.lit(True)
-    for c in tracked:
-        cond = cond & F.col(f"{old_prefix}{c}").eqNullSafe(F.col(f"row.{c}"))
-    return cond
+def _q(name: str) -> str:
+    """Backtick-quote a column name for a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _lit(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _ts_sql(ts: datetime) -> str:
+    """An exact instant as SQL, independent of the session time zone."""
+    if ts.tzinfo is None:
+        ts = ts.replace(tzinfo=timezone.utc)
+    delta = ts - datetime(1970, 1, 1, tzinfo=timezone.utc)
+    micros = (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+    return f"timestamp_micros({micros})"
 
 
 def classify(
@@ -131,7 +143,8 @@ def classify(
     ``open_versions`` carries the history columns (or is ``None`` on a first
     run); ``source`` is the output of :func:`dedupe_by_key`.  The result has the
     open side's columns prefixed with ``o_``, the source ``row`` and ``clean``,
-    and ``action``.
+    ``action`` and ``quarantined``.  Expressions are written as SQL text so a
+    wide table costs a handful of calls to build, not one per column.
     """
     key = spec.key
     tracked = spec.tracked_columns(columns)
@@ -145,43 +158,42 @@ def classify(
             updated_at=T.TimestampType(),
             version_id=T.StringType(),
         )
-        joined = source.select(
-            F.col(key).alias("_key"),
-            *[F.lit(None).cast(types[c]).alias(f"o_{c}") for c in hist_cols],
-            F.lit(False).alias("_has_open"),
-            F.lit(True).alias("_has_src"),
+        joined = source.selectExpr(
+            f"{_q(key)} AS _key",
+            *[f"CAST(NULL AS {types[c].simpleString()}) AS {_q('o_' + c)}" for c in hist_cols],
+            "false AS _has_open",
+            "true AS _has_src",
             "row",
             "clean",
         )
     else:
-        o = open_versions.select(
-            *[F.col(c).alias(f"o_{c}") for c in hist_cols], F.lit(True).alias("_has_open")
+        o = open_versions.selectExpr(
+            *[f"{_q(c)} AS {_q('o_' + c)}" for c in hist_cols], "true AS _has_open"
         )
-        s = source.select(
-            F.col(key).alias("_skey"), "row", "clean", F.lit(True).alias("_has_src")
-        )
-        joined = o.join(s, o[f"o_{key}"] == s["_skey"], "full_outer").select(
-            F.coalesce(F.col(f"o_{key}"), F.col("_skey")).alias("_key"),
-            *[F.col(f"o_{c}") for c in hist_cols],
-            F.coalesce(F.col("_has_open"), F.lit(False)).alias("_has_open"),
-            F.coalesce(F.col("_has_src"), F.lit(False)).alias("_has_src"),
+        s = source.selectExpr(f"{_q(key)} AS _skey", "row", "clean", "true AS _has_src")
+        joined = o.join(s, o[f"o_{key}"] == s["_skey"], "full_outer").selectExpr(
+            f"coalesce({_q('o_' + key)}, _skey) AS _key",
+            *[_q(f"o_{c}") for c in hist_cols],
+            "coalesce(_has_open, false) AS _has_open",
+            "coalesce(_has_src, false) AS _has_src",
             "row",
             "clean",
         )
-    has_open = F.col("_has_open")
-    has_src = F.col("_has_src")
-    clean = F.coalesce(F.col("clean"), F.lit(False))
+    equal = " AND ".join(f"({_q('o_' + c)} <=> row.{_q(c)})" for c in tracked) or "true"
     deleted = CLOSE if spec.invalidate_hard_deletes else KEEP
+    clean = "coalesce(clean, false)"
     action = (
-        F.when(has_open & ~has_src, F.lit(deleted))
-        .when(has_open & ~clean, F.lit(KEEP))
-        .when(has_open & _tracked_equal("o_", tracked), F.lit(KEEP))
-        .when(has_open, F.lit(CHANGE))
-        .when(clean, F.lit(OPEN))
-        .otherwise(F.lit(QUARANTINE))
+        "CASE "
+        f"WHEN _has_open AND NOT _has_src THEN {_lit(deleted)} "
+        f"WHEN _has_open AND NOT {clean} THEN {_lit(KEEP)} "
+        f"WHEN _has_open AND ({equal}) THEN {_lit(KEEP)} "
+        f"WHEN _has_open THEN {_lit(CHANGE)} "
+        f"WHEN {clean} THEN {_lit(OPEN)} "
+        f"ELSE {_lit(QUARANTINE)} END"
+    )
+    return joined.selectExpr(
+        "*", f"{action} AS action", f"_has_src AND NOT {clean} AS quarantined"
     )
-    quarantined = has_src & ~clean
-    return joined.withColumn("action", action).withColumn("quarantined", quarantined)
 
 
 def emit_versions(
@@ -192,46 +204,45 @@ def emit_versions(
 ) -> DataFrame:
     """Turn classified keys into the rows written by the run.
 
-    Every output row is a version with a ``state`` of ``open`` (the open set
-    after the run: kept and newly opened versions) or ``closed`` (versions
-    closed by this run).  Versions closed by earlier runs are not touched.
+    Every output row is a version with a ``version_state`` of ``open`` (the
+    open set after the run: kept and newly opened versions) or ``closed``
+    (versions closed by this run).  Versions closed by earlier runs are not
+    touched.
     """
     key = spec.key
-    ts = F.lit(run_ts).cast(T.TimestampType())
-    action = F.col("action")
+    ts = _ts_sql(run_ts)
     lead = (key,) if spec.derived_key else ()
 
-    def old(valid_to: Column, state: str) -> Column:
-        fields = [F.col(f"o_{c}").alias(c) for c in lead + tuple(columns)]
+    def old(valid_to: str, state: str) -> str:
+        fields = [f"{_lit(c)}, {_q('o_' + c)}" for c in lead + tuple(columns)]
         fields += [
-            F.col("o_valid_from").alias("valid_from"),
-            valid_to.cast(T.TimestampType()).alias("valid_to"),
-            F.col("o_updated_at").alias("updated_at"),
-            F.col("o_version_id").alias("version_id"),
-            F.lit(state).alias(STATE),
+            "'valid_from', o_valid_from",
+            f"'valid_to', CAST({valid_to} AS TIMESTAMP)",
+            "'updated_at', o_updated_at",
+            "'version_id', o_version_id",
+            f"{_lit(STATE)}, {_lit(state)}",
         ]
-        return F.struct(*fields)
+        return f"named_struct({', '.join(fields)})"
 
-    new_fields = []
-    if spec.derived_key:
-        new_fields.append(F.col("_key").alias(key))
-    new_fields += [F.col(f"row.{c}").alias(c) for c in columns]
+    new_fields = [f"{_lit(key)}, _key"] if spec.derived_key else []
+    new_fields += [f"{_lit(c)}, row.{_q(c)}" for c in columns]
     new_fields += [
-        ts.alias("valid_from"),
-        F.lit(None).cast(T.TimestampType()).alias("valid_to"),
-        ts.alias("updated_at"),
-        version_id(F.col("_key"), ts).alias("version_id"),
-        F.lit("open").alias(STATE),
+        f"'valid_from', {ts}",
+        "'valid_to', CAST(NULL AS TIMESTAMP)",
+        f"'updated_at', {ts}",
+        # the same id as strata.functions.keys.version_id(key, valid_from)
+        f"'version_id', md5(concat_ws('|', CAST(_key AS STRING), CAST(unix_micros({ts}) AS STRING)))",
+        f"{_lit(STATE)}, 'open'",
     ]
-    new = F.struct(*new_fields)
-    versions = F.array_compact(
-        F.array(
-            F.when(action == KEEP, old(F.lit(None), "open")),
-            F.when(action.isin(CLOSE, CHANGE), old(ts, "closed")),
-            F.when(action.isin(CHANGE, OPEN), new),
-        )
+    new = f"named_struct({', '.join(new_fields)})"
+    versions = (
+        "explode(array_compact(array("
+        f"CASE WHEN action = {_lit(KEEP)} THEN {old('NULL', 'open')} END, "
+        f"CASE WHEN action IN ({_lit(CLOSE)}, {_lit(CHANGE)}) THEN {old(ts, 'closed')} END, "
+        f"CASE WHEN action IN ({_lit(CHANGE)}, {_lit(OPEN)}) THEN {new} END"
+        ")))"
     )
-    return classified.select(F.explode(versions).alias("v")).select("v.*")
+    return classified.selectExpr(f"{versions} AS v").selectExpr("v.*")
 
 
 def run_counters() -> list[Column]:

@@ -2,9 +2,9 @@
 
 Layout under ``<root>/<table>``::
 
-    run=<run_id>/version_state=open/   every open version after that run
+    run=<run_id>/version_state=open/     every open version after that run
     run=<run_id>/version_state=closed/   versions closed by that run (never rewritten)
-    _manifest/<run_id>/          one JSON row: the run's counts and schema
+    _manifest/<run_id>/                  one JSON row: the run's counts and schema
 
 A run is committed when its manifest exists; the manifest is written after
 the data, so a run that stopped half way is invisible and simply redone.  A
@@ -16,8 +16,13 @@ set of one run and nothing else, whatever the length of the history.
 
 Each run is one Spark job: the extract is aggregated by key, joined full
 outer with the previous open set, exploded into versions and written with
-``partitionBy('version_state')``.  Counts come from ``DataFrame.observe`` during that
-same write, so no extra pass is made over the data.
+``partitionBy('version_state')`` and ``bucketBy(n, key)`` as an external
+table of the session catalog.  The next run reads that open set as a
+bucketed scan, already hash-partitioned by key, so its join shuffles only
+the new extract.  A session that lacks the catalog entry re-creates it from
+the manifest.  Counts come from ``DataFrame.observe`` during the same write;
+the counters sit in the job's result stage, whose accumulator updates Spark
+applies once per partition even when tasks are retried.
 """
 
 from __future__ import annotations

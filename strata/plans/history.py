@@ -306,3 +306,62 @@ def extract_key_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def history_storage_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Size of each history on storage, to watch growth and plan compaction.
+
+    One row per table: runs applied, versions and open versions (from the run
+    manifests), and files and bytes of the current open set, of all closed
+    versions, and of the open sets of earlier runs that the current one
+    superseded (kept for point-in-time reads, removable by an operator).
+    File sizes come from Spark's ``binaryFile`` source with only ``path`` and
+    ``length`` selected, so no file content is read.
+    """
+    wh = warehouse_for(spark, source_dir)
+    runs = wh.replay()
+    parts = []
+    for t in retail.TABLES:
+        store = wh.history_store(t)
+        last = runs[t][-1]
+        files = (
+            spark.read.format("binaryFile")
+            .option("pathGlobFilter", "*.parquet")
+            .option("recursiveFileLookup", "true")
+            .load(store.path)
+            .select("path", "length")
+        )
+        current = F.col("path").contains(f"/run={last.run_id}/version_state=open/")
+        closed = F.col("path").contains("/version_state=closed/")
+        superseded = F.col("path").contains("/version_state=open/") & ~current
+
+        def files_and_bytes(cond, name):
+            return [
+                F.count(F.when(cond, 1)).alias(f"{name}_files"),
+                F.coalesce(F.sum(F.when(cond, F.col("length"))), F.lit(0)).alias(f"{name}_bytes"),
+            ]
+
+        sizes = files.agg(
+            *files_and_bytes(current, "open"),
+            *files_and_bytes(closed, "closed"),
+            *files_and_bytes(superseded, "superseded"),
+        )
+        parts.append(
+            sizes.select(
+                F.lit(t).alias("table_name"),
+                F.lit(len(runs[t])).cast("bigint").alias("runs"),
+                F.lit(last.versions).cast("bigint").alias("versions"),
+                F.lit(last.open_versions).cast("bigint").alias("open_versions"),
+                *[
+                    F.col(c).cast("bigint").alias(c)
+                    for c in (
+                        "open_files", "open_bytes", "closed_files", "closed_bytes",
+                        "superseded_files", "superseded_bytes",
+                    )
+                ],
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

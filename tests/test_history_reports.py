@@ -181,3 +181,14 @@ def test_sales_in_base_currency_matches_python(spark, data_dir):
                 assert value is None
             else:
                 assert value == pytest.approx(total, rel=1e-9, abs=1e-6)
+
+
+def test_storage_report(spark, data_dir):
+    source = os.path.join(data_dir, "sf0.001")
+    rows = {r.table_name: r for r in history.history_storage_report(spark, source).collect()}
+    assert set(rows) == set(retail.TABLES)
+    for t, r in rows.items():
+        assert r.versions == history.snapshot_table(spark, source, t).count()
+        assert r.open_files > 0 and r.open_bytes > 0
+        assert r.runs == 3
+        assert r.superseded_files > 0

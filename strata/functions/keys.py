@@ -47,12 +47,3 @@ def version_id(key: str | Column, valid_from: str | Column) -> Column:
             F.unix_micros(_col(valid_from)).cast("string"),
         )
     )
-
-
-def row_fingerprint(*cols: str) -> Column:
-    """Struct of the columns: an exact, NULL-aware value for row comparison.
-
-    Two structs compare equal when every field is equal, NULL equal to NULL,
-    strings compared byte for byte.  Unlike a 64-bit hash it has no collisions.
-    """
-    return F.struct(*[F.col(c) for c in cols])

@@ -134,3 +134,24 @@ def test_new_source_column_is_added(spark, scratch):
     assert "w" in hist.columns
     got = _rows(hist, ["k", "v", "w", "valid_to"])
     assert got == {(1, "a", None, None), (2, "b", None, datetime(2024, 1, 2)), (2, "b", "new", None)}
+
+
+def test_as_of_equals_validity_filter(replayed):
+    from datetime import timedelta
+
+    from strata.functions.keys import version_id
+    from strata.operators.versions import current, valid_at
+
+    wh, _ = replayed
+    store = wh.history_store("customer")
+    history = store.history()
+    cols = list(retail.columns("customer"))
+    first = store.runs()[0].run_ts
+    instants = [first - timedelta(hours=1)]
+    for r in store.runs():
+        instants += [r.run_ts, r.run_ts + timedelta(hours=12)]
+    for ts in instants:
+        assert _rows(store.as_of(ts), cols) == _rows(valid_at(history, ts), cols), ts
+    assert _rows(store.current(), cols) == _rows(current(history), cols)
+    mismatched = history.where(version_id("CustomerKey", "valid_from") != F.col("version_id"))
+    assert mismatched.count() == 0

@@ -86,3 +86,27 @@ def test_land_replaces_same_day(spark, scratch):
     p2 = bronze.land(df, scratch, "dbo", "t", day)
     assert p1 == p2 and p1.endswith("/20250305/dbo.t")
     assert spark.read.parquet(p1).count() == 2
+
+
+def test_conform_maps_by_name_and_handles_truncation(spark):
+    from decimal import Decimal
+
+    df = spark.createDataFrame(
+        [("1", Decimal("1.123456"), True, "x"), ("abc", Decimal("2.5"), False, "y")],
+        "ID string, rate decimal(18,6), flag boolean, extra string",
+    )
+    target = "id int, rate decimal(18,4), flag boolean, missing date"
+    out = bronze.conform(df, target, allow_truncation=True)
+    assert out.columns == ["id", "rate", "flag", "missing"]
+    assert [f.dataType.simpleString() for f in out.schema.fields] == [
+        "int", "decimal(18,4)", "boolean", "date"
+    ]
+    rows = sorted(out.collect(), key=lambda r: r.rate)
+    assert [tuple(r) for r in rows] == [
+        (1, Decimal("1.1235"), True, None),
+        (None, Decimal("2.5000"), False, None),
+    ]
+    with pytest.raises(ValueError):
+        bronze.conform(df, target, allow_truncation=False)
+    exact = df.where(F.col("ID") == "1").select("ID", F.lit(Decimal("2.5")).cast("decimal(18,6)").alias("rate"))
+    assert bronze.conform(exact, "id int, rate decimal(18,4)", allow_truncation=False).count() == 1

@@ -54,13 +54,16 @@ def global_rank(
     rank_col: str = "rank",
     percent_col: str = "percent_rank",
     buckets: int | None = None,
+    scratch: str | None = None,
 ) -> DataFrame:
     """Add SQL ``rank()`` and ``percent_rank()`` over ``value`` descending, NULL last.
 
     Ties share the lowest rank; the percent rank is ``(rank - 1) / (n - 1)``,
     0 for a single row.  Exactly the window functions' result, computed in
     parallel.  ``df`` should be cheap to read more than once (a scan or a
-    written table); it is read by three small jobs and the final join.
+    written table).  With ``scratch`` the per-value counts are written there
+    once, so the quantile pass, the range totals and the ranking read them
+    instead of aggregating ``df`` three times.
     """
     spark = df.sparkSession
     if buckets is None:
@@ -68,6 +71,9 @@ def global_rank(
     buckets = max(1, min(buckets, 512))
 
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
+    if scratch is not None:
+        counts.write.mode("errorifexists").parquet(scratch)
+        counts = spark.read.parquet(scratch)
     bounds: list[float] = []
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]

@@ -256,7 +256,13 @@ def ranked_customer_spend(sales: DataFrame, scratch: str) -> DataFrame:
     so the ranking's small jobs do not recompute it.
     """
     spend = write_scratch(customer_spend(sales), scratch)
-    return global_rank(spend, "TotalSpend", rank_col="SpendRank", percent_col="SpendPercentRank")
+    return global_rank(
+        spend,
+        "TotalSpend",
+        rank_col="SpendRank",
+        percent_col="SpendPercentRank",
+        scratch=f"{scratch}-values",
+    )
 
 
 def customer_segmentation(

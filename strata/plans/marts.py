@@ -347,23 +347,27 @@ def segment_profile(segments: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- queries
 
 
-def _mart_inputs(wh: Warehouse, upto: date | datetime | None = None):
-    wh.replay(("sales", "product", "store", "date", "customer"))  # no-op unless auto_replay
-    return {t: wh.current(t, upto) for t in ("sales", "product", "store", "date", "customer")}
+_ALL_INPUTS = ("sales", "product", "store", "date", "customer")
+
+
+def _mart_inputs(wh: Warehouse, upto: date | datetime | None = None, tables=_ALL_INPUTS):
+    """Current versions of the given histories, brought up to date concurrently."""
+    wh.replay(tables)
+    return {t: wh.current(t, upto) for t in tables}
 
 
 def build_sales_performance(wh: Warehouse, upto=None) -> DataFrame:
-    c = _mart_inputs(wh, upto)
+    c = _mart_inputs(wh, upto, ("sales", "product", "store", "date"))
     return sales_performance(c["sales"], c["product"], c["store"], c["date"])
 
 
 def build_delivery_logistics(wh: Warehouse, upto=None) -> DataFrame:
-    c = _mart_inputs(wh, upto)
+    c = _mart_inputs(wh, upto, ("sales", "store", "date"))
     return delivery_logistics(c["sales"], c["store"], c["date"])
 
 
 def build_customer_segmentation(wh: Warehouse, upto=None) -> DataFrame:
-    c = _mart_inputs(wh, upto)
+    c = _mart_inputs(wh, upto, ("sales", "customer"))
     return customer_segmentation(c["sales"], c["customer"], scratch_path(wh.root, "spend"))
 
 
@@ -429,7 +433,7 @@ def customer_spend_rank(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_by_category_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales performance at month, store, category and currency grain, from lines."""
-    c = _mart_inputs(warehouse_for(spark, source_dir))
+    c = _mart_inputs(warehouse_for(spark, source_dir), None, ("sales", "product", "store", "date"))
     return sales_performance(
         c["sales"], c["product"], c["store"], c["date"], keys=SALES_BY_CATEGORY_KEYS
     )
@@ -437,13 +441,13 @@ def sales_by_category_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_in_base_currency_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales performance in US dollars, currencies added together."""
-    c = _mart_inputs(warehouse_for(spark, source_dir))
+    c = _mart_inputs(warehouse_for(spark, source_dir), None, ("sales", "product", "store", "date"))
     return sales_in_base_currency(c["sales"], c["product"], c["store"], c["date"])
 
 
 def delivery_by_order_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivery performance with each order counted once, by its longest delay."""
-    c = _mart_inputs(warehouse_for(spark, source_dir))
+    c = _mart_inputs(warehouse_for(spark, source_dir), None, ("sales", "store", "date"))
     return delivery_by_order(c["sales"], c["store"], c["date"])
 
 
@@ -456,7 +460,7 @@ def segment_profile_query(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_customer_segmentation_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer segmentation with an approximate top-decile cut, for very many customers."""
     wh = warehouse_for(spark, source_dir)
-    c = _mart_inputs(wh)
+    c = _mart_inputs(wh, None, ("sales", "customer"))
     return approx_customer_segmentation(c["sales"], c["customer"], scratch_path(wh.root, "spend"))
 
 
@@ -466,7 +470,7 @@ def approx_distinct_orders_by_month(spark: SparkSession, source_dir: str) -> Dat
     HyperLogLog++ with 1% relative standard deviation: one small sketch per
     group, merged across tasks, instead of an exact distinct aggregate.
     """
-    c = _mart_inputs(warehouse_for(spark, source_dir))
+    c = _mart_inputs(warehouse_for(spark, source_dir), None, ("sales", "date"))
     s = c["sales"].select("OrderKey", "OrderDate", "CurrencyCode", "Quantity")
     d = c["date"].select(F.col("Date").alias("_day"), "Year", "MonthNumber")
     joined = s.join(d, F.col("OrderDate") == F.col("_day"), "inner")

@@ -17,10 +17,11 @@ set of one run and nothing else, whatever the length of the history.
 Each run is one Spark job: the extract is aggregated by key, joined full
 outer with the previous open set, exploded into versions and written with
 ``partitionBy('version_state')`` and ``bucketBy(n, key)`` as an external
-table of the session catalog.  The next run reads that open set as a
-bucketed scan, already hash-partitioned by key, so its join shuffles only
-the new extract.  A session that lacks the catalog entry re-creates it from
-the manifest.  Counts come from ``DataFrame.observe`` during the same write;
+table of the session catalog, ``n`` sized from the previous run.  When ``n``
+reaches the shuffle partition count (a large history), the next run reads
+that open set as a bucketed scan, already hash-partitioned by key, so its
+join shuffles only the new extract.  A session that lacks the catalog entry
+re-creates it from the manifest.  Counts come from ``DataFrame.observe`` during the same write;
 the counters sit in the job's result stage, whose accumulator updates Spark
 applies once per partition even when tasks are retried.
 """
@@ -29,6 +30,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timezone
 
@@ -63,6 +65,12 @@ _MANIFEST_SCHEMA = T.StructType(
 #: Catalog database holding the bucketed run tables of every history.
 HISTORY_DATABASE = "strata_history"
 
+#: Rows per bucket aimed at when a run's bucket count is chosen.
+ROWS_PER_BUCKET = 1_000_000
+
+#: Bucket count of a history's first run, before any size is known.
+FIRST_RUN_BUCKETS = 8
+
 
 class EmptyExtractError(RuntimeError):
     """Raised when an empty extract would close every open version."""
@@ -229,7 +237,7 @@ class HistoryStore:
         ]
         observed = classified.observe(obs, *counters)
         versions = scd2.emit_versions(observed, spec, columns, run_ts)
-        buckets = (last.buckets if last and last.buckets else None) or self._default_buckets()
+        buckets = self._buckets_for(last)
         self._write_run(versions, rid, buckets)
         m = obs.get
         if not allow_empty and int(m["source_keys"] or 0) == 0 and last is not None:
@@ -293,10 +301,23 @@ class HistoryStore:
         return literal_rows(self.spark, [], schema)
 
     # ------------------------------------------------------------ bucketing
-    def _default_buckets(self) -> int:
+    def _buckets_for(self, last: RunInfo | None) -> int:
+        """Bucket count of the next run's table, from the size of the last run.
+
+        About ``ROWS_PER_BUCKET`` rows per bucket, at most the shuffle
+        partition count.  A large history gets as many buckets as the next
+        run's shuffle has partitions, so the next join reuses them and
+        shuffles only the extract; a small one gets few files and lets AQE
+        merge partitions instead.  The first run, whose size is unknown, uses
+        ``FIRST_RUN_BUCKETS``.
+        """
         if self._buckets:
             return self._buckets
-        return int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        shuffle = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        if last is None:
+            return max(1, min(shuffle, FIRST_RUN_BUCKETS))
+        rows = max(last.source_keys, last.open_versions)
+        return max(1, min(shuffle, math.ceil(rows / ROWS_PER_BUCKET)))
 
     def _table_name(self, run_id: str) -> str:
         return f"{HISTORY_DATABASE}.{self._table_prefix}_{run_id.lower()}"

@@ -21,7 +21,9 @@ def test_second_history_run_shuffles_only_the_extract(spark, data_dir, scratch):
     extracts = DatedExtracts(spark, source, retail.RAW_NAMES)
     loads = extracts.load_dates("sales")
     spec = retail.HISTORY_SPECS["sales"]
-    store = HistoryStore(spark, scratch, spec)
+    # as many buckets as shuffle partitions, as a large history would get
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    store = HistoryStore(spark, scratch, spec, buckets=buckets)
     store.apply(extracts.extract("sales", loads[0]), run_ts_for(loads[0]))
     cols = spec.columns
     source_rows = scd2.dedupe_by_key(

@@ -1,0 +1 @@
+"""Column expressions: surrogate keys, version ids and exact rounded ratios."""

@@ -563,3 +563,56 @@ STALE_CUSTOMER_ATTRIBUTES_SQL = f"""
     WHERE c.{col} IS DISTINCT FROM one.{col}"""
     for col in _UNTRACKED
 )
+
+
+def history_sql(table: str) -> str:
+    """Every version of ``table``'s history after all its loads.
+
+    Loads where a key is quarantined are skipped; among the remaining ones a
+    version is a streak of consecutive loads carrying the key with the same
+    tracked values.  It opens at the streak's first load, with that load's
+    row, and closes at the next remaining load (where the key is absent or
+    changed), or stays open.
+    """
+    spec = retail.HISTORY_SPECS[table]
+    cols = list(spec.columns)
+    tracked = ", ".join(spec.tracked or cols)
+    raw = _RAW[table]
+    col_list = ", ".join(cols)
+    lead = f"s._key AS {spec.key}, " if spec.key_parts else ""
+    fcols = ", ".join(f"f.{c}" for c in cols)
+    return f"""
+    WITH d AS (SELECT DISTINCT {col_list}, LoadDate FROM {raw}),
+    k AS (SELECT {_key_sql(table)} AS _k, * FROM d),
+    cnt AS (SELECT _k, LoadDate, count(*) AS _n FROM k WHERE _k IS NOT NULL GROUP BY _k, LoadDate),
+    loads AS (SELECT DISTINCT LoadDate FROM {raw}),
+    grid AS (SELECT c._k, l.LoadDate FROM (SELECT DISTINCT _k FROM cnt) c CROSS JOIN loads l),
+    st AS (SELECT g._k, g.LoadDate, cnt._n FROM grid g
+           LEFT JOIN cnt ON g._k = cnt._k AND g.LoadDate = cnt.LoadDate),
+    eff AS (SELECT st._k AS _key, st.LoadDate AS _load, st._n, k.* EXCLUDE (_k, LoadDate) FROM st
+            LEFT JOIN k ON st._n = 1 AND k._k = st._k AND k.LoadDate = st.LoadDate
+            WHERE st._n IS NULL OR st._n = 1),
+    brk AS (SELECT *, CASE
+              WHEN _n IS NULL THEN 1
+              WHEN lag(_n) OVER w IS NULL THEN 1
+              WHEN row({tracked}) IS DISTINCT FROM lag(row({tracked})) OVER w THEN 1
+              ELSE 0 END AS _b,
+              lead(_load) OVER w AS _next
+            FROM eff WINDOW w AS (PARTITION BY _key ORDER BY _load)),
+    grp AS (SELECT *, sum(_b) OVER (PARTITION BY _key ORDER BY _load
+                                    ROWS UNBOUNDED PRECEDING) AS _g FROM brk),
+    streaks AS (SELECT _key, _g, min(_load) AS _from, arg_max_null(_next, _load) AS _to
+                FROM grp WHERE _n = 1 GROUP BY _key, _g),
+    firsts AS (SELECT g.* FROM grp g JOIN streaks s
+               ON g._key = s._key AND g._g = s._g AND g._load = s._from)
+    SELECT {lead}{fcols},
+           CAST(s._from AS TIMESTAMP) AS valid_from,
+           CAST(s._to AS TIMESTAMP) AS valid_to,
+           CAST(s._from AS TIMESTAMP) AS updated_at,
+           md5(CAST(s._key AS VARCHAR) || '|' || CAST(epoch_us(CAST(s._from AS TIMESTAMP)) AS VARCHAR))
+             AS version_id
+    FROM streaks s JOIN firsts f ON f._key = s._key AND f._g = s._g"""
+
+
+#: Type 2 history of each source table after all its loads.
+SNAPSHOT_SQL = {t: history_sql(t) for t in retail.TABLES}

@@ -59,6 +59,10 @@ CASES = {
         reports.stale_customer_attributes,
         q.STALE_CUSTOMER_ATTRIBUTES_SQL,
     ),
+    **{
+        f"snapshot_{t}": (getattr(history, f"snapshot_{t}"), q.SNAPSHOT_SQL[t])
+        for t in ("sales", "orders", "order_rows", "customer", "product", "store", "date", "currency_exchange")
+    },
     "incremental_sales_performance": (
         incremental.incremental_sales_performance,
         q.INCREMENTAL_SALES_PERFORMANCE_SQL,

@@ -616,3 +616,42 @@ def history_sql(table: str) -> str:
 
 #: Type 2 history of each source table after all its loads.
 SNAPSHOT_SQL = {t: history_sql(t) for t in retail.TABLES}
+
+
+def _run_counts(table: str) -> str:
+    raw = _RAW[table]
+    return f"""
+    SELECT '{table}' AS table_name, l.LoadDate AS load_date,
+           count(*) FILTER (WHERE h.valid_from = CAST(l.LoadDate AS TIMESTAMP)) AS opened,
+           count(*) FILTER (WHERE h.valid_to = CAST(l.LoadDate AS TIMESTAMP)) AS closed,
+           count(*) FILTER (WHERE h.valid_from <= CAST(l.LoadDate AS TIMESTAMP)
+                            AND (h.valid_to IS NULL OR h.valid_to > CAST(l.LoadDate AS TIMESTAMP)))
+             AS open_after,
+           (SELECT count(*) FROM ({SNAPSHOT_SQL[table]})) AS versions_total
+    FROM (SELECT DISTINCT LoadDate FROM {raw}) l, ({SNAPSHOT_SQL[table]}) h
+    GROUP BY l.LoadDate"""
+
+
+#: Versions opened and closed by each run, and open versions after it.
+HISTORY_REPLAY_ALL_LOADS_SQL = " UNION ALL ".join(
+    f"SELECT table_name, load_date, opened, closed, open_after FROM ({_run_counts(t)})"
+    for t in retail.TABLES
+)
+
+
+def _quarantined_keys(table: str) -> str:
+    raw = _RAW[table]
+    return f"""(SELECT count(*) FROM (
+        SELECT _k FROM (SELECT DISTINCT {_key_sql(table)} AS _k, * EXCLUDE (LoadDate) FROM {raw}
+                        WHERE {_newest(raw)})
+        GROUP BY _k HAVING _k IS NULL OR count(*) > 1))"""
+
+
+#: What the newest run did to each history.
+SNAPSHOT_ALL_TABLES_SQL = " UNION ALL ".join(
+    f"""SELECT table_name, opened, closed, open_after - opened AS unchanged,
+           {_quarantined_keys(t)} AS quarantined_keys,
+           versions_total AS versions, open_after AS open_versions
+    FROM ({_run_counts(t)}) WHERE load_date = (SELECT max(LoadDate) FROM {_RAW[t]})"""
+    for t in retail.TABLES
+)

@@ -63,6 +63,8 @@ CASES = {
         f"snapshot_{t}": (getattr(history, f"snapshot_{t}"), q.SNAPSHOT_SQL[t])
         for t in ("sales", "orders", "order_rows", "customer", "product", "store", "date", "currency_exchange")
     },
+    "history_replay_all_loads": (history.history_replay_all_loads, q.HISTORY_REPLAY_ALL_LOADS_SQL),
+    "snapshot_all_tables": (history.snapshot_all_tables, q.SNAPSHOT_ALL_TABLES_SQL),
     "incremental_sales_performance": (
         incremental.incremental_sales_performance,
         q.INCREMENTAL_SALES_PERFORMANCE_SQL,

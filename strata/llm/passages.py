@@ -4,13 +4,13 @@ Text that recurs seldom keeps its line breaks, so a paragraph here is any
 stretch of ``PARAGRAPH_WORDS`` words, wherever it starts.  Its MinHash under one hash
 function is the smallest hash of its word shingles, and one such value is one
 band.  ``bands_for`` picks as many bands as give the wanted recall at the
-similarity asked for.  Neighbouring paragraphs mostly share their smallest
-shingle, so a text is described by a few per cent of its shingles, and every
+similarity asked for.  Shingles of short
+words, which meet by chance, come last in the order of hashes.  Neighbouring
+paragraphs mostly share their smallest shingle, so a text is described by a few per cent of its shingles, and every
 passage of ``min_words`` words holds at least one whole paragraph.
 
-1. Paragraphs that collide in a band are joined.  Within a collision rows are
-   ordered by a second hash of their surroundings and each is paired with the first of its
-   kind, so a passage with n copies gives n pairs.
+1. Paragraphs that collide in a band are joined.  Each is paired with the first
+   one and with the one before it, so n copies of a passage give at most 2n pairs.
 2. The words around each pair are read again and compared: the passage is as
    far as their shingles agree, and counts when it has ``min_words`` words and
    a Jaccard similarity of ``similarity``.
@@ -33,6 +33,8 @@ from strata.llm.components import connected_components
 
 SHINGLE_WORDS = 5
 PARAGRAPH_WORDS = 40
+#: Letters of a shingle that put it in the first, second or third rank of the hash order.
+LETTERS = (40, 33, 26)
 #: Words compared on each side of the shingles that collided.
 MARGIN = PARAGRAPH_WORDS + SHINGLE_WORDS
 
@@ -62,53 +64,53 @@ def sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
 
 
 def banded(texts: list[str], bands: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each band: (text, word position, band value, hash of the surroundings) of every smallest shingle."""
+    """For each band: (text, word position, band value) of every smallest shingle."""
     width = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
     words, starts = flatten([t.lower().split() for t in texts])
     if len(words) < PARAGRAPH_WORDS:
         return
-    codes, _, hashes = hash_distinct(words)
+    codes, distinct, hashes = hash_distinct(words)
     shingles = shingle_hashes(hashes[codes])
     owner = np.repeat(np.arange(len(texts)), np.diff(starts))
     inside = owner[: len(shingles)] == owner[SHINGLE_WORDS - 1 :]
     inside &= np.diff(starts)[owner[: len(shingles)]] >= PARAGRAPH_WORDS
+    letters = np.cumsum(np.concatenate([[0], np.array([len(w) for w in distinct])[codes]]))
+    letters = letters[SHINGLE_WORDS:] - letters[:-SHINGLE_WORDS]
+    rank = np.digitize(letters, LETTERS[::-1]).astype(np.uint64) ^ np.uint64(3)
     top = np.iinfo(np.uint64).max
-    around = np.zeros(len(shingles), np.uint64)
-    for band in reversed(range(bands + 1)):
-        own = np.where(inside, mix(shingles + np.uint64(band)), top)
+    for band in range(bands):
+        own = np.where(inside, (mix(shingles + np.uint64(band)) >> np.uint64(2)) | (rank << np.uint64(62)), top)
         least = sliding(own, width, np.minimum)
         padded = np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)])
         highest = sliding(padded, width, np.maximum)  # over the windows that hold a shingle
-        if band < bands:
-            at = np.flatnonzero(inside & (highest == own))
-            yield owner[at], at - starts[owner[at]], own[at], around[at]
-        around = highest
+        anew = np.concatenate([[True], own[1:] != own[:-1]]) | (owner[: len(own)] != np.concatenate([[-1], owner[: len(own) - 1]]))
+        at = np.flatnonzero(inside & (highest == own) & anew)  # a word repeated on and on counts once
+        yield owner[at], at - starts[owner[at]], own[at]
 
 
 def colliding(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pair each row, sorted by (value, around, doc, pos), with the first one like it.
+    """Pair each row, sorted by (value, doc, pos), with the first one of its value and with the one before it.
 
-    The first row of each kind of surroundings is paired with the first of the
-    kind before it.  Pairs within one document are passed over.
+    The copies of a passage meet in all its values in the same order, so these
+    pairs coincide; a chance collision spoils only one of them.  Pairs within
+    one document are passed over.
     """
-    last = None  # value, around, doc, pos of the latest first row
+    first = before = None  # latest first row of a value, and latest row: (value, doc, pos)
     for frame in frames:
         if not frame.num_rows:
             continue
-        value, around, doc, pos = (frame.column(i).to_numpy() for i in range(4))
-        if last is not None:
-            value, around, doc, pos = (np.concatenate([[x], c]) for x, c in zip(last, (value, around, doc, pos)))
-        new_value = np.concatenate([[True], value[1:] != value[:-1]])
-        first = new_value | np.concatenate([[True], around[1:] != around[:-1]])
+        columns = [frame.column(i).to_numpy().astype(np.int64) for i in range(3)]
+        if first is not None:
+            columns = [np.concatenate([[f, b], c]) for f, b, c in zip(first, before, columns)]
+        value, doc, pos = columns
         index = np.arange(len(value))
-        leader = np.maximum.accumulate(np.where(first, index, 0))
-        other = leader.copy()
-        inner = np.flatnonzero(first & ~new_value)
-        other[inner] = leader[inner - 1]
-        keep = np.flatnonzero((other != index) & (doc != doc[other]))
-        last = tuple(c[leader[-1]] for c in (value, around, doc, pos))
-        columns = [doc[keep], doc[other[keep]], pos[keep].astype(np.int64), pos[other[keep]].astype(np.int64)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc", "doc2", "pos", "pos2"])
+        leader = np.maximum.accumulate(np.where(np.concatenate([[True], value[1:] != value[:-1]]), index, 0))
+        own = index[0 if first is None else 2 :]
+        left, right = np.concatenate([own, own]), np.concatenate([leader[own], np.maximum(own - 1, leader[own])])
+        keep = (doc[left] != doc[right]) & ((np.arange(len(left)) < len(own)) | (right != leader[left]))
+        left, right = left[keep], right[keep]
+        first, before = (tuple(c[i] for c in columns) for i in (leader[-1], -1))
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (doc[left], doc[right], pos[left], pos[right])], ["doc", "doc2", "pos", "pos2"])
 
 
 def same_passage(x: np.ndarray, y: np.ndarray, min_words: int, similarity: float) -> tuple[int, int, int, int] | None:
@@ -158,16 +160,17 @@ def repeated_passages(
         for frame in frames:
             ids, done = frame.column("doc").to_numpy(), 0
             for batch in batched_texts(frame.column("text").to_pylist()):
-                for owner, pos, value, around in banded(batch, bands):
-                    columns = [value.view(np.int64), (around >> np.uint64(32)).astype(np.uint32).view(np.int32), ids[done + owner], pos.astype(np.int32)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["value", "around", "doc", "pos"])
+                for owner, pos, value in banded(batch, bands):
+                    columns = [value.view(np.int64), ids[done + owner], pos.astype(np.int32)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["value", "doc", "pos"])
                 done += len(batch)
 
-    rows = texts.mapInArrow(describe, "value long, around int, doc long, pos int")
-    order = ["value", "around", "doc", "pos"]
-    met = rows.repartition("value").sortWithinPartitions(*order).mapInArrow(colliding, "doc long, doc2 long, pos long, pos2 long")
-    # Collisions along one alignment of two documents are one candidate.
-    pairs = met.groupBy("doc", "doc2", (F.col("pos2") - F.col("pos")).alias("shift")).agg(F.min("pos").alias("low"), F.max("pos").alias("high"))
+    rows = texts.mapInArrow(describe, "value long, doc long, pos int")
+    met = rows.repartition("value").sortWithinPartitions("value", "doc", "pos").mapInArrow(colliding, "doc long, doc2 long, pos long, pos2 long")
+    # Collisions along one alignment of two documents are one candidate.  A whole paragraph
+    # in common collides in every band; a single collision is a short phrase.
+    pairs = met.groupBy("doc", "doc2", (F.col("pos2") - F.col("pos")).alias("shift"))
+    pairs = pairs.agg(F.min("pos").alias("low"), F.max("pos").alias("high"), F.count("*").alias("times")).where("times > 1")
     pairs = stored(pairs.withColumn("pair", F.xxhash64("doc", "doc2", "shift")), "passage-pairs")
 
     @F.arrow_udf("struct<begin: long, words: array<int>>")

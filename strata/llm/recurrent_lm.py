@@ -63,15 +63,15 @@ def words_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     """(codes of all tokens, start of each text, hashes of the distinct words, their groups)."""
     words, starts = flatten([[*t.encode().lower().split(), END] for t in texts])
     codes, distinct, hashes = hash_distinct(words)
-    return codes, starts, hashes, np.array([ending_group(w) for w in distinct], np.int64)
+    tail_codes, tails = pd.factorize(np.array([w[-3:] for w in distinct], object))
+    return codes, starts, hashes, np.array([ending_group(t) for t in tails], np.int64)[tail_codes]
 
 
-def ending_group(word: bytes) -> int:
-    """Group 1.. of words with like endings; 0 is the end token alone."""
-    if word == END:
+def ending_group(ending: bytes) -> int:
+    """Group 1.. of the words that end like this, whatever punctuation follows; 0 is the end token alone."""
+    if ending == END:
         return 0
-    tail = word.rstrip(b".,;:!?")[-2:]
-    return 1 + (sum(b * (31**k) for k, b in enumerate(tail)) + 7 * (len(tail) < len(word.rstrip(b",")))) % (GROUPS - 1)
+    return 1 + sum(b * 31**k for k, b in enumerate(ending.rstrip(b".,;:!?")[-2:])) % (GROUPS - 1)
 
 
 def network_ids(vocabulary: Vocabulary, hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:
@@ -120,6 +120,14 @@ def vocabulary_of(counts: DataFrame) -> tuple[Vocabulary, np.ndarray]:
     return Vocabulary(hashes[order], logs[order], ids[order], np.log10(totals[0] + totals[1] + 1), tokens, distinct), frequent
 
 
+def some_words(text: str, count: int) -> str:
+    """About ``count`` words from a place that depends on the length, so that all parts of texts occur."""
+    size = 7 * count
+    begin = len(text) * 40503 % max(1, len(text) - size + 1)
+    cut = text[begin : begin + size]
+    return cut if not begin else cut.partition(" ")[2]
+
+
 def train_network(texts: DataFrame, vocabulary: Vocabulary, frequent: np.ndarray) -> gru.Weights:
     """Train on a first sample in one task, then on a stretch of every text in all tasks."""
     context = texts.sparkSession.sparkContext
@@ -131,12 +139,9 @@ def train_network(texts: DataFrame, vocabulary: Vocabulary, frequent: np.ndarray
         def run(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stretches = []
             for frame in frames:
-                for batch in batched_texts(frame.column("text").to_pylist()):
+                for batch in batched_texts(some_words(t, stretch) for t in frame.column("text").to_pylist()):
                     codes, starts, hashes, groups = words_of(batch)
-                    ids = network_ids(known.value, hashes, groups)[codes]
-                    for a, b in zip(starts.tolist(), starts[1:].tolist()):
-                        a += (b - a) * 40503 % max(1, b - a - stretch + 1)  # not always the beginning
-                        stretches.append(ids[a : min(b, a + stretch)])
+                    stretches += np.split(network_ids(known.value, hashes, groups)[codes], starts[1:-1])
             if stretches:
                 new = gru.train(weights.value, stretches, passes, rate=rate)
                 flat = np.concatenate([new[k].ravel() for k in names])
@@ -213,11 +218,13 @@ def text_scores(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                 owner = np.repeat(np.arange(len(batch)), np.diff(starts))
                 total = lambda values: np.bincount(owner, values[codes], len(batch))
                 columns = np.diff(starts), total(known.astype(float)), total(logs), total(inner)
-                rest = pd.DataFrame({"row": owner, "word": codes})[~known[codes]].value_counts(sort=False).reset_index(name="n")
-                rows = pa.array(first + len(names) + rest["row"].to_numpy(np.int64))
-                none, zero = pa.nulls(len(rest), pa.int64()), pa.nulls(len(rest), pa.float64())
+                rare = ~known[codes]
+                pairs, times = np.unique(owner[rare] * len(hashes) + codes[rare], return_counts=True)
+                row, word = np.divmod(pairs, max(1, len(hashes)))
+                rows = pa.array(first + len(names) + row)
+                none, zero = pa.nulls(len(row), pa.int64()), pa.nulls(len(row), pa.float64())
                 yield pa.RecordBatch.from_arrays(
-                    [rows, none, pa.array(hashes.view(np.int64)[rest["word"].to_numpy(np.int64)]), pa.array(rest["n"].to_numpy(np.int64)), none, zero, zero],
+                    [rows, none, pa.array(hashes.view(np.int64)[word]), pa.array(times), none, zero, zero],
                     ["row", "id", "word", "n", "known", "base", "own"],
                 )
                 names += frame_ids[done : done + len(batch)]

@@ -26,8 +26,8 @@ def test_finds_long_repeats_and_nothing_else(spark):
     assert got == {
         (1, 100, 160): (1, 100, False), (2, 0, 60): (1, 100, True), (3, 45, 105): (1, 100, True), (15, 60, 115): (1, 100, True),
         (5, 20, 100): (5, 20, False), (6, 70, 151): (5, 20, True),
-        # One word over and over collides everywhere; the first stretch stands for all.
-        (11, 0, 50): (11, 0, False), (12, 0, 150): (11, 0, True),
+        # Of one word over and over, the first stretch stands for all.
+        (11, 0, 50): (11, 0, False), (12, 0, 50): (11, 0, True),
         (13, 0, 500): (13, 0, False), (14, 0, 500): (13, 0, True),
     }
     assert repeated_passages(docs.limit(0)).count() == 0
@@ -39,7 +39,7 @@ def test_every_paragraph_has_its_smallest_shingle():
     for width in (1, 2, 7, 36):
         assert sliding(values, width, np.minimum).tolist() == [values[i : i + width].min() for i in range(201 - width)]
     texts = [" ".join(map(str, rnd.integers(0, 10**6, n))) for n in (300, 39, 41, 0, 120)]
-    for owner, pos, value, _ in banded(texts, 2):
+    for owner, pos, _ in banded(texts, 2):
         assert set(owner.tolist()) == {0, 2, 4}
         for doc in (0, 2, 4):
             own = np.sort(pos[owner == doc])

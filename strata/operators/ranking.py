@@ -68,7 +68,7 @@ def global_rank(
     spark = df.sparkSession
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    buckets = max(1, min(buckets, 512))
+    buckets = max(1, buckets)
 
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
     if scratch is not None:

@@ -41,14 +41,19 @@ def _newest(wh: Warehouse) -> date:
 
 
 def copy_table(wh: Warehouse, table: str, load_date: date, register: bool = True) -> tuple[str, int, str]:
-    """Copy one source table for one day to bronze; returns ``(table, rows, folder)``."""
+    """Copy one source table for one day to bronze; returns ``(table, rows, folder)``.
+
+    Columns that nobody declared are copied too.  The catalog table is pointed
+    at the copy unless it already reads a later day.
+    """
     src = source_for(wh, load_date)
-    df = bronze.conform(src.read(table), retail.ddl(table), allow_truncation=True)
+    df = bronze.conform(src.read(table), retail.ddl(table), allow_truncation=True, keep_undeclared=True)
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     path = bronze.land(observed, bronze_root(wh), retail.SOURCE_SCHEMA, table, load_date)
     rows = int(obs.get["rows"])
-    if register:
+    reads = bronze.registered_date(wh.spark, BRONZE_DB, table, bronze_root(wh)) if register else None
+    if register and (reads is None or reads <= load_date):
         bronze.register(wh.spark, BRONZE_DB, table, path, f"{wh.root}/catalog/{BRONZE_DB}.db")
     return table, rows, path
 

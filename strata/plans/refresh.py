@@ -18,22 +18,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import checks, ingest, marts, retail
 from strata.plans.warehouse import PARALLEL_TABLES, Warehouse, warehouse_for
-from strata.sources.history_store import run_ts_for
-from strata.sources.tables import literal_rows, quote_identifier
-
-
-def bronze_table(wh: Warehouse, table: str) -> DataFrame:
-    return wh.spark.table(f"{quote_identifier(ingest.BRONZE_DB)}.{quote_identifier(table)}")
+from strata.sources.history_store import EmptyExtractError, run_ts_for
+from strata.sources.tables import literal_rows
 
 
 def refresh(wh: Warehouse, load_date: date, allow_empty: bool = False) -> dict:
     """Run one load through every layer and return the sizes written.
 
     ``allow_empty`` lets an empty extract close every open version of its
-    table; by default such a run is refused before it is committed.
+    table; by default such a load is refused before anything is written.
     """
+    source = ingest.source_for(wh, load_date)
+    if not allow_empty:
+        with ThreadPoolExecutor(max_workers=PARALLEL_TABLES) as pool:
+            empty = [t for t, none in zip(retail.TABLES, pool.map(lambda t: source.read(t).isEmpty(), retail.TABLES)) if none]
+        if empty:
+            raise EmptyExtractError(f"empty extracts for {load_date}: {', '.join(empty)} (pass allow_empty=True to apply them)")
     copied = ingest.ingest(wh, load_date, retail.TABLES)
-    bronze = {t: bronze_table(wh, t) for t in retail.TABLES}
+    # Read this day's copies: the catalog tables may already show a later day.
+    bronze = {t: wh.spark.read.parquet(path) for t, _, path in copied}
 
     def check() -> None:
         report = checks.run_source_checks(bronze)
@@ -56,7 +59,7 @@ def refresh(wh: Warehouse, load_date: date, allow_empty: bool = False) -> dict:
         gold = dict(zip(marts.MART_TABLES, counts))
     return {
         "bronze": {t: rows for t, rows, _ in copied},
-        "silver": {t: r.versions for t, r in runs.items()},
+        "silver": {t: wh.history_store(t).last_run().versions for t in runs},
         "gold": gold,
         "checks": {"source_checks": len(checks.SOURCE_CHECKS)},
     }

@@ -52,13 +52,15 @@ class Warehouse:
 
     def replay_table(self, table: str, upto: date | None = None) -> list[RunInfo]:
         """Apply every stored extract of ``table`` in load order, from the first
-        load not yet applied (runs already committed are skipped)."""
+        load not yet applied; the extracts of committed runs are not opened."""
         store = self.history_store(table)
+        applied = {r.run_ts: r for r in store.runs()}
         out = []
         for d in self.extracts.load_dates(table):
             if upto is not None and d > upto:
                 break
-            out.append(store.apply(self.extracts.extract(table, d), run_ts_for(d), load_date=d))
+            run = applied.get(run_ts_for(d))
+            out.append(run or store.apply(self.extracts.extract(table, d), run_ts_for(d), load_date=d))
         return out
 
     def replay(self, tables=retail.TABLES, upto: date | None = None) -> dict[str, list[RunInfo]]:
@@ -85,7 +87,7 @@ class Warehouse:
         return self.history_store(table).history(upto=ts)
 
 
-_WAREHOUSES: dict[tuple[int, str, str], Warehouse] = {}
+_WAREHOUSES: dict[tuple[str, str, str], Warehouse] = {}
 
 
 def warehouse_for(spark: SparkSession, source_dir: str, purpose: str = "replay") -> Warehouse:
@@ -96,7 +98,7 @@ def warehouse_for(spark: SparkSession, source_dir: str, purpose: str = "replay")
     process lets later jobs find the histories already applied, exactly as a
     scheduled warehouse finds yesterday's state.
     """
-    key = (id(spark), source_dir, purpose)
+    key = (spark.sparkContext.applicationId, source_dir, purpose)
     if key not in _WAREHOUSES:
         root = work_root(spark, source_dir)
         if purpose != "replay":

@@ -55,8 +55,16 @@ def checkpoint_base(spark: SparkSession) -> str:
 
 
 def work_root(spark: SparkSession, source_dir: str) -> str:
-    """Warehouse folder for one source folder, private to this process."""
+    """Warehouse folder for one source folder.
+
+    The session setting ``spark.strata.root`` names a lasting folder, where a
+    later process goes on from the runs it finds.  Without it the folder is
+    private to this process.
+    """
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    lasting = spark.conf.get("spark.strata.root", None)
+    if lasting:
+        return f"{lasting.rstrip('/')}/{tag}"
     return f"{checkpoint_base(spark)}/strata/{_PROCESS_RUN}/{tag}"
 
 

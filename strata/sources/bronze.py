@@ -9,6 +9,7 @@ for the same day replaces that folder.
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.sources.extracts import DatedExtracts
-from strata.sources.tables import known_missing, literal_rows, register_external
+from strata.sources.tables import known_missing, literal_rows, register_external, table_location
 
 
 def slice_predicates(column: str, lower, upper, parts: int) -> list[Column]:
@@ -30,8 +31,9 @@ def slice_predicates(column: str, lower, upper, parts: int) -> list[Column]:
     c = F.col(column)
     if parts <= 1 or lower is None or upper is None or upper <= lower:
         return [F.lit(True)]
-    step = (upper - lower) / parts
-    cuts = [lower + step * i for i in range(1, parts)]
+    # Whole cut points keep the column's own type, so each range reaches the scan.
+    whole = isinstance(lower, int) and isinstance(upper, int)
+    cuts = [lower + ((upper - lower) * i // parts if whole else (upper - lower) * i / parts) for i in range(1, parts)]
     preds = [c.isNull() | (c < F.lit(cuts[0]))]
     for lo, hi in zip(cuts[:-1], cuts[1:]):
         preds.append((c >= F.lit(lo)) & (c < F.lit(hi)))
@@ -143,12 +145,15 @@ class ExtractSource:
 
 
 def conform(
-    df: DataFrame, schema: T.StructType | str, allow_truncation: bool = True
+    df: DataFrame,
+    schema: T.StructType | str,
+    allow_truncation: bool = True,
+    keep_undeclared: bool = False,
 ) -> DataFrame:
     """Map columns by name (case-insensitive) onto ``schema`` and convert types.
 
-    Columns missing from ``df`` come through as NULL and extra ones are
-    dropped.  Booleans stay boolean.  With ``allow_truncation`` a value that
+    Columns missing from ``df`` come through as NULL; undeclared ones are
+    dropped, or follow unchanged with ``keep_undeclared``.  Booleans stay boolean.  With ``allow_truncation`` a value that
     does not fit its target type becomes NULL (or is rounded, for decimals)
     instead of failing; without it, any such value raises ``ValueError``.
     """
@@ -180,6 +185,9 @@ def conform(
         bad = df.where(cond).limit(1).count()
         if bad:
             raise ValueError("values would be truncated by the declared types")
+    if keep_undeclared:
+        declared = {f.name.lower() for f in schema.fields}
+        cols += [F.col(f"`{c}`") for c in df.columns if c.lower() not in declared]
     return df.select(*cols)
 
 
@@ -198,6 +206,13 @@ def land(df: DataFrame, root: str, schema: str, table: str, load_date: date) ->
     return path
 
 
+def registered_date(spark: SparkSession, database: str, table: str, root: str) -> date | None:
+    """The load date whose folder under ``root`` a catalog table reads, if any."""
+    location = table_location(spark, database, table) or ""
+    found = re.search(re.escape(root.rstrip("/").removeprefix("file:")) + r"/(\d{4})(\d\d)(\d\d)/", location)
+    return date(*map(int, found.groups())) if found else None
+
+
 def register(spark: SparkSession, database: str, table: str, path: str, db_location: str | None = None) -> None:
     """Create or repoint the external bronze table ``database.table`` at ``path``."""
     register_external(spark, database, table, path, db_location)

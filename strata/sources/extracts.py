@@ -28,31 +28,32 @@ class DatedExtracts:
         self.directory = directory.rstrip("/")
         self.names = dict(names)
         self.load_column = load_column
-        self._dates: dict[str, list[date]] = {}
 
     def path(self, table: str) -> str:
         return f"{self.directory}/{self.names[table]}.parquet"
 
     def table(self, table: str) -> DataFrame:
-        """Every stored row of a source table, all load dates included."""
-        return self.spark.read.parquet(self.path(table))
+        """Every stored row of a source table, all load dates included.
+
+        Columns that only some of the files have are NULL in the others.
+        """
+        return self.spark.read.option("mergeSchema", "true").parquet(self.path(table))
 
     def load_dates(self, table: str) -> list[date]:
         """The load dates present for a table, ascending.
 
         Only the load-date column is scanned and it is aggregated before
-        reaching the driver, which receives one row per load date.
+        reaching the driver, which receives one row per load date.  The list
+        is read anew each time, so a load that arrives later is seen.
         """
-        if table not in self._dates:
-            rows = (
-                self.table(table)
-                .select(self.load_column)
-                .where(F.col(self.load_column).isNotNull())
-                .distinct()
-                .collect()
-            )
-            self._dates[table] = sorted(r[0] for r in rows)
-        return list(self._dates[table])
+        rows = (
+            self.table(table)
+            .select(self.load_column)
+            .where(F.col(self.load_column).isNotNull())
+            .distinct()
+            .collect()
+        )
+        return sorted(r[0] for r in rows)
 
     def all_load_dates(self) -> list[date]:
         """Every load date seen in any table, ascending."""

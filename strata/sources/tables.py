@@ -3,8 +3,9 @@
 Plain Parquet cannot replace a table in place safely: overwriting a folder
 that the same plan reads fails and leaves it empty.  A table is therefore a
 series of version folders plus a pointer.  Each write goes to a new folder and
-the pointer moves only after the write succeeded, so a failed write leaves
-the previous version readable.  The session catalog entry, when used, is
+a pointer file is added only after the write succeeded.  The newest pointer
+counts and none is ever overwritten, so a write that fails or stops at any
+moment leaves the previous version readable.  The session catalog entry, when used, is
 repointed with ``ALTER TABLE ... SET LOCATION``.
 """
 
@@ -86,10 +87,11 @@ class TableStore:
         if known_missing(self._pointer(name)):
             return None
         try:
-            rows = self.spark.read.schema(_POINTER_SCHEMA).json(self._pointer(name)).collect()
+            pointers = self.spark.read.schema(_POINTER_SCHEMA).option("recursiveFileLookup", "true")
+            rows = pointers.json(self._pointer(name)).orderBy("written_at").collect()
         except AnalysisException:
             return None
-        return rows[0].location if rows else None
+        return rows[-1].location if rows else None
 
     def replace(self, df: DataFrame, name: str) -> str:
         """Write ``df`` as the new content of table ``name`` and return its folder."""
@@ -99,8 +101,8 @@ class TableStore:
         (
             literal_rows(self.spark, [(location, stamp)], _POINTER_SCHEMA)
             .coalesce(1)
-            .write.mode("overwrite")
-            .json(self._pointer(name))
+            .write.mode("errorifexists")
+            .json(f"{self._pointer(name)}/{stamp}")
         )
         return location
 
@@ -111,12 +113,23 @@ class TableStore:
         return self.spark.read.parquet(location)
 
 
+def table_location(spark: SparkSession, database: str, table: str) -> str | None:
+    """The folder a catalog table reads, or None when there is no such table."""
+    full = f"{quote_identifier(database)}.{quote_identifier(table)}"
+    with CATALOG_LOCK:
+        if not spark.catalog.databaseExists(database) or not spark.catalog.tableExists(full):
+            return None
+        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {full}").where("col_name = 'Location'").collect()
+    return rows[0].data_type if rows else None
+
+
 def register_external(
     spark: SparkSession, database: str, table: str, location: str, db_location: str | None = None
 ) -> None:
     """Create the database and an external Parquet table, or repoint it.
 
-    Identifiers and paths are quoted, so unusual names work.  Registering the
+    Columns that the new folder adds are added to the table.  Identifiers and
+    paths are quoted, so unusual names work.  Registering the
     same folder again changes nothing.
     """
     db = quote_identifier(database)
@@ -127,6 +140,11 @@ def register_external(
         else:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
         if spark.catalog.tableExists(full):
+            known = {c.lower() for c in spark.table(full).columns}
+            new = [f for f in spark.read.parquet(location).schema.fields if f.name.lower() not in known]
+            if new:
+                columns = ", ".join(f"{quote_identifier(f.name)} {f.dataType.simpleString()}" for f in new)
+                spark.sql(f"ALTER TABLE {full} ADD COLUMNS ({columns})")
             spark.sql(f"ALTER TABLE {full} SET LOCATION {quote_literal(location)}")
             spark.sql(f"REFRESH TABLE {full}")
         else:

@@ -64,8 +64,12 @@ def stream_history(
     checkpoint: str,
     load_column: str = "LoadDate",
     on_run=None,
+    allow_empty: bool = False,
 ) -> None:
-    """Apply every arrived extract to ``store``, one history run per load date.
+    """Apply every arrived extract of the store's table, one history run per load date.
+
+    Markers of other tables are passed over.  An empty extract stops the
+    stream unless ``allow_empty``, as it would close every open version.
 
     The data folder of a marker is read with the declared ``schema``; rows of
     other load dates in it are ignored.  ``on_run(load_date)`` is called after
@@ -74,9 +78,11 @@ def stream_history(
 
     def handle(batch: DataFrame, epoch: int) -> None:
         for m in arrived(batch):
+            if m.table != store.spec.name:
+                continue
             rows = spark.read.schema(schema).parquet(m.path)
             extract = rows.where(F.col(load_column) == F.lit(m.load_date)).drop(load_column)
-            store.apply(extract, run_ts_for(m.load_date), load_date=m.load_date)
+            store.apply(extract, run_ts_for(m.load_date), load_date=m.load_date, allow_empty=allow_empty)
             if on_run is not None:
                 on_run(m.load_date)
 

@@ -6,10 +6,12 @@ import os
 
 import pytest
 
-from strata.plans import checks, duckdb_sql as q, history, incremental, ingest, marts, reports
+from strata.plans import baskets, checks, duckdb_sql as q, history, incremental, ingest, marts, reports
 from tests.sql_compare import same_rows
 
 CASES = {
+    "customer_cohort_retention": (baskets.customer_cohort_retention, baskets.COHORT_RETENTION_SQL),
+    "products_bought_together": (baskets.products_bought_together, baskets.BOUGHT_TOGETHER_SQL),
     "sales_performance": (marts.mart_sales_performance, q.SALES_PERFORMANCE_SQL),
     "delivery_logistics": (marts.mart_delivery_logistics, q.DELIVERY_LOGISTICS_SQL),
     "customer_segmentation": (marts.mart_customer_segmentation, q.CUSTOMER_SEGMENTATION_SQL),

@@ -63,8 +63,22 @@ def sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     return pick(values[: len(values) - rest], values[rest:]) if rest else values
 
 
+def runs(owner: np.ndarray, at: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(text, first position, last position, value), joining a value's places that lie within a paragraph of each other.
+
+    A line repeated hundreds of times in a text is thus described once.
+    """
+    order = np.lexsort((at, value, owner))
+    owner, at, value = owner[order], at[order], value[order]
+    new = np.ones(len(at), bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (value[1:] != value[:-1]) | (np.diff(at) > PARAGRAPH_WORDS)
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(at))[: len(first)] - 1
+    return owner[first], at[first], at[last], value[first]
+
+
 def banded(texts: list[str], bands: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each band: (text, word position, band value) of every smallest shingle."""
+    """For each band: the runs of every smallest shingle."""
     width = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
     words, starts = flatten([t.lower().split() for t in texts])
     if len(words) < PARAGRAPH_WORDS:
@@ -83,9 +97,8 @@ def banded(texts: list[str], bands: int) -> Iterator[tuple[np.ndarray, ...]]:
         least = sliding(own, width, np.minimum)
         padded = np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)])
         highest = sliding(padded, width, np.maximum)  # over the windows that hold a shingle
-        anew = np.concatenate([[True], own[1:] != own[:-1]]) | (owner[: len(own)] != np.concatenate([[-1], owner[: len(own) - 1]]))
-        at = np.flatnonzero(inside & (highest == own) & anew)  # a word repeated on and on counts once
-        yield owner[at], at - starts[owner[at]], own[at]
+        at = np.flatnonzero(inside & (highest == own))
+        yield runs(owner[at], at - starts[owner[at]], own[at])
 
 
 def colliding(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,14 +108,14 @@ def colliding(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pairs coincide; a chance collision spoils only one of them.  Pairs within
     one document are passed over.
     """
-    first = before = None  # latest first row of a value, and latest row: (value, doc, pos)
+    first = before = None  # latest first row of a value, and latest row: (value, doc, pos, last)
     for frame in frames:
         if not frame.num_rows:
             continue
-        columns = [frame.column(i).to_numpy().astype(np.int64) for i in range(3)]
+        columns = [frame.column(i).to_numpy().astype(np.int64) for i in range(4)]
         if first is not None:
             columns = [np.concatenate([[f, b], c]) for f, b, c in zip(first, before, columns)]
-        value, doc, pos = columns
+        value, doc, pos, last = columns
         index = np.arange(len(value))
         leader = np.maximum.accumulate(np.where(np.concatenate([[True], value[1:] != value[:-1]]), index, 0))
         own = index[0 if first is None else 2 :]
@@ -110,7 +123,8 @@ def colliding(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep = (doc[left] != doc[right]) & ((np.arange(len(left)) < len(own)) | (right != leader[left]))
         left, right = left[keep], right[keep]
         first, before = (tuple(c[i] for c in columns) for i in (leader[-1], -1))
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (doc[left], doc[right], pos[left], pos[right])], ["doc", "doc2", "pos", "pos2"])
+        found = doc[left], doc[right], pos[left], pos[right], last[left], last[right]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["doc", "doc2", "pos", "pos2", "last", "last2"])
 
 
 def same_passage(x: np.ndarray, y: np.ndarray, min_words: int, similarity: float) -> tuple[int, int, int, int] | None:
@@ -160,25 +174,33 @@ def repeated_passages(
         for frame in frames:
             ids, done = frame.column("doc").to_numpy(), 0
             for batch in batched_texts(frame.column("text").to_pylist()):
-                for owner, pos, value in banded(batch, bands):
-                    columns = [value.view(np.int64), ids[done + owner], pos.astype(np.int32)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["value", "doc", "pos"])
+                for owner, pos, last, value in banded(batch, bands):
+                    columns = [value.view(np.int64), ids[done + owner], pos.astype(np.int32), last.astype(np.int32)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["value", "doc", "pos", "last"])
                 done += len(batch)
 
-    rows = texts.mapInArrow(describe, "value long, doc long, pos int")
-    met = rows.repartition("value").sortWithinPartitions("value", "doc", "pos").mapInArrow(colliding, "doc long, doc2 long, pos long, pos2 long")
+    rows = texts.mapInArrow(describe, "value long, doc long, pos int, last int")
+    met = rows.repartition("value").sortWithinPartitions("value", "doc", "pos")
+    met = met.mapInArrow(colliding, "doc long, doc2 long, pos long, pos2 long, last long, last2 long")
     # Collisions along one alignment of two documents are one candidate.  A whole paragraph
-    # in common collides in every band; a single collision is a short phrase.
+    # in common collides in every band; a single collision is a short phrase, unless both
+    # texts repeat it.
+    times = F.when((F.col("last") > F.col("pos")) & (F.col("last2") > F.col("pos2")), 2).otherwise(1)
     pairs = met.groupBy("doc", "doc2", (F.col("pos2") - F.col("pos")).alias("shift"))
-    pairs = pairs.agg(F.min("pos").alias("low"), F.max("pos").alias("high"), F.count("*").alias("times")).where("times > 1")
+    pairs = pairs.agg(
+        F.min("pos").alias("low"), F.max("last").alias("high"), F.min("pos2").alias("low2"), F.max("last2").alias("high2"), F.sum(times).alias("times")
+    ).where("times > 1")
     pairs = stored(pairs.withColumn("pair", F.xxhash64("doc", "doc2", "shift")), "passage-pairs")
 
     @F.arrow_udf("struct<begin: long, words: array<int>>")
     def around_words(text: pa.Array, low: pa.Array, high: pa.Array) -> pa.Array:
-        begins, words = [], []
+        begins, words, before, split = [], [], None, []
         for t, a, b in zip(text, low.to_pylist(), high.to_pylist()):
+            whole = t.as_py()
+            if whole != before:  # the pairs of one text mostly follow each other
+                before, split = whole, whole.lower().split()
             begins.append(max(0, a - MARGIN))
-            words.append(t.as_py().lower().split()[begins[-1] : b + MARGIN + SHINGLE_WORDS])
+            words.append(split[begins[-1] : b + MARGIN + SHINGLE_WORDS])
         found, starts = flatten(words)
         codes, _, hashes = hash_distinct(found)
         flat = pa.array((hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)[codes], pa.int32())
@@ -190,7 +212,7 @@ def repeated_passages(
         F.explode(
             F.array(
                 F.struct(F.lit(0).alias("side"), F.col("doc"), F.col("low"), F.col("high")),
-                F.struct(F.lit(1).alias("side"), F.col("doc2").alias("doc"), (F.col("low") + F.col("shift")).alias("low"), (F.col("high") + F.col("shift")).alias("high")),
+                F.struct(F.lit(1).alias("side"), F.col("doc2").alias("doc"), F.col("low2").alias("low"), F.col("high2").alias("high")),
             )
         ).alias("s"),
     ).select("pair", "s.*")

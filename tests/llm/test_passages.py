@@ -26,20 +26,29 @@ def test_finds_long_repeats_and_nothing_else(spark):
     assert got == {
         (1, 100, 160): (1, 100, False), (2, 0, 60): (1, 100, True), (3, 45, 105): (1, 100, True), (15, 60, 115): (1, 100, True),
         (5, 20, 100): (5, 20, False), (6, 70, 151): (5, 20, True),
-        # Of one word over and over, the first stretch stands for all.
-        (11, 0, 50): (11, 0, False), (12, 0, 50): (11, 0, True),
+        (11, 0, 200): (11, 0, False), (12, 0, 150): (11, 0, True),
         (13, 0, 500): (13, 0, False), (14, 0, 500): (13, 0, True),
     }
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_a_line_repeated_on_and_on_is_one_passage(spark):
+    rnd = random.Random(5)
+    text = lambda n: ["".join(rnd.choices("abcdefgh", k=5)) for _ in range(n)]
+    line = text(7)
+    docs = [(1, text(30) + line * 60 + text(9)), (2, line[3:] + line * 20 + text(50)), (3, text(60) + line * 5), (4, text(80))]
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in docs], "doc_id long, text string")
+    got = {(r.doc_id, r.start, r.end, r.keep_id) for r in repeated_passages(rows).collect()}
+    assert got == {(1, 30, 450, 1), (2, 0, 144, 1)}  # five lines are too short a passage
+
+
 def test_every_paragraph_has_its_smallest_shingle():
     rnd = np.random.default_rng(2)
     values = rnd.integers(0, 1000, 200, dtype=np.uint64)
     for width in (1, 2, 7, 36):
         assert sliding(values, width, np.minimum).tolist() == [values[i : i + width].min() for i in range(201 - width)]
     texts = [" ".join(map(str, rnd.integers(0, 10**6, n))) for n in (300, 39, 41, 0, 120)]
-    for owner, pos, _ in banded(texts, 2):
+    for owner, pos, _, _ in banded(texts, 2):
         assert set(owner.tolist()) == {0, 2, 4}
         for doc in (0, 2, 4):
             own = np.sort(pos[owner == doc])

@@ -110,7 +110,7 @@ def write_token_files(
     folder = mounted(folder)
     os.makedirs(folder)
     text = tokenizer_file(tokenizer)
-    wide = max(end_id, *word_codec(text).tokenizer.get_vocab().values()) >= 1 << 16
+    wide = max(end_id, *word_codec(text).vocabulary.values()) >= 1 << 16
     kind = "<u4" if wide else "<u2"
     definition = spark.sparkContext.broadcast(text)
 

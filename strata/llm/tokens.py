@@ -16,7 +16,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 from strata.llm.common import batched_texts, read_table
 
 #: Distinct fragments whose ids a Python worker remembers.
-CACHED_FRAGMENTS = 400_000
+CACHED_FRAGMENTS = 100_000
 
 #: The split pattern of the byte-level vocabulary.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -75,14 +75,22 @@ class FragmentCodec:
     """Encodes texts fragment by fragment, each distinct one once while it is cached."""
 
     def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.special = {t["id"] for t in json.loads(definition)["added_tokens"]}
-        self.vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.definition = definition
+        parsed = json.loads(definition)
+        added = {t["content"]: t["id"] for t in parsed["added_tokens"]}
+        self.special = set(added.values())
+        self.vocabulary: dict[str, int] = parsed["model"]["vocab"] | added
         self.cache: dict[bytes, list[int]] = {}
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The tokenizer itself, loaded when the first fragment needs it."""
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def split(self, text: bytes) -> list[bytes]:
         """Fragments that can be encoded on their own."""
         raise NotImplementedError

@@ -120,8 +120,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: s
     labels = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
     share = min(1.0, most / max(1, labels.count()))
     chosen = labels.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    joined = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id"))
-    return joined.select(F.coalesce(text_col, F.lit("")).alias("text"), "label")
+    texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    return texts.join(F.broadcast(chosen), "_id").select("text", "label")
 
 
 def fit_toxicity(

@@ -50,6 +50,8 @@ _END = b"\xff"
 class WordCodec(FragmentCodec):
     """Codec of a lower-casing tokenizer whose tokens mark word ends and never cross white space."""
 
+    cached_fragments = 400_000
+
     def __init__(self, definition: str):
         super().__init__(definition)
         alphabet = byte_alphabet()

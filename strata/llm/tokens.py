@@ -27,9 +27,6 @@ from tokenizers import Tokenizer
 
 from strata.llm.common import batched_texts, read_table
 
-#: Distinct fragments whose ids a Python worker remembers.
-CACHED_FRAGMENTS = 100_000
-
 #: The split pattern of the byte-level vocabulary.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -74,6 +71,9 @@ def merge_core(ranked: list[bytes], pattern: str = ".") -> tiktoken.Encoding:
 class FragmentCodec:
     """Encodes texts fragment by fragment, each distinct one once while it is cached."""
 
+    #: Distinct fragments whose ids a Python worker remembers.
+    cached_fragments = 100_000
+
     def __init__(self, definition: str):
         self.definition = definition
         parsed = json.loads(definition)
@@ -108,7 +108,7 @@ class FragmentCodec:
                 found = known.get(fragment)
                 if found is None:
                     found = self.encode_fragment(fragment)
-                    if len(known) < CACHED_FRAGMENTS:  # frequent fragments come early
+                    if len(known) < self.cached_fragments:  # frequent fragments come early
                         known[fragment] = found
                 ids += found
             yield ids

@@ -38,16 +38,15 @@ def lanes(texts: list[np.ndarray], most: int) -> tuple[np.ndarray, np.ndarray]:
     """(ids, text) by step and lane, -1 where a lane has ended; the lanes are about equally long."""
     sizes = np.array([len(t) for t in texts])
     width = int(np.clip(sizes.sum() // max(1, sizes.max()), 1, most))
-    heap, placed = [(0, lane) for lane in range(width)], []
+    heap, placed = [(0, lane) for lane in range(width)], np.zeros(len(texts), int)
     for text in np.argsort(-sizes, kind="stable").tolist():
-        used, lane = heapq.heappop(heap)
-        placed.append((text, lane, used))
-        heapq.heappush(heap, (used + int(sizes[text]), lane))
-    steps = max(used for used, _ in heap)
+        used, placed[text] = heapq.heappop(heap)
+        heapq.heappush(heap, (used + int(sizes[text]), int(placed[text])))
+    steps, filled = max(used for used, _ in heap), [0] * width
     ids, owner = np.full((steps, width), -1, np.int32), np.full((steps, width), -1, np.int32)
-    for text, lane, used in placed:
-        ids[used : used + sizes[text], lane] = texts[text]
-        owner[used : used + sizes[text], lane] = text
+    for text, lane in enumerate(placed.tolist()):  # in the given order, so that long texts do not all come first
+        part = slice(filled[lane], filled[lane] + int(sizes[text]))
+        ids[part, lane], owner[part, lane], filled[lane] = texts[text], text, part.stop
     return ids, owner
 
 
@@ -130,10 +129,12 @@ def backward(w: Weights, grads: Weights, previous: np.ndarray, goes_on: np.ndarr
         d_inner = np.concatenate([d_update, d_reset, d_fresh * reset], 1)
         grads["state"] += state.T @ d_inner
         later = (d * update + d_inner @ w["state"].T) * goes_on[t][:, None]
-    np.add.at(grads["inputs"], previous.ravel(), fed.reshape(-1, 3 * hidden))
+    order = np.argsort(previous, axis=None, kind="stable")
+    words, first = np.unique(previous.ravel()[order], return_index=True)
+    grads["inputs"][words] += np.add.reduceat(fed.reshape(-1, 3 * hidden)[order], first)
 
 
-def train(w: Weights, texts: list[np.ndarray], passes: int, steps: int = 20, most_lanes: int = 64, rate: float = 0.01) -> Weights:
+def train(w: Weights, texts: list[np.ndarray], passes: int, steps: int = 20, most_lanes: int = 256, rate: float = 0.01) -> Weights:
     """Adam over truncated windows of the texts, in order of the lanes; returns new weights."""
     w = {k: v.copy() for k, v in w.items()}
     mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))

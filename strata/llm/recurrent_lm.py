@@ -10,11 +10,11 @@ the unigram model returned beside them.
 * Word counts cover every training document.  They stay distributed; the
   ``HEAD_WORDS`` most frequent ones are sent to the executors, and the rest of the
   words of a text meet their counts in a join.
-* The network is first trained on at most ``FIRST_TEXTS`` documents, then on a
-  stretch of every training document: each task trains a copy and the copies
+* The network learns from every word of every training document, in rounds that
+  each take a share of the documents: each task trains a copy and the copies
   are averaged by the number of words they saw.
-* Scoring carries the network's state from window to window, so a text of any
-  length is scored as a whole.
+* Training and scoring carry the network's state from window to window, so a
+  text of any length counts as a whole.
 """
 
 from __future__ import annotations
@@ -35,9 +35,14 @@ from strata.llm.common import batched_texts, flatten, hash_distinct, held_out, r
 END = b"\n"
 GROUPS, WORDS, MEMBERS, HIDDEN = 64, 512, 16, 16
 HEAD_WORDS = 100_000
-FIRST_TEXTS, STRETCH_WORDS = 2_000, 32
-#: Words whose ids are scored together, so that a long text shares its steps with many.
-SCORED_WORDS = 3_000_000
+#: Learning rate of each round.
+RATES = (0.01, 0.005, 0.003, 0.001)
+#: Few texts are gone through again until the network has seen so many words, but not more often than this.
+LEAST_WORDS, MOST_PASSES = 1_000_000, 20
+#: Fewest words for which a further task trains a copy of its own.
+COPY_WORDS = 100_000
+#: Words whose ids are trained on or scored together, so that a long text shares its steps with many.
+HELD_WORDS = 3_000_000
 _CHUNK = 1024
 
 
@@ -120,35 +125,39 @@ def vocabulary_of(counts: DataFrame) -> tuple[Vocabulary, np.ndarray]:
     return Vocabulary(hashes[order], logs[order], ids[order], np.log10(totals[0] + totals[1] + 1), tokens, distinct), frequent
 
 
-def some_words(text: str, count: int) -> str:
-    """About ``count`` words from a place that depends on the length, so that all parts of texts occur."""
-    size = 7 * count
-    begin = len(text) * 40503 % max(1, len(text) - size + 1)
-    cut = text[begin : begin + size]
-    return cut if not begin else cut.partition(" ")[2]
-
-
 def train_network(texts: DataFrame, vocabulary: Vocabulary, frequent: np.ndarray) -> gru.Weights:
-    """Train on a first sample in one task, then on a stretch of every text in all tasks."""
+    """Train on all texts in all tasks; the copies are averaged after each round."""
     context = texts.sparkSession.sparkContext
-    start = gru.new_weights(frequent, HIDDEN, MEMBERS)
-    names = list(start)
+    weights = gru.new_weights(frequent, HIDDEN, MEMBERS)
+    names = list(weights)
     known = context.broadcast(vocabulary)
+    passes = int(np.clip(LEAST_WORDS // max(1, vocabulary.tokens), 1, MOST_PASSES))
+
+    def encode(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = 0
+        for frame in frames:
+            for batch in batched_texts(frame.column("text").to_pylist()):
+                codes, starts, hashes, groups = words_of(batch)
+                ids = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(network_ids(known.value, hashes, groups)[codes]))
+                yield pa.RecordBatch.from_arrays([pa.array((done + np.arange(len(batch))) % len(RATES), pa.int32()), ids], ["turn", "ids"])
+                done += len(batch)
 
-    def trained(weights, passes: int, rate: float, stretch: int):
+    def trained(start, rate: float):
         def run(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            stretches = []
+            new, held, size, seen = start.value, [], 0, 0
             for frame in frames:
-                for batch in batched_texts(some_words(t, stretch) for t in frame.column("text").to_pylist()):
-                    codes, starts, hashes, groups = words_of(batch)
-                    stretches += np.split(network_ids(known.value, hashes, groups)[codes], starts[1:-1])
-            if stretches:
-                new = gru.train(weights.value, stretches, passes, rate=rate)
+                for ids in frame.column("ids"):
+                    held.append(ids.values.to_numpy())
+                    size += len(held[-1])
+                    if size > HELD_WORDS:
+                        new, held, size, seen = gru.train(new, held, passes, rate=rate), [], 0, seen + size
+            if held:
+                new, seen = gru.train(new, held, passes, rate=rate), seen + size
+            if seen:
                 flat = np.concatenate([new[k].ravel() for k in names])
                 flat = np.pad(flat, (0, -len(flat) % _CHUNK)).reshape(-1, _CHUNK)
-                size = float(sum(map(len, stretches)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(len(flat))), pa.array(np.full(len(flat), size)), pa.array(list(flat * size), pa.list_(pa.float64()))],
+                    [pa.array(np.arange(len(flat))), pa.array(np.full(len(flat), float(seen))), pa.array(list(flat * float(seen)), pa.list_(pa.float64()))],
                     ["chunk", "size", "total"],
                 )
 
@@ -168,10 +177,12 @@ def train_network(texts: DataFrame, vocabulary: Vocabulary, frequent: np.ndarray
             at += before[k].size
         return new
 
-    schema = "chunk long, size double, total array<double>"
-    first = texts.limit(FIRST_TEXTS).coalesce(1).mapInArrow(trained(context.broadcast(start), 6, 0.01, 4 * STRETCH_WORDS), schema)
-    weights = averaged(first, start)
-    return averaged(texts.mapInArrow(trained(context.broadcast(weights), 1, 0.001, STRETCH_WORDS), schema), weights)
+    encoded = stored(texts.mapInArrow(encode, "turn int, ids array<int>"), "training-ids")
+    encoded = encoded.coalesce(max(1, vocabulary.tokens // COPY_WORDS))
+    for turn, rate in enumerate(RATES):
+        part = encoded.where(F.col("turn") == turn).select("ids")
+        weights = averaged(part.mapInArrow(trained(context.broadcast(weights), rate), "chunk long, size double, total array<double>"), weights)
+    return weights
 
 
 def text_scores(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -231,7 +242,7 @@ def text_scores(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                 done += len(batch)
                 sums += zip(*columns)
                 ids += np.split(network[codes], starts[1:-1])
-                if sum(map(len, ids)) > SCORED_WORDS:
+                if sum(map(len, ids)) > HELD_WORDS:
                     yield finished()
         if names:
             yield finished()

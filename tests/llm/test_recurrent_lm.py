@@ -66,3 +66,14 @@ def test_scores_match_brute_force_and_beat_frequencies(spark, monkeypatch):
     assert text_scores(docs.limit(0), training.limit(0)).count() == 0
     unseen = text_scores(docs.where("doc_id = 902"), training.limit(0)).first()
     assert (unseen.n_known, unseen.train_tokens, unseen.base_score) == (0, 0, 0.0)
+
+
+def test_texts_end_only_where_they_end(spark):
+    texts = spark.createDataFrame([("ab cd ef " * 100 + "last",)] * 60, "text string")
+    vocabulary, frequent = recurrent_lm.vocabulary_of(recurrent_lm.count_words(texts))
+    weights = recurrent_lm.train_network(texts, vocabulary, frequent)
+    codes, _, hashes, groups = recurrent_lm.words_of(["ab cd ef ab cd ef ab", "ab cd ef last"])
+    ids = recurrent_lm.network_ids(vocabulary, hashes, groups)[codes]
+    inside, end = ids[:8], ids[8:]
+    ends = [np.subtract(*gru.log_likelihoods(weights, [t, t[:-1]])) for t in (inside, end)]
+    assert ends[0] < math.log(0.001) and ends[1] > math.log(0.5)

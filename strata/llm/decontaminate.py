@@ -17,14 +17,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.common import read_table
+from strata.llm.common import read_table, stored
 
 #: Words of test items that one automaton holds.
 BLOCK_WORDS = 1_000_000
@@ -198,28 +198,43 @@ def benchmark_hits(
     return found.select(id_col, "n_words", n_hit.alias("n_hit"), "items")
 
 
-def cut_spans(spark: SparkSession, automaton: SuffixAutomaton, text: str | Column, most_covered: float) -> Column:
+def with_spans(docs: DataFrame, items: DataFrame, window: int, text_col: str) -> DataFrame:
+    """``docs`` with the hit spans of all blocks of items in the column ``_spans``; they may overlap."""
+    spark, automata = docs.sparkSession, item_automata(items, window)
+    first, second = next(automata), next(automata, None)
+    if second is None:
+        return docs.withColumn("_spans", scanned(spark, first, text_col)["spans"])
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-texts")
+    found = None
+    for automaton in chain([first, second], automata):
+        part = rows.select("_row", scanned(spark, automaton, text_col)["spans"].alias("_spans"))
+        found = part if found is None else found.unionByName(part)
+    found = found.groupBy("_row").agg(F.flatten(F.collect_list("_spans")).alias("_spans"))
+    return rows.join(found, "_row").drop("_row")
+
+
+def cut_spans(text: str | Column, spans: str | Column, most_covered: float) -> Column:
     """A struct column: the ``text`` without hit spans, and whether to ``keep`` the row."""
-    shared = spark.sparkContext.broadcast(automaton)
     kind = pa.struct([("keep", pa.bool_()), ("text", pa.string())])
 
     @F.arrow_udf("struct<keep: boolean, text: string>")
-    def cut(column: pa.Array) -> pa.Array:
+    def cut(column: pa.Array, hits: pa.Array) -> pa.Array:
         rows = []
-        for value in column:
-            text = value.as_py()
-            words = split_words(text or "")
-            spans, _ = shared.value.scan(words)
-            if spans:
+        for value, hit in zip(column, hits.to_pylist()):
+            text, keep = value.as_py(), True
+            if hit:
+                spans = merged([(s["start"], s["end"]) for s in hit])
                 data = text.encode()
                 at = [m.span() for m in _SPANS.finditer(data.translate(_TO_WORDS))]
                 ends = [0, *(at[b - 1][1] for _, b in spans)]
                 starts = [*(at[a][0] for a, _ in spans), len(data)]
                 text = b" ".join(data[a:b].strip(b" ") for a, b in zip(ends, starts)).decode()
-            rows.append({"keep": sum(b - a for a, b in spans) <= most_covered * len(words), "text": text})
+                keep = sum(b - a for a, b in spans) <= most_covered * len(at)
+            rows.append({"keep": keep, "text": text})
         return pa.array(rows, kind)
 
-    return cut(text)
+    # Otherwise a filter on the result would run all of this a second time.
+    return cut.asNondeterministic()(text, spans)
 
 
 def decontaminated(
@@ -227,14 +242,11 @@ def decontaminated(
 ) -> DataFrame:
     """``docs`` with hit spans cut from the text, without rows of which more than ``most_covered`` is hit.
 
-    A cut leaves one space.  Rows without a hit stay as they are, NULL texts
-    included.
+    The share counts the hits of all items in the original text.  A cut leaves
+    one space.  Rows without a hit stay as they are, NULL texts included.
     """
-    for automaton in item_automata(items, window):
-        columns = docs.columns
-        docs = docs.withColumn("_cut", cut_spans(docs.sparkSession, automaton, text_col, most_covered)).where("_cut.keep")
-        docs = docs.withColumn(text_col, F.col("_cut.text")).select(columns)
-    return docs
+    cut = with_spans(docs, items, window, text_col).withColumn("_cut", cut_spans(text_col, "_spans", most_covered))
+    return cut.where("_cut.keep").withColumn(text_col, F.col("_cut.text")).select(docs.columns)
 
 
 def documents_benchmark_hits(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -50,6 +50,17 @@ def test_spans_are_cut_and_covered_rows_dropped(spark):
     assert left == {0: None, 1: "", 2: "nothing here", 3: "x . y", 6: DOCS[6], 7: "the ", 9: "é é"}
 
 
+def test_blocks_of_items_do_not_change_what_is_cut(spark, monkeypatch):
+    some = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    items = spark.createDataFrame([("1", some("a", 30)), ("2", some("b", 30)), ("3", " ".join(some("a", 30).split()[15:]) + " " + some("c", 12))], "item_id string, text string")
+    texts = [some("x", 40) + " " + some("a", 30) + " " + some("b", 30), some("x", 90) + " " + some("a", 30) + " " + some("c", 12) + " end", None, "x"]
+    docs = spark.createDataFrame([(1, t) for t in texts], "doc_id long, text string")
+    expected = sorted([some("x", 90) + " end", "", "x"])
+    for size in (1000, 30):
+        monkeypatch.setattr(decontaminate, "BLOCK_WORDS", size)
+        assert sorted(r.text or "" for r in decontaminated(docs, items).collect()) == expected
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     items = spark.createDataFrame(ITEMS, "item_id string, text string")

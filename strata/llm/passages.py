@@ -182,14 +182,11 @@ def repeated_passages(
     rows = texts.mapInArrow(describe, "value long, doc long, pos int, last int")
     met = rows.repartition("value").sortWithinPartitions("value", "doc", "pos")
     met = met.mapInArrow(colliding, "doc long, doc2 long, pos long, pos2 long, last long, last2 long")
-    # Collisions along one alignment of two documents are one candidate.  A whole paragraph
-    # in common collides in every band; a single collision is a short phrase, unless both
-    # texts repeat it.
-    times = F.when((F.col("last") > F.col("pos")) & (F.col("last2") > F.col("pos2")), 2).otherwise(1)
+    # Collisions along one alignment of two documents are one candidate.
     pairs = met.groupBy("doc", "doc2", (F.col("pos2") - F.col("pos")).alias("shift"))
     pairs = pairs.agg(
-        F.min("pos").alias("low"), F.max("last").alias("high"), F.min("pos2").alias("low2"), F.max("last2").alias("high2"), F.sum(times).alias("times")
-    ).where("times > 1")
+        F.min("pos").alias("low"), F.max("last").alias("high"), F.min("pos2").alias("low2"), F.max("last2").alias("high2")
+    )
     pairs = stored(pairs.withColumn("pair", F.xxhash64("doc", "doc2", "shift")), "passage-pairs")
 
     @F.arrow_udf("struct<begin: long, words: array<int>>")

@@ -42,6 +42,17 @@ def test_a_line_repeated_on_and_on_is_one_passage(spark):
     assert got == {(1, 30, 450, 1), (2, 0, 144, 1)}  # five lines are too short a passage
 
 
+def test_one_collision_is_enough(spark):
+    rnd = random.Random(8)
+    text = lambda n: ["".join(rnd.choices("abcdefgh", k=5)) for _ in range(n)]
+    rows = []
+    for i in range(0, 60, 2):
+        passage = text(50)  # most of them share a single smallest shingle
+        rows += [(i, " ".join(text(60) + passage + text(60))), (i + 1, " ".join(text(70) + passage + text(60)))]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), similarity=1.0)
+    assert {(r.doc_id, r.start, r.end) for r in found.collect()} == {(i, 70 if i % 2 else 60, 120 if i % 2 else 110) for i in range(60)}
+
+
 def test_every_paragraph_has_its_smallest_shingle():
     rnd = np.random.default_rng(2)
     values = rnd.integers(0, 1000, 200, dtype=np.uint64)

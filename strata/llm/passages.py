@@ -11,9 +11,9 @@ passage of ``min_words`` words holds at least one whole paragraph.
 
 1. Paragraphs that collide in a band are joined.  Each is paired with the first
    one and with the one before it, so n copies of a passage give at most 2n pairs.
-2. The words around each pair are read again and compared: the passage is as
+2. The words around each pair are read again and compared: a passage is as
    far as their shingles agree, and counts when it has ``min_words`` words and
-   a Jaccard similarity of ``similarity``.
+   a Jaccard similarity of ``similarity``.  A pair can share several.
 3. Passages are clustered by connected components; in each cluster the first
    one by document and position stays.
 """
@@ -127,31 +127,53 @@ def colliding(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["doc", "doc2", "pos", "pos2", "last", "last2"])
 
 
-def same_passage(x: np.ndarray, y: np.ndarray, min_words: int, similarity: float) -> tuple[int, int, int, int] | None:
-    """(start, end) of the shared passage in two word sequences, or None.
+def best_stretch(shingles: np.ndarray, shared: np.ndarray, against: int) -> tuple[int, int]:
+    """(start, end) in words of the stretch that shingles found in ``shared`` cover best.
 
-    Words under shingles that the other side holds too count for the passage,
-    others strongly against it; the best stretch is then checked.
+    A covered word counts for the stretch, another one ``against`` times as much against it.
+    """
+    covered = np.zeros(len(shingles) + SHINGLE_WORDS - 1, bool)
+    at = np.flatnonzero(np.isin(shingles, shared))
+    for k in range(SHINGLE_WORDS if len(at) else 0):
+        covered[at + k] = True
+    upto = np.concatenate([[0], np.cumsum(np.where(covered, 1, -against))])
+    lowest = np.minimum.accumulate(upto)
+    end = int(np.argmax(upto - lowest))
+    return int(np.flatnonzero(upto[: end + 1] == lowest[end])[-1]), end
+
+
+def same_passages(x: np.ndarray, y: np.ndarray, min_words: int, similarity: float) -> list[tuple[int, int, int, int]]:
+    """(start, end) in both word sequences of every passage that they share.
+
+    The best stretch of one side is matched with its best place on the other;
+    what lies before and behind it is searched in the same way.  A stretch
+    that is not similar enough as a whole is divided at its uncovered words,
+    those in the poorest surroundings first.
     """
     own, other = shingle_hashes(x), shingle_hashes(y)
-    ends = []
-    for mine, theirs, size in ((own, other, len(x)), (other, own, len(y))):
-        shared = np.flatnonzero(np.isin(mine, theirs))
-        if not len(shared):
-            return None
-        covered = np.zeros(size, bool)
-        for k in range(SHINGLE_WORDS):
-            covered[shared + k] = True
-        upto = np.concatenate([[0], np.cumsum(np.where(covered, 1, -8))])
-        lowest = np.minimum.accumulate(upto)
-        end = int(np.argmax(upto - lowest))
-        start = int(np.flatnonzero(upto[: end + 1] == lowest[end])[-1])
-        if end - start < min_words:
-            return None
-        ends += [start, end]
-    a, b, c, d = ends
-    mine, theirs = set(own[a : b - SHINGLE_WORDS + 1].tolist()), set(other[c : d - SHINGLE_WORDS + 1].tolist())
-    return (a, b, c, d) if len(mine & theirs) >= similarity * len(mine | theirs) else None
+    inner = lambda shingles, start, end: shingles[start : max(start, end - SHINGLE_WORDS + 1)]
+    out, left = [], [(0, len(x), 8)]
+    while left:
+        low, high, against = left.pop()
+        if high - low < min_words:
+            continue
+        a, b = (low + i for i in best_stretch(inner(own, low, high), other, against))
+        if a == b:
+            continue
+        left += [(low, a, against), (b, high, against)]
+        if b - a < min_words:
+            continue
+        c, d = best_stretch(other, inner(own, a, b), against)
+        start, end = (a + i for i in best_stretch(inner(own, a, b), inner(other, c, d), against))
+        mine, theirs = set(inner(own, start, end).tolist()), set(inner(other, c, d).tolist())
+        if min(end - start, d - c) >= min_words and len(mine & theirs) >= similarity * len(mine | theirs):
+            out.append((start, end, c, d))
+            left += [(a, start, against), (end, b, against)]
+        elif against < b - a:
+            left.append((a, b, 2 * against))
+        elif start < end:
+            left += [(a, start, against), (end, b, against)]
+    return sorted(out)
 
 
 def repeated_passages(
@@ -215,18 +237,18 @@ def repeated_passages(
     ).select("pair", "s.*")
     read = stored(sides.join(texts, "doc").select("pair", "side", "doc", around_words("text", "low", "high").alias("w")).select("pair", "side", "doc", "w.*"), "passage-words")
 
-    @F.arrow_udf("struct<a: long, b: long, c: long, d: long>")
+    @F.arrow_udf("array<struct<a: long, b: long, c: long, d: long>>")
     def compare(x: pa.Array, y: pa.Array, begin: pa.Array, begin2: pa.Array) -> pa.Array:
         out = []
         for u, v, p, q in zip(x, y, begin.to_pylist(), begin2.to_pylist()):
             u, v = (w.values.to_numpy().astype(np.uint64) for w in (u, v))
-            found = same_passage(u, v, min_words, similarity)
-            out.append(found and {"a": p + found[0], "b": p + found[1], "c": q + found[2], "d": q + found[3]})
-        return pa.array(out, pa.struct([(n, pa.int64()) for n in "abcd"]))
+            found = same_passages(u, v, min_words, similarity)
+            out.append([{"a": p + a, "b": p + b, "c": q + c, "d": q + d} for a, b, c, d in found])
+        return pa.array(out, pa.list_(pa.struct([(n, pa.int64()) for n in "abcd"])))
 
     second = read.where("side = 1").select("pair", F.col("doc").alias("doc2"), F.col("begin").alias("begin2"), F.col("words").alias("words2"))
-    checked = read.where("side = 0").join(second, "pair").select("doc", "doc2", compare("words", "words2", "begin", "begin2").alias("f"))
-    found = stored(checked.where("f is not null").select("doc", "doc2", "f.*").distinct(), "passage-matches")
+    checked = read.where("side = 0").join(second, "pair").select("doc", "doc2", compare.asNondeterministic()("words", "words2", "begin", "begin2").alias("f"))
+    found = stored(checked.select("doc", "doc2", F.inline("f")).distinct(), "passage-matches")
 
     # Overlapping stretches of one document are one passage.
     spans = found.select("doc", F.col("a").alias("start"), F.col("b").alias("end")).union(found.select("doc2", "c", "d")).distinct()

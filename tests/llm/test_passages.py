@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from strata.llm.passages import PARAGRAPH_WORDS, SHINGLE_WORDS, banded, bands_for, repeated_passages, same_passage, sliding
+from strata.llm.passages import PARAGRAPH_WORDS, SHINGLE_WORDS, banded, bands_for, repeated_passages, same_passages, sliding
 
 
 def make_docs():
@@ -71,8 +71,19 @@ def test_every_paragraph_has_its_smallest_shingle():
 def test_bands_and_exact_check():
     assert bands_for(0.8) == 3 and bands_for(1.0) == 1
     x = np.arange(100, dtype=np.uint64)
-    assert same_passage(x, x[20:90], 50, 0.8) == (20, 90, 0, 70)
-    assert same_passage(x, x[20:60], 50, 0.8) is None
+    assert same_passages(x, x[20:90], 50, 0.8) == [(20, 90, 0, 70)]
+    assert same_passages(x, x[20:60], 50, 0.8) == []
     y = x.copy()
     y[::12] += np.uint64(1000)  # every shingle pair differs too often
-    assert same_passage(x, y, 50, 0.8) is None
+    assert same_passages(x, y, 50, 0.8) == []
+
+
+def test_every_shared_stretch_is_found():
+    x = np.arange(400, dtype=np.uint64)
+    y = x.copy()
+    y[60:80] += np.uint64(1000)
+    y[140:] += np.uint64(1000)
+    assert same_passages(x, y, 50, 0.8) == [(0, 60, 0, 60), (80, 140, 80, 140)]
+    y = x.copy()
+    y[100::12] += np.uint64(1000)  # the hundred words before are the same
+    assert same_passages(x, y, 50, 0.8) == [(0, 100, 0, 100)]

@@ -10,7 +10,10 @@ paragraphs mostly share their smallest shingle, so a text is described by a few
 passage of ``min_words`` words holds at least one whole paragraph.
 
 1. Paragraphs that collide in a band are joined.  Each is paired with the first
-   one and with the one before it, so n copies of a passage give at most 2n pairs.
+   one and with the one before it.  Where more than three share a value, as with
+   a line that stands in many texts, those with like surroundings are paired in
+   the same way, so n copies of a passage give at most 2n pairs for each value
+   and each surrounding shingle.
 2. The words around each pair are read again and compared: a passage is as
    far as their shingles agree, and counts when it has ``min_words`` words and
    a Jaccard similarity of ``similarity``.  A pair can share several.
@@ -37,6 +40,9 @@ PARAGRAPH_WORDS = 40
 LETTERS = (40, 33, 26)
 #: Words compared on each side of the shingles that collided.
 MARGIN = PARAGRAPH_WORDS + SHINGLE_WORDS
+#: Places of the surrounding shingles that tell a line's texts apart.  A passage of fifty words reaches
+#: over all those of one side at least, and an edited word spoils only one.
+AROUND = (-23, -16, -9, 9, 16, 23)
 
 
 def bands_for(similarity: float, recall: float = 0.99) -> int:
@@ -78,7 +84,7 @@ def runs(owner: np.ndarray, at: np.ndarray, value: np.ndarray) -> tuple[np.ndarr
 
 
 def banded(texts: list[str], bands: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each band: the runs of every smallest shingle."""
+    """For each band: the runs of every smallest shingle, and the shingles ``AROUND`` them (0 outside the text)."""
     width = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
     words, starts = flatten([t.lower().split() for t in texts])
     if len(words) < PARAGRAPH_WORDS:
@@ -98,33 +104,51 @@ def banded(texts: list[str], bands: int) -> Iterator[tuple[np.ndarray, ...]]:
         padded = np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)])
         highest = sliding(padded, width, np.maximum)  # over the windows that hold a shingle
         at = np.flatnonzero(inside & (highest == own))
-        yield runs(owner[at], at - starts[owner[at]], own[at])
+        text, first, last, value = runs(owner[at], at - starts[owner[at]], own[at])
+        near = []
+        for step in AROUND:
+            place = (first if step < 0 else last) + step
+            held = (place >= 0) & (place + SHINGLE_WORDS <= np.diff(starts)[text])
+            near.append(np.where(held, shingles[np.where(held, place + starts[text], 0)] >> np.uint64(33), 0).astype(np.int32))
+        yield text, first, last, value, *near
 
 
 def colliding(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pair each row, sorted by (value, doc, pos), with the first one of its value and with the one before it.
 
     The copies of a passage meet in all its values in the same order, so these
-    pairs coincide; a chance collision spoils only one of them.  Pairs within
-    one document are passed over.
+    pairs coincide.  Pairs within one document are passed over.  Rows with
+    surrounding shingles whose value has more than three rows are also given
+    out again, without a partner, under a value for each of these shingles.
     """
-    first = before = None  # latest first row of a value, and latest row: (value, doc, pos, last)
+    names = ["value", "doc", "doc2", "pos", "pos2", "last", "last2"]
+    held = None  # of the latest value: its first three rows and its latest one
     for frame in frames:
         if not frame.num_rows:
             continue
-        columns = [frame.column(i).to_numpy().astype(np.int64) for i in range(4)]
-        if first is not None:
-            columns = [np.concatenate([[f, b], c]) for f, b, c in zip(first, before, columns)]
-        value, doc, pos, last = columns
+        columns = [c.to_numpy().astype(np.int64) for c in frame.columns]
+        known = 0 if held is None else len(held[0])
+        if known:
+            columns = [np.concatenate([h, c]) for h, c in zip(held, columns)]
+        value, doc, pos, last, *near = columns
         index = np.arange(len(value))
         leader = np.maximum.accumulate(np.where(np.concatenate([[True], value[1:] != value[:-1]]), index, 0))
-        own = index[0 if first is None else 2 :]
+        own = index[known:]
         left, right = np.concatenate([own, own]), np.concatenate([leader[own], np.maximum(own - 1, leader[own])])
         keep = (doc[left] != doc[right]) & ((np.arange(len(left)) < len(own)) | (right != leader[left]))
         left, right = left[keep], right[keep]
-        first, before = (tuple(c[i] for c in columns) for i in (leader[-1], -1))
+        latest = index[leader[-1] :]
+        held = [c[latest if len(latest) < 4 else np.append(latest[:3], latest[-1])] for c in columns]
         found = doc[left], doc[right], pos[left], pos[right], last[left], last[right]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["doc", "doc2", "pos", "pos2", "last", "last2"])
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(left), pa.int64()), *map(pa.array, found)], names)
+        rank = own - leader[own]
+        fourth = leader[own[rank == 3]]
+        many = np.concatenate([fourth, fourth + 1, fourth + 2, own[rank >= 3]])
+        for k, shingle in enumerate(near):
+            at = many[shingle[many] != 0]
+            value2 = mix(value[at].view(np.uint64) ^ mix(shingle[at].view(np.uint64) * np.uint64(len(near)) + np.uint64(k)))
+            none = pa.nulls(len(at), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(value2.view(np.int64)), pa.array(doc[at]), none, pa.array(pos[at]), none, pa.array(last[at]), none], names)
 
 
 def best_stretch(shingles: np.ndarray, shared: np.ndarray, against: int) -> tuple[int, int]:
@@ -192,18 +216,24 @@ def repeated_passages(
     bands = bands_for(similarity)
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).dropna()
 
+    around = [f"near{k}" for k in range(len(AROUND))]
+
     def describe(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
             ids, done = frame.column("doc").to_numpy(), 0
             for batch in batched_texts(frame.column("text").to_pylist()):
-                for owner, pos, last, value in banded(batch, bands):
-                    columns = [value.view(np.int64), ids[done + owner], pos.astype(np.int32), last.astype(np.int32)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["value", "doc", "pos", "last"])
+                for owner, pos, last, value, *near in banded(batch, bands):
+                    columns = [value.view(np.int64), ids[done + owner], pos.astype(np.int32), last.astype(np.int32), *near]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["value", "doc", "pos", "last", *around])
                 done += len(batch)
 
-    rows = texts.mapInArrow(describe, "value long, doc long, pos int, last int")
-    met = rows.repartition("value").sortWithinPartitions("value", "doc", "pos")
-    met = met.mapInArrow(colliding, "doc long, doc2 long, pos long, pos2 long, last long, last2 long")
+    def meet(rows: DataFrame) -> DataFrame:
+        rows = rows.repartition("value").sortWithinPartitions("value", "doc", "pos")
+        return rows.mapInArrow(colliding, "value long, doc long, doc2 long, pos long, pos2 long, last long, last2 long")
+
+    rows = texts.mapInArrow(describe, "value long, doc long, pos int, last int, " + ", ".join(f"{n} int" for n in around))
+    met = stored(meet(rows), "passage-collisions")
+    met = met.where("value is null").union(meet(met.where("value is not null").select("value", "doc", "pos", "last")))
     # Collisions along one alignment of two documents are one candidate.
     pairs = met.groupBy("doc", "doc2", (F.col("pos2") - F.col("pos")).alias("shift"))
     pairs = pairs.agg(

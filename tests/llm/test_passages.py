@@ -53,13 +53,23 @@ def test_one_collision_is_enough(spark):
     assert {(r.doc_id, r.start, r.end) for r in found.collect()} == {(i, 70 if i % 2 else 60, 120 if i % 2 else 110) for i in range(60)}
 
 
+def test_copies_meet_among_many_texts_with_the_same_line(spark):
+    rnd = random.Random(3)
+    text = lambda n, size=4: ["".join(rnd.choices("abcdefgh", k=size)) for _ in range(n)]
+    line = text(9, 12)  # its long words hold the smallest shingles
+    passage = text(26) + line + text(25)
+    docs = [text(50) + (passage if i in (70, 140) else text(26) + line + text(25)) + text(50) for i in range(200)]
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(docs)], "doc_id long, text string")
+    assert {(r.doc_id, r.start, r.end) for r in repeated_passages(rows).collect()} == {(70, 50, 110), (140, 50, 110)}
+
+
 def test_every_paragraph_has_its_smallest_shingle():
     rnd = np.random.default_rng(2)
     values = rnd.integers(0, 1000, 200, dtype=np.uint64)
     for width in (1, 2, 7, 36):
         assert sliding(values, width, np.minimum).tolist() == [values[i : i + width].min() for i in range(201 - width)]
     texts = [" ".join(map(str, rnd.integers(0, 10**6, n))) for n in (300, 39, 41, 0, 120)]
-    for owner, pos, _, _ in banded(texts, 2):
+    for owner, pos, *_ in banded(texts, 2):
         assert set(owner.tolist()) == {0, 2, 4}
         for doc in (0, 2, 4):
             own = np.sort(pos[owner == doc])

@@ -5,17 +5,17 @@ A phrase of two to four words is frequent when its language holds it at least
 it reaches a proportional share of that support in at least one shard.
 
 1. Texts become *shards*: the word codes of one language from one part of the
-   documents, a few million words at most.
-2. Each shard is mined completely at its lowered support, and the phrases that
-   are frequent somewhere are united with their counts so far.
-3. Phrases that may still reach the support are counted in the shards that did
-   not report them, so that every count is exact.
-
-Steps 2 and 3 go from two words to four.  A longer phrase is only looked at
-where both of its shorter parts are frequent, which keeps step 2 small even
-when there are so many shards that the lowered support is a single occurrence.
-The shards learn what is frequent from a bit table of fixed size; a false hit
-there costs time and never changes a count.
+   documents, half a million words each.
+2. Each shard is mined completely at its lowered support.  The phrases that are
+   frequent somewhere are united, by a hash, as far as what the other shards may
+   hold at most can still lift them to the support.
+3. All of these candidates are counted in all shards, by their words.
+
+Step 2 goes from one word to four.  A longer phrase is only looked at where both
+of its shorter parts are candidates, which keeps this step small even when there
+are so many shards that the lowered support is a single occurrence.  The shards
+learn the candidates from a bit table of fixed size; a false hit there costs time
+and never changes a count.
 
 NULL texts have no words and NULL languages count as ``und``.  Repeated rows
 count as often as they occur, and columns other than text and language are
@@ -27,7 +27,6 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -43,12 +42,13 @@ LONGEST = 4
 TOKEN = re.compile("[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]+")
 MARKS = frozenset(".,;:!?\n\v\f\r")
 #: Words after which a shard is closed.
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 500_000
+#: Phrases of a shard that are spelled out and sent together.
+SENT_AT_ONCE = 50_000
 #: Bits of the table of frequent phrases (16 MB).
 TABLE_BITS = 1 << 27
 
-_SHARD = "lang string, n long, codes binary, words array<string>, counts array<long>"
-_COUNTED = "lang string, phrase string, n long, slack long"
+_SHARD = "lang string, n long, codes binary, words array<string>"
 
 
 class Shard:
@@ -70,16 +70,15 @@ class Shard:
 
     def row(self, lang: str) -> dict:
         codes = np.concatenate(self.parts)
-        counts = np.bincount(codes[codes >= 0], minlength=len(self.known))
-        return {"lang": lang, "n": int(counts.sum()), "codes": codes.tobytes(), "words": list(self.known), "counts": counts}
+        return {"lang": lang, "n": int((codes >= 0).sum()), "codes": codes.tobytes(), "words": list(self.known)}
 
 
 def word_shards(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", shard_words: int = SHARD_WORDS) -> DataFrame:
-    """The documents as shards: one row per language and few million words of a partition."""
+    """The documents as shards: one row per language and half a million words of a partition."""
     rows = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
 
     def read(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.schema([("lang", pa.string()), ("n", pa.int64()), ("codes", pa.binary()), ("words", pa.list_(pa.string())), ("counts", pa.list_(pa.int64()))])
+        kind = pa.schema([("lang", pa.string()), ("n", pa.int64()), ("codes", pa.binary()), ("words", pa.list_(pa.string()))])
         shards: dict[str, Shard] = defaultdict(Shard)
         for frame in frames:
             langs, done = frame.column("lang").to_pylist(), 0
@@ -99,106 +98,104 @@ def word_shards(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
     return rows.mapInArrow(read, _SHARD)
 
 
-def lengthened(hashes: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
-    """Hashes of phrases that are one word longer."""
-    return mix(hashes * MIX + word_hashes)
+def hashed(words: list[str]) -> np.ndarray:
+    values = np.empty(len(words), object)
+    values[:] = words
+    return pd.util.hash_array(values, categorize=False)
 
 
-class FrequentTable:
-    """A bit for each phrase hash; may know phrases it was not given, never misses one."""
+class HopefulTable:
+    """A bit for each phrase hash that may reach the support; may hold more, never misses one."""
 
-    def __init__(self, phrases: DataFrame, bits: int = TABLE_BITS):
-        def places(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for frame in frames:
-                langs = hashed(frame.column("lang").to_pylist())
-                split = [p.split(" ") for p in frame.column("phrase").to_pylist()]
-                lengths, hashes = np.array([len(p) for p in split]), langs
-                for i in range(max(lengths, default=0)):
-                    longer = np.flatnonzero(lengths > i)
-                    hashes[longer] = lengthened(hashes[longer], hashed([split[j][i] for j in longer]))
-                yield pa.RecordBatch.from_arrays([pa.array((hashes % np.uint64(bits)).astype(np.int64))], ["place"])
+    def __init__(self, bits: int = TABLE_BITS):
+        self.bits = np.zeros(bits // 64, np.int64)
 
-        found = phrases.select("lang", "phrase").mapInArrow(places, "place long")
-        blocks = found.groupBy(F.expr("place div 64").alias("block")).agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits"))
-        rows = blocks.toArrow()
-        self.blocks = np.zeros(bits // 64, np.int64)
-        self.blocks[rows.column("block").to_numpy()] = rows.column("bits").to_numpy()
+    def add(self, hashes: DataFrame) -> None:
+        """Add the values of column ``hash``, gathered as at most ``bits / 64`` rows."""
+        place = F.col("hash").bitwiseAND(len(self.bits) * 64 - 1)
+        places = hashes.select(F.shiftright(place, 6).alias("block"), F.expr("shiftleft(1L, cast(hash & 63 as int))").alias("bit"))
+        blocks = places.groupBy("block").agg(F.bit_or("bit").alias("bits")).toArrow()
+        self.bits[blocks.column("block").to_numpy()] |= blocks.column("bits").to_numpy()
 
     def holds(self, hashes: np.ndarray) -> np.ndarray:
-        place = hashes % np.uint64(len(self.blocks) * 64)
-        return (self.blocks[place >> np.uint64(6)].view(np.uint64) >> (place & np.uint64(63))) & np.uint64(1) > 0
+        place = hashes & np.uint64(len(self.bits) * 64 - 1)
+        return (self.bits[place >> np.uint64(6)].view(np.uint64) >> (place & np.uint64(63))) & np.uint64(1) > 0
 
 
-def hashed(words: list[str]) -> np.ndarray:
-    values = np.empty(len(words), object)
-    values[:] = words
-    return pd.util.hash_array(values, categorize=False)
-
+def shard_phrases(lang: str, codes: np.ndarray, words: list[str], longest: int, hopeful: HopefulTable) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(first place, count, hash) of all phrases of one word, then of two, and so on.
 
-def shard_phrases(lang: str, codes: np.ndarray, words: pa.Array, length: int, frequent: FrequentTable) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """(phrases, counts, hashes) of all phrases of ``length`` words whose shorter parts are frequent."""
-    word_hashes = hashed(words.to_pylist())
-    hashes = lengthened(np.repeat(hashed([lang]), len(word_hashes)), word_hashes)
+    Phrases of which a shorter part has no hope are left out.
+    """
+    word_hashes = hashed(words)
+    hashes = mix(hashed([lang]) * MIX + word_hashes)
     ids = codes.astype(np.int64)  # of the phrase that starts at each place
-    for size in range(2, length + 1):
-        known = np.append(frequent.holds(hashes), False)  # the last one answers for -1
+    first = np.zeros(len(words) + 1, np.int64)  # the last one takes the marks
+    first[codes[::-1]] = np.arange(len(codes))[::-1]
+    yield first[:-1], np.bincount(codes[codes >= 0], minlength=len(words)), hashes
+    for size in range(2, longest + 1):
+        known = np.append(hopeful.holds(hashes), False)  # the last one answers for -1
         ids = np.where(known[ids], ids, -1)
         starts = np.flatnonzero((ids[:-1] >= 0) & (ids[1:] >= 0))
         last = codes[starts + size - 1]
-        groups, _ = pd.factorize(ids[starts] * len(word_hashes) + last)
-        first = np.zeros(groups.max() + 1 if len(groups) else 0, np.int64)
+        groups, distinct = pd.factorize(ids[starts] * len(words) + last)
+        first = np.zeros(len(distinct), np.int64)
         first[groups[::-1]] = np.arange(len(groups))[::-1]
-        hashes = lengthened(hashes[ids[starts[first]]], word_hashes[last[first]])
-        ids = np.full(len(ids) - 1, -1)
+        hashes = mix(hashes[ids[starts[first]]] * MIX + word_hashes[last[first]])
+        ids = np.full(max(0, len(ids) - 1), -1)
         ids[starts] = groups
-    at = starts[first]
-    parts = [words.take(pa.array(codes[at + i])) for i in range(length)]
-    return pc.binary_join_element_wise(*parts, " "), np.bincount(groups, minlength=len(first)), hashes
+        yield starts[first], np.bincount(groups, minlength=len(first)), hashes
 
 
 def frequent_phrases(shards: DataFrame, support: int = 30, longest: int = LONGEST) -> DataFrame:
     """(lang, phrase, words, n) of every word and phrase found ``support`` times or more in its language."""
     spark = shards.sparkSession
-    sizes = {r.lang: r.n for r in shards.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    single = shards.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w")).groupBy("lang", F.col("w.words").alias("phrase"))
-    levels = [stored(single.agg(F.sum("w.counts").alias("n")).where(F.col("n") >= support), "words")]
+    parts = [(r.lang, r.n) for r in shards.select("lang", "n").collect()]
+    sizes, missed = defaultdict(int), defaultdict(int)
+    for lang, n in parts:
+        sizes[lang] += n
+
+    def lowered(lang: str, n: int) -> int:
+        """The shard's proportional share of the support, rounded up."""
+        return -(-support * n // max(1, sizes[lang]))
+
+    for lang, n in parts:  # what a phrase may have at most in shards that do not report it
+        missed[lang] += max(0, lowered(lang, n) - 1)
+
+    def rows(frames: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, np.ndarray, pa.Array]]:
+        for frame in frames:
+            for lang, n, codes, words in zip(*(frame.column(c) for c in ("lang", "n", "codes", "words"))):
+                if n.as_py():
+                    yield lang.as_py(), n.as_py(), np.frombuffer(codes.as_buffer(), np.int32), words.values
+                    pa.default_memory_pool().release_unused()
 
-    def mined(length: int, frequent, wanted=None) -> DataFrame:
-        """Counts that reach a shard's lowered support; with ``wanted``, those below it."""
+    hopeful = HopefulTable()
+    for length in range(1, longest + 1):
+        shared = spark.sparkContext.broadcast(hopeful)
 
         def mine(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for frame in frames:
-                for lang, n, codes, words in zip(*(frame.column(c) for c in ("lang", "n", "codes", "words"))):
-                    lang, lowered = lang.as_py(), -(-support * n.as_py() // max(1, sizes[lang.as_py()]))
-                    if wanted is not None and lowered <= 1:
-                        continue
-                    codes = np.frombuffer(codes.as_buffer(), np.int32)
-                    if len(codes) <= length:
-                        continue
-                    phrases, counts, hashes = shard_phrases(lang, codes, words.values, length, frequent.value)
-                    chosen = counts >= lowered if wanted is None else (counts < lowered) & wanted.value.holds(hashes)
-                    rows = [pa.array([lang] * int(chosen.sum()), pa.string()), phrases.filter(pa.array(chosen)), pa.array(counts[chosen]), pa.array(np.full(chosen.sum(), lowered - 1))]
-                    yield from pa.Table.from_arrays(rows, ["lang", "phrase", "n", "slack"]).to_batches(100_000)
-
-        return shards.select("lang", "n", "codes", "words").mapInArrow(mine, _COUNTED)
-
-    # What a phrase may have at most in the shards that did not report it.
-    slack = defaultdict(int)
-    for lang, n in shards.select("lang", "n").collect():
-        slack[lang] += -(-support * n // max(1, sizes[lang])) - 1
-    slack = F.create_map(*[F.lit(x) for pair in slack.items() for x in pair]) if slack else F.create_map(F.lit(""), F.lit(0))
-    for length in range(2, longest + 1):
-        frequent = spark.sparkContext.broadcast(FrequentTable(reduce(DataFrame.unionByName, levels)))
-        reported = mined(length, frequent).groupBy("lang", "phrase").agg(F.sum("n").alias("n"), F.sum("slack").alias("slack"))
-        hopeful = stored(reported.where(F.col("n") + slack[F.col("lang")] - F.col("slack") >= support).select("lang", "phrase", "n"), "candidates")
-        wanted = spark.sparkContext.broadcast(FrequentTable(hopeful))
-        rest = mined(length, frequent, wanted).select("lang", "phrase", "n").join(hopeful.select("lang", "phrase"), ["lang", "phrase"], "left_semi")
-        total = hopeful.unionByName(rest).groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= support)
-        levels.append(stored(total, "phrases"))
-    out = levels[0].withColumn("words", F.lit(1))
-    for words, level in enumerate(levels[1:], 2):
-        out = out.unionByName(level.withColumn("words", F.lit(words)))
-    return out
+            for lang, n, codes, words in rows(frames):
+                *_, (_, counts, hashes) = shard_phrases(lang, codes, words.to_pylist(), length, shared.value)
+                share = lowered(lang, n)
+                chosen = counts >= share
+                found = [hashes[chosen].view(np.int64), counts[chosen] - max(0, share - 1), np.full(chosen.sum(), missed[lang])]
+                yield from pa.table(found, ["hash", "n", "missed"]).to_batches(SENT_AT_ONCE)
+
+        mined = shards.mapInArrow(mine, "hash long, n long, missed long").groupBy("hash").agg(F.sum("n").alias("n"), F.max("missed").alias("missed"))
+        hopeful.add(mined.where(F.col("n") + F.col("missed") >= support))
+    shared = spark.sparkContext.broadcast(hopeful)
+
+    def count(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, _, codes, words in rows(frames):
+            for length, (at, counts, hashes) in enumerate(shard_phrases(lang, codes, words.to_pylist(), longest, shared.value), 1):
+                chosen = np.flatnonzero(shared.value.holds(hashes))
+                for some in np.split(chosen, range(SENT_AT_ONCE, len(chosen), SENT_AT_ONCE)):
+                    spelled = [words.take(pa.array(codes[at[some] + i])) for i in range(length)]
+                    columns = [pa.array([lang] * len(some), pa.string()), pc.binary_join_element_wise(*spelled, " "), pa.array(np.full(len(some), length, np.int32)), pa.array(counts[some])]
+                    yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "n"])
+
+    counted = shards.mapInArrow(count, "lang string, phrase string, words int, n long")
+    return counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= support)
 
 
 def collocations(
@@ -213,8 +210,7 @@ def collocations(
     found at least 0.8 times as often.  ``n`` is the language's number of words.
     """
     shards = stored(word_shards(docs, text_col, lang_col, shard_words), "shards")
-    found = frequent_phrases(shards, support)
-    found = found.select("lang", "phrase", "words", "n")
+    found = stored(frequent_phrases(shards, support), "phrases")
     phrases = found.where("words > 1").select("lang", "phrase", F.col("n").alias("a"), F.split("phrase", " ").alias("w"))
 
     def part(frame: DataFrame, name: str) -> DataFrame:

@@ -331,7 +331,7 @@ def history_storage_report(spark: SparkSession, source_dir: str) -> DataFrame:
             .load(store.path)
             .select("path", "length")
         )
-        current = F.col("path").contains(f"/run={last.run_id}/version_state=open/")
+        current = F.col("path").contains(f"/{last.open_at}/version_state=open/")
         closed = F.col("path").contains("/version_state=closed/")
         superseded = F.col("path").contains("/version_state=open/") & ~current
 

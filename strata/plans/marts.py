@@ -378,6 +378,11 @@ MART_BUILDERS = {
 }
 
 
+def name_after(name: str, load_date: date) -> str:
+    """The name under which the state of a gold table after a load is kept."""
+    return f"{name}_{load_date:%Y%m%d}"
+
+
 def refresh_mart(wh: Warehouse, name: str) -> DataFrame:
     """Rebuild one gold table in full from current history and return it."""
     wh.gold.replace(MART_BUILDERS[name](wh), name)

@@ -26,27 +26,29 @@ def _from_folder(path: str) -> str:
 
 def history_select(store: HistoryStore, upto: date | None = None) -> str:
     """SQL that reads every version of a history as of a load, missing columns as NULL."""
-    last = store.last_run(run_ts_for(upto) if upto else None)
-    parts = [(last, "open")] if last.open_versions else []
-    parts += [(r, "closed") for r in store.runs() if r.run_ts <= last.run_ts and r.closed]
+    until = run_ts_for(upto) if upto else None
+    fields = store.last_run(until).schema.fields
     selects = []
-    for run, state in parts:
-        held = set(run.schema.fieldNames())
+    for part in store.parts(until):
+        held = set(store.spark.read.parquet(part.path).columns) - ({"valid_to"} if part.reopened else set())
         columns = ", ".join(
-            f"CAST({quote_identifier(f.name) if f.name in held else 'NULL'} AS {f.dataType.simpleString()}) AS {quote_identifier(f.name)}"
-            for f in last.schema.fields
+            f"CAST({quote_identifier(f.name) if f.name in held else 'NULL'} AS {f.dataType.simpleString()}) AS {quote_identifier(f.name)}" for f in fields
         )
-        selects.append(f"SELECT {columns} {_from_folder(f'{store.path}/run={run.run_id}/version_state={state}')}")
+        selects.append(f"SELECT {columns} {_from_folder(part.path)}" + (f" WHERE {part.condition}" if part.condition else ""))
     if not selects:
-        columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {quote_identifier(f.name)}" for f in last.schema.fields)
+        columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {quote_identifier(f.name)}" for f in fields)
         return f"SELECT {columns} WHERE false"
     return " UNION ALL ".join(selects)
 
 
-def publish(wh: Warehouse, silver_db: str = SILVER_DB, gold_db: str = GOLD_DB) -> list[tuple[str, str]]:
-    """Point the eleven names at the present state; returns (database, table) of each."""
-    selects = {(silver_db, f"{t}_snapshot"): history_select(wh.history_store(t)) for t in retail.TABLES}
-    selects |= {(gold_db, f"mart_{m}"): f"SELECT * {_from_folder(wh.gold.location(m))}" for m in marts.MART_TABLES}
+def publish(
+    wh: Warehouse, silver_db: str = SILVER_DB, gold_db: str = GOLD_DB, load_date: date | None = None
+) -> list[tuple[str, str]]:
+    """Point the eleven names at the state after a load (default: the newest); returns (database, table) of each."""
+    selects = {(silver_db, f"{t}_snapshot"): history_select(wh.history_store(t), load_date) for t in retail.TABLES}
+    for m in marts.MART_TABLES:
+        location = wh.gold.location(marts.name_after(m, load_date) if load_date else m)
+        selects[gold_db, f"mart_{m}"] = f"SELECT * {_from_folder(location)}"
     with CATALOG_LOCK:
         for db in dict.fromkeys((silver_db, gold_db)):
             wh.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_identifier(db)}")
@@ -58,12 +60,15 @@ def publish(wh: Warehouse, silver_db: str = SILVER_DB, gold_db: str = GOLD_DB) -
 def publish_warehouse_tables(
     spark: SparkSession, source_dir: str, silver_db: str = SILVER_DB, gold_db: str = GOLD_DB
 ) -> DataFrame:
-    """Refresh every load in order, publish after each, and count each table by its name in SQL."""
+    """Refresh every load in order, publish after each, and count each table by its name in SQL.
+
+    A load that was applied before is published as it stood then.
+    """
     wh = warehouse_for(spark, source_dir, purpose="publish")
     rows = []
     for load_date in wh.extracts.all_load_dates():
         refresh.refresh(wh, load_date)
-        names = publish(wh, silver_db, gold_db)
+        names = publish(wh, silver_db, gold_db, load_date)
         counts = " UNION ALL ".join(
             f"SELECT '{db}' AS d, '{t}' AS t, count(*) AS n FROM {quote_identifier(db)}.{quote_identifier(t)}" for db, t in names
         )

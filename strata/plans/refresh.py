@@ -22,6 +22,11 @@ from strata.sources.history_store import EmptyExtractError, run_ts_for
 from strata.sources.tables import literal_rows
 
 
+def checks_name(load_date: date) -> str:
+    """The name under which the check report of a load is kept."""
+    return f"source_checks_{load_date:%Y%m%d}"
+
+
 def refresh(wh: Warehouse, load_date: date, allow_empty: bool = False) -> dict:
     """Run one load through every layer and return the sizes written.
 
@@ -40,7 +45,7 @@ def refresh(wh: Warehouse, load_date: date, allow_empty: bool = False) -> dict:
 
     def check() -> None:
         report = checks.run_source_checks(bronze)
-        wh.reports.replace(report, f"source_checks_{load_date:%Y%m%d}")
+        wh.reports.replace(report, checks_name(load_date))
 
     def historize(t: str):
         return wh.history_store(t).apply(
@@ -57,6 +62,9 @@ def refresh(wh: Warehouse, load_date: date, allow_empty: bool = False) -> dict:
     with ThreadPoolExecutor(max_workers=len(marts.MART_TABLES)) as pool:
         counts = pool.map(lambda m: marts.refresh_mart(wh, m).count(), marts.MART_TABLES)
         gold = dict(zip(marts.MART_TABLES, counts))
+    if load_date == max(wh.history_store(t).last_run().load_date for t in retail.TABLES):
+        for m in marts.MART_TABLES:
+            wh.gold.point(marts.name_after(m, load_date), wh.gold.location(m))
     return {
         "bronze": {t: rows for t, rows, _ in copied},
         "silver": {t: wh.history_store(t).last_run().versions for t in runs},

@@ -8,6 +8,10 @@ Layout under ``<root>/<table>``::
 
 A run is committed when its manifest exists; the manifest is written after
 the data, so a run that stopped half way is invisible and simply redone.  A
+change of several runs at once (inserting a missed load, undoing the newest
+one, compacting) writes new folders and then one manifest file that names all
+runs again; readers follow the newest such file, so they see the old state or
+the new one.  A
 run whose ``run_ts`` was already applied is a no-op that returns the stored
 counts, which makes reruns and restarts safe.  Plain Parquet has no
 ``MERGE``, so the open set is rewritten in full by each run, while closed
@@ -31,8 +35,11 @@ from __future__ import annotations
 import hashlib
 import json
 import math
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +48,7 @@ from pyspark.errors import AnalysisException
 
 from strata.operators import scd2
 from strata.operators.scd2 import HistorySpec
-from strata.sources.tables import CATALOG_LOCK, known_missing, literal_rows, quote_literal
+from strata.sources.tables import CATALOG_LOCK, known_missing, literal_rows, quote_literal, write_scratch
 
 _MANIFEST_SCHEMA = T.StructType(
     [
@@ -59,6 +66,9 @@ _MANIFEST_SCHEMA = T.StructType(
         T.StructField("columns", T.StringType()),
         T.StructField("schema", T.StringType()),
         T.StructField("buckets", T.LongType()),
+        T.StructField("base", T.LongType()),
+        T.StructField("open_at", T.StringType()),
+        T.StructField("closed_at", T.StringType()),
     ]
 )
 
@@ -71,6 +81,9 @@ ROWS_PER_BUCKET = 1_000_000
 #: Bucket count of a history's first run, before any size is known.
 FIRST_RUN_BUCKETS = 8
 
+#: Closed versions per file aimed at by compaction.
+ROWS_PER_FILE = 1_000_000
+
 
 class EmptyExtractError(RuntimeError):
     """Raised when an empty extract would close every open version."""
@@ -78,7 +91,12 @@ class EmptyExtractError(RuntimeError):
 
 @dataclass(frozen=True)
 class RunInfo:
-    """Counts and schema of one committed history run."""
+    """Counts, schema and folders of one committed history run.
+
+    ``open_at`` holds the open versions after the run, or is None when they
+    are to be found among the versions that later runs closed or kept.
+    ``closed_at`` holds the versions the run closed; runs may share it.
+    """
 
     table_name: str
     run_id: str
@@ -94,6 +112,17 @@ class RunInfo:
     columns: tuple[str, ...]
     schema: T.StructType
     buckets: int | None = None
+    open_at: str | None = None
+    closed_at: str | None = None
+
+
+@dataclass(frozen=True)
+class HistoryPart:
+    """Some versions of a history: where they lie, which of them, and whether a later run closed them."""
+
+    path: str
+    condition: str | None = None
+    reopened: bool = False
 
 
 def run_id_for(run_ts: datetime) -> str:
@@ -122,6 +151,8 @@ class HistoryStore:
         self.spec = spec
         self.path = f"{root.rstrip('/')}/{spec.name}"
         self._runs: list[RunInfo] | None = None
+        self._base = 0
+        self._made: set[str] = set()
         self._buckets = buckets
         self._table_prefix = "h" + hashlib.sha1(self.path.encode()).hexdigest()[:12]
         self._catalog_root = f"{root.rstrip('/')}/_catalog"
@@ -153,7 +184,11 @@ class HistoryStore:
         except AnalysisException:
             return []
         runs = {}
+        self._base = max((r.base or 0 for r in rows), default=0)
         for r in rows:
+            if not r.run_id or (r.base or 0) != self._base:
+                continue
+            first_layout = r.base is None
             runs[r.run_id] = RunInfo(
                 table_name=r.table_name,
                 run_id=r.run_id,
@@ -169,32 +204,47 @@ class HistoryStore:
                 columns=tuple(json.loads(r.columns)),
                 schema=T.StructType.fromJson(json.loads(r.schema)),
                 buckets=int(r.buckets) if r.buckets else None,
+                open_at=f"run={r.run_id}" if first_layout else r.open_at,
+                closed_at=f"run={r.run_id}" if first_layout else r.closed_at,
             )
         return [runs[k] for k in sorted(runs)]
 
-    def _write_manifest(self, info: RunInfo) -> None:
-        row = (
-            info.table_name,
-            info.run_id,
-            info.run_ts.isoformat(),
-            info.load_date.isoformat() if info.load_date else None,
-            info.opened,
-            info.closed,
-            info.unchanged,
-            info.quarantined_keys,
-            info.source_keys,
-            info.versions,
-            info.open_versions,
-            json.dumps(list(info.columns)),
-            info.schema.json(),
-            info.buckets,
-        )
-        (
-            literal_rows(self.spark, [row], _MANIFEST_SCHEMA)
-            .coalesce(1)
-            .write.mode("overwrite")
-            .json(f"{self.path}/_manifest/{info.run_id}")
-        )
+    def _write_manifest(self, runs: list[RunInfo], base: int, name: str) -> None:
+        """Write one manifest file; the row without a run marks a base that has none."""
+        rows = [(None,) * 14 + (base, None, None)] + [
+            (
+                info.table_name,
+                info.run_id,
+                info.run_ts.isoformat(),
+                info.load_date.isoformat() if info.load_date else None,
+                info.opened,
+                info.closed,
+                info.unchanged,
+                info.quarantined_keys,
+                info.source_keys,
+                info.versions,
+                info.open_versions,
+                json.dumps(list(info.columns)),
+                info.schema.json(),
+                info.buckets,
+                base,
+                info.open_at,
+                info.closed_at,
+            )
+            for info in runs
+        ]
+        literal_rows(self.spark, rows, _MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").json(f"{self.path}/_manifest/{name}")
+
+    def _commit(self, runs: list[RunInfo]) -> None:
+        """Replace the whole list of runs in one step."""
+        base = self._base + 1
+        self._write_manifest(runs, base, f"base-{base:06d}")
+        self._base, self._runs = base, list(runs)
+
+    def _new_folder(self, kind: str) -> str:
+        folder = f"{kind}-{uuid.uuid4().hex[:8]}"
+        self._made.add(folder)
+        return folder
 
     # ---------------------------------------------------------------- apply
     def apply(
@@ -225,20 +275,12 @@ class HistoryStore:
             )
         columns = self._columns_for(extract, last)
         spec = replace(self.spec, types=self._types_for(extract, last))
-        keyed = scd2.keyed_extract(extract, spec, columns)
-        source = scd2.dedupe_by_key(keyed, spec, columns)
         open_versions = self.current(upto=last.run_ts) if last and last.open_versions else None
-        if open_versions is not None:
-            open_versions = self._conform(open_versions, spec, columns)
-        classified = scd2.classify(open_versions, source, spec, columns)
         obs = Observation()
-        counters = scd2.run_counters() + [
-            F.sum(F.when(F.col("_has_src"), 1).otherwise(0)).alias("source_keys")
-        ]
-        observed = classified.observe(obs, *counters)
-        versions = scd2.emit_versions(observed, spec, columns, run_ts)
+        versions = self._versions_of_run(open_versions, extract, run_ts, spec, columns, observation=obs)
         buckets = self._buckets_for(last)
-        self._write_run(versions, rid, buckets)
+        folder = self._new_folder(f"run={rid}")
+        self._write_run(versions, folder, buckets)
         m = obs.get
         if not allow_empty and int(m["source_keys"] or 0) == 0 and last is not None:
             raise EmptyExtractError(
@@ -263,11 +305,156 @@ class HistoryStore:
             columns=columns,
             schema=_nullable(schema),
             buckets=buckets,
+            open_at=folder,
+            closed_at=folder,
         )
-        self._write_manifest(info)
+        self._write_manifest([info], self._base, f"{self._base:06d}-{rid}")
         self._runs = runs + [info]
         return info
 
+    def _versions_of_run(
+        self, open_versions: DataFrame | None, extract: DataFrame, run_ts: datetime, spec: HistorySpec, columns,
+        keys: DataFrame | None = None, observation: Observation | None = None,
+    ) -> DataFrame:
+        """The versions after a run over ``extract``, or over those of its rows whose key is among ``keys``."""
+        keyed = scd2.keyed_extract(extract, spec, columns)
+        if keys is not None:
+            keyed = keyed.join(keys, spec.key, "left_semi").select(keyed.columns)
+        source = scd2.dedupe_by_key(keyed, spec, columns)
+        if open_versions is not None:
+            open_versions = self._conform(open_versions, spec, columns)
+        classified = scd2.classify(open_versions, source, spec, columns)
+        if observation is not None:
+            has_source = F.sum(F.when(F.col("_has_src"), 1).otherwise(0)).alias("source_keys")
+            classified = classified.observe(observation, *scd2.run_counters(), has_source)
+        return scd2.emit_versions(classified, spec, columns, run_ts)
+
+    # --------------------------------------------------------------- repair
+    def insert(
+        self, extract: DataFrame, run_ts: datetime, later_extract: Callable[[RunInfo], DataFrame], load_date: date | None = None
+    ) -> RunInfo:
+        """Apply a missed extract at its own date, below runs that were applied since.
+
+        The result is the history that applying all loads in order would give.
+        Only keys that the missed extract changes can differ from now on, so the
+        later runs are repeated for these keys alone; ``later_extract`` returns
+        the extract of such a run.  All other versions are carried over as they
+        are.  Inserting a load again changes nothing, and a stop at any moment
+        leaves the history as it was.
+        """
+        run_ts = to_utc(run_ts)
+        runs = self.runs()
+        known = next((r for r in runs if r.run_ts == run_ts), None)
+        earlier, later = [r for r in runs if r.run_ts < run_ts], [r for r in runs if r.run_ts > run_ts]
+        if known or not later:
+            return known or self.apply(extract, run_ts, load_date)
+        before, newest = earlier[-1] if earlier else None, later[-1]
+        columns = self._columns_for(extract, before)
+        columns += tuple(c for c in newest.columns if c not in columns)
+        types = self._types_for(extract, before)
+        spec = replace(self.spec, types=types | {f.name: f.dataType.simpleString() for f in newest.schema.fields})
+        scratch = f"{self.path}/_insert/{uuid.uuid4().hex[:12]}"
+
+        obs = Observation()
+        versions = self._versions_of_run(self.current(upto=before.run_ts) if before else None, extract, run_ts, spec, columns, observation=obs)
+        is_open, is_new = F.col(scd2.STATE) == "open", F.col("valid_from") == F.lit(run_ts)
+        changed = write_scratch(versions.where(~is_open | is_new), f"{scratch}/0")
+        keys = changed.select(self.spec.key).distinct()
+        closed, open_ = [changed.where(~is_open)], changed.where(is_open)
+        for i, run in enumerate(later, 1):
+            step = self._versions_of_run(open_.drop(scd2.STATE), later_extract(run), run.run_ts, spec, columns, keys)
+            step = write_scratch(step, f"{scratch}/{i}")
+            closed.append(step.where(~is_open))
+            open_ = step.where(is_open)
+
+        def untouched(df: DataFrame, state: str) -> DataFrame:
+            df = self._conform(df, spec, columns).join(keys, self.spec.key, "left_anti")
+            return df.select(*spec.history_columns(columns), F.lit(state).alias(scd2.STATE))
+
+        kept = untouched(self.closed().where(F.col("valid_to") > F.lit(run_ts)), "closed")
+        whole = reduce(DataFrame.unionByName, [kept, untouched(self.current(), "open"), *closed, open_])
+        folder, buckets = self._new_folder(f"run={newest.run_id}"), self._buckets_for(newest)
+        self._write_run(whole, folder, buckets)
+
+        stored = self.spark.read.parquet(f"{self.path}/{folder}")
+        opened, ended = ({r[0]: r[1] for r in stored.groupBy(F.unix_micros(c)).count().collect()} for c in ("valid_from", "valid_to"))
+        m = obs.get
+        inserted = replace(
+            newest, run_id=run_id_for(run_ts), run_ts=run_ts, load_date=load_date,
+            quarantined_keys=int(m["quarantined_keys"] or 0), source_keys=int(m["source_keys"] or 0),
+        )
+        versions_so_far, open_so_far = (before.versions, before.open_versions) if before else (0, 0)
+        repaired = []
+        for run in (inserted, *later):
+            at = _micros(run.run_ts)
+            new, gone = opened.get(at, 0), ended.get(at, 0)
+            unchanged = open_so_far - gone
+            versions_so_far, open_so_far = versions_so_far + new, unchanged + new
+            repaired.append(replace(
+                run, opened=new, closed=gone, unchanged=unchanged, versions=versions_so_far, open_versions=open_so_far, columns=columns,
+                schema=_nullable(whole.drop(scd2.STATE).schema), buckets=buckets, open_at=folder if run is newest else None, closed_at=folder,
+            ))
+        self._commit(earlier + repaired)
+        return repaired[0]
+
+    def undo(self, run_ts: datetime) -> bool:
+        """Take the newest run back out: what it opened is gone, what it closed is open again.
+
+        Returns False when no such run is applied, so an undo that was stopped
+        can be repeated.  A run below others is refused.
+        """
+        run_ts = to_utc(run_ts)
+        runs = self.runs()
+        if run_ts not in [r.run_ts for r in runs]:
+            return False
+        if runs[-1].run_ts != run_ts:
+            raise ValueError(f"{self.spec.name}: only the newest run can be undone, which is {runs[-1].run_ts}")
+        left = runs[:-1]
+        if left and left[-1].open_at is None:
+            folder = self._new_folder(f"run={left[-1].run_id}")
+            self._write_run(self.current(upto=left[-1].run_ts).withColumn(scd2.STATE, F.lit("open")), folder, left[-1].buckets)
+            left[-1] = replace(left[-1], open_at=folder)
+        self._commit(left)
+        return True
+
+    def compact(self, retention: timedelta = timedelta(0)) -> None:
+        """Gather closed versions in few files and let go of superseded open sets.
+
+        An open set is let go once it is older than the newest run by
+        ``retention`` or more; reads of that time then find its versions among
+        those closed since, so every read returns what it did before.  Folders
+        that this process wrote are deleted.  Those of earlier processes are no
+        longer read and stay for the storage's own clean-up.  Views that were
+        published before must be published again.
+        """
+        runs = self.runs()
+        stale = {r.run_id for r in runs[:-1] if r.open_at and r.run_ts <= runs[-1].run_ts - retention}
+        folders = {r.closed_at for r in runs if r.closed}
+        if not stale and len(folders) < 2:
+            return
+        gathered = next(iter(folders), None)
+        if len(folders) > 1:
+            gathered = self._new_folder("closed")
+            files = min(max(1, sum(r.closed for r in runs) // ROWS_PER_FILE), len(self._closed_files(runs)))
+            rows = self.closed().withColumn(scd2.STATE, F.lit("closed")).repartitionByRange(files, "valid_to")
+            rows.write.mode("errorifexists").partitionBy(scd2.STATE).parquet(f"{self.path}/{gathered}")
+        self._commit([replace(r, closed_at=gathered, open_at=None if r.run_id in stale else r.open_at) for r in runs])
+        unused = self._made - {x for r in self._runs for x in (r.open_at, r.closed_at)}
+        for folder in unused:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folder}")
+            path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+        self._made -= unused
+
+    def _closed_files(self, runs: list[RunInfo]) -> set[str]:
+        paths = {f"{self.path}/{r.closed_at}/version_state=closed" for r in runs if r.closed}
+        return set(self.spark.read.parquet(*paths).inputFiles()) if paths else set()
+
+    def data_files(self) -> set[str]:
+        """The files that reads of this history may open."""
+        runs = self.runs()
+        paths = {f"{self.path}/{r.open_at}/version_state=open" for r in runs if r.open_at and r.open_versions}
+        return self._closed_files(runs) | (set(self.spark.read.parquet(*paths).inputFiles()) if paths else set())
+
     def _columns_for(self, extract: DataFrame, last: RunInfo | None) -> tuple[str, ...]:
         base = list(last.columns) if last else list(self.spec.columns)
         skip = {self.spec.key} if self.spec.derived_key else set()
@@ -319,8 +506,8 @@ class HistoryStore:
         rows = max(last.source_keys, last.open_versions)
         return max(1, min(shuffle, math.ceil(rows / ROWS_PER_BUCKET)))
 
-    def _table_name(self, run_id: str) -> str:
-        return f"{HISTORY_DATABASE}.{self._table_prefix}_{run_id.lower()}"
+    def _table_name(self, folder: str) -> str:
+        return f"{HISTORY_DATABASE}.{self._table_prefix}_{folder.removeprefix('run=').replace('-', '_').lower()}"
 
     def _ensure_database(self) -> None:
         with CATALOG_LOCK:
@@ -329,27 +516,24 @@ class HistoryStore:
                 f"LOCATION {quote_literal(self._catalog_root)}"
             )
 
-    def _write_run(self, versions: DataFrame, run_id: str, buckets: int) -> None:
+    def _write_run(self, versions: DataFrame, folder: str, buckets: int) -> None:
         """Write a run's versions bucketed by key, as an external catalog table.
 
         Bucketing lets the next run read this open set already hash-partitioned
         by key, so its join with the new extract shuffles the extract only.
         """
         self._ensure_database()
-        name = self._table_name(run_id)
-        with CATALOG_LOCK:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         (
-            versions.write.mode("overwrite")
+            versions.write.mode("errorifexists")
             .partitionBy(scd2.STATE)
             .bucketBy(buckets, self.spec.key)
-            .option("path", f"{self.path}/run={run_id}")
-            .saveAsTable(name)
+            .option("path", f"{self.path}/{folder}")
+            .saveAsTable(self._table_name(folder))
         )
 
     def _run_table(self, run: RunInfo) -> DataFrame:
         """The bucketed table of a committed run, registered again if this session lacks it."""
-        name = self._table_name(run.run_id)
+        name = self._table_name(run.open_at)
         self._ensure_database()
         with CATALOG_LOCK:
             if not self.spark.catalog.tableExists(name):
@@ -360,7 +544,7 @@ class HistoryStore:
                     f"CREATE TABLE IF NOT EXISTS {name} ({cols}, `{scd2.STATE}` string) "
                     f"USING parquet PARTITIONED BY (`{scd2.STATE}`) "
                     f"CLUSTERED BY (`{self.spec.key}`) INTO {run.buckets} BUCKETS "
-                    f"LOCATION {quote_literal(f'{self.path}/run={run.run_id}')}"
+                    f"LOCATION {quote_literal(f'{self.path}/{run.open_at}')}"
                 )
                 self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         return self.spark.table(name)
@@ -375,28 +559,61 @@ class HistoryStore:
         run = self.last_run(upto)
         if run is None:
             return self._empty(self._default_schema())
-        if run.open_versions == 0:
-            return self._empty(run.schema)
-        if run.buckets:
+        if run.open_at and run.open_versions and run.buckets:
             table = self._run_table(run)
             return table.where(F.col(scd2.STATE) == "open").select(*run.schema.fieldNames())
-        return self.spark.read.schema(run.schema).parquet(
-            f"{self.path}/run={run.run_id}/version_state=open"
-        )
+        return self._read(self._open_parts(run), run)
 
     def closed(self, upto: datetime | None = None) -> DataFrame:
         """Versions closed by the runs up to ``upto`` (default: all runs)."""
         run = self.last_run(upto)
         if run is None:
             return self._empty(self._default_schema())
-        paths = [
-            f"{self.path}/run={r.run_id}/version_state=closed"
-            for r in self.runs()
-            if r.run_ts <= run.run_ts and r.closed > 0
+        return self._read(self._closed_parts([r for r in self.runs() if r.run_ts <= run.run_ts]), run)
+
+    def parts(self, upto: datetime | None = None) -> list[HistoryPart]:
+        """Where all versions lie as they stood after the last run at or before ``upto``."""
+        run = self.last_run(upto)
+        if run is None:
+            return []
+        return self._open_parts(run) + self._closed_parts([r for r in self.runs() if r.run_ts <= run.run_ts])
+
+    def _open_parts(self, run: RunInfo) -> list[HistoryPart]:
+        if not run.open_versions:
+            return []
+        if run.open_at:
+            return [HistoryPart(f"{self.path}/{run.open_at}/version_state=open")]
+        # What was open then is closed by a later run, or open in the next set that is kept.
+        later = [r for r in self.runs() if r.run_ts > run.run_ts]
+        holder = next(i for i, r in enumerate(later) if r.open_at)
+        there = f"valid_from <= timestamp_micros({_micros(run.run_ts)})"
+        parts = [replace(p, condition=f"{p.condition} AND {there}", reopened=True) for p in self._closed_parts(later[: holder + 1])]
+        return parts + [replace(p, condition=there) for p in self._open_parts(later[holder])]
+
+    def _closed_parts(self, runs: list[RunInfo]) -> list[HistoryPart]:
+        folders: dict[str, list[int]] = {}
+        for r in runs:
+            if r.closed:
+                folders.setdefault(r.closed_at, []).append(_micros(r.run_ts))
+        return [
+            HistoryPart(
+                f"{self.path}/{folder}/version_state=closed",
+                f"valid_to BETWEEN timestamp_micros({min(at)}) AND timestamp_micros({max(at)})",
+            )
+            for folder, at in folders.items()
         ]
-        if not paths:
-            return self._empty(run.schema)
-        return self.spark.read.schema(run.schema).parquet(*paths)
+
+    def _read(self, parts: list[HistoryPart], run: RunInfo) -> DataFrame:
+        """The versions of ``parts`` with the columns of ``run``; parts read alike share a scan."""
+        alike: dict[tuple, list[str]] = {}
+        for p in parts:
+            alike.setdefault((p.condition, p.reopened), []).append(p.path)
+        out = []
+        for (condition, reopened), paths in alike.items():
+            df = self.spark.read.schema(run.schema).parquet(*paths)
+            df = df.where(condition) if condition else df
+            out.append(df.withColumn("valid_to", F.lit(None).cast("timestamp")) if reopened else df)
+        return reduce(DataFrame.unionByName, out) if out else self._empty(run.schema)
 
     def run_changes(self, run_ts: datetime) -> DataFrame:
         """Versions opened or closed by the run at ``run_ts``, read from that run only."""
@@ -404,14 +621,8 @@ class HistoryStore:
         run = next((r for r in self.runs() if r.run_ts == run_ts), None)
         if run is None:
             return self._empty(self.last_run().schema if self.runs() else self._default_schema())
-        ts = F.lit(run_ts).cast(T.TimestampType())
-        opened = self.current(upto=run_ts).where(F.col("valid_from") == ts)
-        if run.closed == 0:
-            return opened
-        closed = self.spark.read.schema(run.schema).parquet(
-            f"{self.path}/run={run.run_id}/version_state=closed"
-        )
-        return opened.unionByName(closed, allowMissingColumns=True)
+        opened = self.current(upto=run_ts).where(F.col("valid_from") == F.lit(run_ts).cast(T.TimestampType()))
+        return opened.unionByName(self._read(self._closed_parts([run]), run), allowMissingColumns=True)
 
     def history(self, upto: datetime | None = None) -> DataFrame:
         """Every version as it stood after the last run at or before ``upto``."""
@@ -435,5 +646,9 @@ class HistoryStore:
         return T.StructType.fromDDL(", ".join(fields))
 
 
+def _micros(ts: datetime) -> int:
+    return (to_utc(ts) - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
+
+
 def _nullable(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])

@@ -98,14 +98,15 @@ class TableStore:
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         location = f"{self.root}/{name}/v={stamp}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(location)
-        (
-            literal_rows(self.spark, [(location, stamp)], _POINTER_SCHEMA)
-            .coalesce(1)
-            .write.mode("errorifexists")
-            .json(f"{self._pointer(name)}/{stamp}")
-        )
+        self.point(name, location)
         return location
 
+    def point(self, name: str, location: str | None) -> None:
+        """Let table ``name`` read a folder written before, or nothing at all."""
+        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        pointer = literal_rows(self.spark, [(location, stamp)], _POINTER_SCHEMA)
+        pointer.coalesce(1).write.mode("errorifexists").json(f"{self._pointer(name)}/{stamp}")
+
     def read(self, name: str) -> DataFrame:
         location = self.location(name)
         if location is None:

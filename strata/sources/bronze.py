@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -199,10 +200,22 @@ def bronze_folder(root: str, load_date: date, schema: str, table: str) -> str:
 def land(df: DataFrame, root: str, schema: str, table: str, load_date: date) -> str:
     """Write an extract as Snappy Parquet under its load-date folder.
 
-    A rerun for the same day replaces the folder, never appends to it.
+    A rerun for the same day replaces the folder, never appends to it.  The new
+    copy is written beside it and takes its place when it is whole; the earlier
+    one moves to ``_replaced``, so a failed copy leaves it as it was.
     """
     path = bronze_folder(root, load_date, schema, table)
-    df.write.mode("overwrite").option("compression", "snappy").parquet(path)
+    day, name = path.rsplit("/", 1)
+    copy = f"{name}-{uuid4().hex[:8]}"
+    df.write.mode("errorifexists").option("compression", "snappy").parquet(f"{day}/_incoming/{copy}")
+    at = df.sparkSession._jvm.org.apache.hadoop.fs.Path
+    files = at(path).getFileSystem(df.sparkSession._jsparkSession.sessionState().newHadoopConf())
+    if files.exists(at(path)):
+        files.mkdirs(at(f"{day}/_replaced"))
+        files.rename(at(path), at(f"{day}/_replaced/{copy}"))
+    if not files.rename(at(f"{day}/_incoming/{copy}"), at(path)):
+        raise OSError(f"could not move the new copy of {schema}.{table} to {path}")
+    df.sparkSession.catalog.refreshByPath(path)
     return path
 
 

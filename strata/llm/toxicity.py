@@ -37,6 +37,8 @@ STEMS = (4, 5)
 PRIOR = 3.0
 #: Cost of a word outside the lexicon, and the least log-odds of one inside.
 STEP_COST, LEAST_ODDS = 0.5, 1.0
+#: Characters split into words at once by a filter, which carries whole rows along.
+FILTERED_CHARS = 500_000
 
 
 @dataclass
@@ -226,9 +228,24 @@ def toxicity(spark: SparkSession, model: ToxicModel, text: str | Column) -> Colu
     return judge(text)
 
 
+def toxicity_score(spark: SparkSession, model: ToxicModel, text: str | Column) -> Column:
+    """The score alone (0..1), for filters that need no passages."""
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("double")
+    def judge(column: pa.Array) -> pa.Array:
+        model, scores = shared.value, []
+        for texts in batched_texts(column.to_pylist(), FILTERED_CHARS):
+            for words in scored_words(model, texts):
+                scores.append(model.probability(model.evidence([s for _, _, s in segments(words)], len(words))))
+        return pa.array(scores, pa.float64())
+
+    return judge(text)
+
+
 def drop_toxic(docs: DataFrame, model: ToxicModel, text_col: str = "text", limit: float = 0.5) -> DataFrame:
     """The rows whose text scores below ``limit``, with all their columns."""
-    return docs.where(toxicity(docs.sparkSession, model, text_col)["score"] < limit)
+    return docs.where(toxicity_score(docs.sparkSession, model, text_col) < limit)
 
 
 def documents_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,13 +17,18 @@ from pyspark.sql import functions as F
 
 from strata.plans import retail
 from strata.plans.warehouse import Warehouse, warehouse_for
+from strata.session import scratch_path
 from strata.sources import bronze
+from strata.sources.slices import Slice, even_slices
 from strata.sources.tables import literal_rows, quote_identifier
 
 #: Catalog databases of the layers.
 BRONZE_DB = "bronze"
 STAGING_PREFIX = "stg_"
 
+#: Key by whose ranges each table is read in slices; other tables use their first column.
+SLICE_KEYS = {t: "DateKey" if t == "date" else parts[0] for t, parts in retail.NATURAL_KEYS.items()}
+
 #: Tables copied at the same time.
 PARALLEL_COPIES = 8
 
@@ -40,14 +45,17 @@ def _newest(wh: Warehouse) -> date:
     return wh.extracts.all_load_dates()[-1]
 
 
-def copy_table(wh: Warehouse, table: str, load_date: date, register: bool = True) -> tuple[str, int, str]:
+def copy_table(
+    wh: Warehouse, table: str, load_date: date, register: bool = True, rows: DataFrame | None = None
+) -> tuple[str, int, str]:
     """Copy one source table for one day to bronze; returns ``(table, rows, folder)``.
 
-    Columns that nobody declared are copied too.  The catalog table is pointed
+    ``rows`` are those of the table when it was read by another source than
+    the stored extracts.  Columns that nobody declared are copied too.  The catalog table is pointed
     at the copy unless it already reads a later day.
     """
-    src = source_for(wh, load_date)
-    df = bronze.conform(src.read(table), retail.ddl(table), allow_truncation=True, keep_undeclared=True)
+    rows = source_for(wh, load_date).read(table) if rows is None else rows
+    df = bronze.conform(rows, retail.ddl(table), allow_truncation=True, keep_undeclared=True)
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     path = bronze.land(observed, bronze_root(wh), retail.SOURCE_SCHEMA, table, load_date)
@@ -71,6 +79,41 @@ def ingest(wh: Warehouse, load_date: date, tables=None) -> list[tuple[str, int,
         return list(pool.map(lambda t: copy_table(wh, t, load_date), tables))
 
 
+def ingest_sliced(wh: Warehouse, source, load_date: date, most_slices: int = 8) -> dict[str, list[Slice]]:
+    """Copy every table of a relational source in even parallel slices of its key; returns the slices.
+
+    ``source`` has the methods ``discover``, ``read`` and ``read_slices`` of
+    :class:`strata.sources.bronze.JdbcSource`.  Of each table its key column is
+    read first, to see how the rows lie, and then every slice.
+    """
+
+    def copy(table: str) -> list[Slice]:
+        column = SLICE_KEYS.get(table) or source.read(table).columns[0]
+        slices = even_slices(source.read(table).select(column), most_slices, scratch_path(wh.root, f"keys-{table}"))
+        copy_table(wh, table, load_date, rows=source.read_slices(table, column, slices))
+        return slices
+
+    tables = [r.TableName for r in source.discover().collect()]
+    with ThreadPoolExecutor(max_workers=PARALLEL_COPIES) as pool:
+        return dict(zip(tables, pool.map(copy, tables)))
+
+
+def ingest_relational_source(
+    spark: SparkSession, source_dir: str, load_date: date | None = None, most_slices: int = 8
+) -> DataFrame:
+    """Copy every source table to bronze in parallel slices of its key.
+
+    One row per slice: its place in key order, its smallest and largest key as
+    text and its rows.  The stored extracts stand in for the database, which
+    is read through the same methods.
+    """
+    wh = warehouse_for(spark, source_dir)
+    load_date = load_date or _newest(wh)
+    copied = ingest_sliced(wh, source_for(wh, load_date), load_date, most_slices)
+    rows = [(t, i, s.first, s.last, s.rows) for t, slices in copied.items() for i, s in enumerate(slices, 1)]
+    return literal_rows(spark, rows, "table_name string, slice int, first_key string, last_key string, rows bigint")
+
+
 def discover_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """The base tables of the source schema that the ingest copies."""
     wh = warehouse_for(spark, source_dir)

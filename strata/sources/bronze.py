@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.sources.extracts import DatedExtracts
+from strata.sources.slices import Slice
 from strata.sources.tables import known_missing, literal_rows, register_external, table_location
 
 
@@ -101,6 +103,11 @@ class JdbcSource:
             )
         return reader.load()
 
+    def read_slices(self, table: str, column: str, slices: list[Slice]) -> DataFrame:
+        """A whole table, each slice of ``column`` by a query of its own."""
+        conditions = [s.condition(column) for s in slices] or ["1 = 1"]
+        return self.spark.read.jdbc(self.url, f"{self.schema}.{table}", predicates=conditions, properties=self.properties)
+
 
 class ExtractSource:
     """The source tables of one load date, taken from dated Parquet extracts."""
@@ -144,6 +151,11 @@ class ExtractSource:
             return sliced(df, partition_column, lower, upper, parts)
         return df
 
+    def read_slices(self, table: str, column: str, slices: list[Slice]) -> DataFrame:
+        """A whole table, each slice of ``column`` by a scan of its own."""
+        df = self.read(table)
+        return reduce(DataFrame.unionAll, [df.where(s.condition(column)) for s in slices]) if slices else df
+
 
 def conform(
     df: DataFrame,

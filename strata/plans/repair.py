@@ -73,6 +73,27 @@ def history_backfill_load(spark: SparkSession, source_dir: str, missed: date | N
     ])
 
 
+def changed_extracts(spark: SparkSession, source_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """Stored extracts compared with what was applied: a change made since is reported, as reruns pass over it.
+
+    One row per table and applied load.  ``changed`` is NULL where the run kept
+    no checksum and true where the extract is gone.
+    """
+    wh = wh or warehouse_for(spark, source_dir)
+    wh.replay()
+
+    def compare(t: str) -> list[tuple]:
+        store, there = wh.history_store(t), set(wh.extracts.load_dates(t))
+        found = []
+        for run in store.runs():
+            same = store.is_same_extract(run, wh.extracts.extract(t, run.load_date)) if run.load_date in there else False
+            found.append((t, run.load_date, None if same is None else not same))
+        return found
+
+    rows = [row for table in _each_table(compare) for row in table]
+    return literal_rows(spark, rows, "table_name string, load_date date, changed boolean")
+
+
 def undo_load(wh: Warehouse, load_date: date | None = None) -> date:
     """Take a load, by default the newest, back out of every layer; returns its date.
 

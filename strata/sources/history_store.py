@@ -69,6 +69,7 @@ _MANIFEST_SCHEMA = T.StructType(
         T.StructField("base", T.LongType()),
         T.StructField("open_at", T.StringType()),
         T.StructField("closed_at", T.StringType()),
+        T.StructField("checksum", T.LongType()),
     ]
 )
 
@@ -81,6 +82,9 @@ ROWS_PER_BUCKET = 1_000_000
 #: Bucket count of a history's first run, before any size is known.
 FIRST_RUN_BUCKETS = 8
 
+#: Hash of what a key's rows in an extract mean for its history.
+_KEY_HASH = "xxhash64({key}, {clean}, if({clean}, row, null))"
+
 #: Closed versions per file aimed at by compaction.
 ROWS_PER_FILE = 1_000_000
 
@@ -96,6 +100,7 @@ class RunInfo:
     ``open_at`` holds the open versions after the run, or is None when they
     are to be found among the versions that later runs closed or kept.
     ``closed_at`` holds the versions the run closed; runs may share it.
+    ``checksum`` tells the applied extract from a changed one, in any row order.
     """
 
     table_name: str
@@ -114,6 +119,7 @@ class RunInfo:
     buckets: int | None = None
     open_at: str | None = None
     closed_at: str | None = None
+    checksum: int | None = None
 
 
 @dataclass(frozen=True)
@@ -206,12 +212,13 @@ class HistoryStore:
                 buckets=int(r.buckets) if r.buckets else None,
                 open_at=f"run={r.run_id}" if first_layout else r.open_at,
                 closed_at=f"run={r.run_id}" if first_layout else r.closed_at,
+                checksum=r.checksum,
             )
         return [runs[k] for k in sorted(runs)]
 
     def _write_manifest(self, runs: list[RunInfo], base: int, name: str) -> None:
         """Write one manifest file; the row without a run marks a base that has none."""
-        rows = [(None,) * 14 + (base, None, None)] + [
+        rows = [(None,) * 14 + (base, None, None, None)] + [
             (
                 info.table_name,
                 info.run_id,
@@ -230,6 +237,7 @@ class HistoryStore:
                 base,
                 info.open_at,
                 info.closed_at,
+                info.checksum,
             )
             for info in runs
         ]
@@ -307,6 +315,7 @@ class HistoryStore:
             buckets=buckets,
             open_at=folder,
             closed_at=folder,
+            checksum=int(m["checksum"] or 0),
         )
         self._write_manifest([info], self._base, f"{self._base:06d}-{rid}")
         self._runs = runs + [info]
@@ -326,9 +335,25 @@ class HistoryStore:
         classified = scd2.classify(open_versions, source, spec, columns)
         if observation is not None:
             has_source = F.sum(F.when(F.col("_has_src"), 1).otherwise(0)).alias("source_keys")
-            classified = classified.observe(observation, *scd2.run_counters(), has_source)
+            clean = "coalesce(clean, false)"
+            checksum = F.expr(f"bit_xor(if(_has_src, {_KEY_HASH.format(key='_key', clean=clean)}, 0L))").alias("checksum")
+            classified = classified.observe(observation, *scd2.run_counters(), has_source, checksum)
         return scd2.emit_versions(classified, spec, columns, run_ts)
 
+    def is_same_extract(self, run: RunInfo, extract: DataFrame) -> bool | None:
+        """Whether ``extract`` still gives the history what the run was given; None for runs without a checksum.
+
+        What counts is the row of each key, or that its rows conflict.  Repeated
+        rows and their order do not.
+        """
+        if run.checksum is None:
+            return None
+        spec = replace(self.spec, types=self._types_for(extract, run))
+        columns = run.columns + tuple(c for c in self._columns_for(extract, run) if c not in run.columns)
+        source = scd2.dedupe_by_key(scd2.keyed_extract(extract, spec, columns), spec, columns)
+        now = source.agg(F.expr(f"bit_xor({_KEY_HASH.format(key=f'`{spec.key}`', clean='clean')})")).first()[0]
+        return (now or 0) == run.checksum
+
     # --------------------------------------------------------------- repair
     def insert(
         self, extract: DataFrame, run_ts: datetime, later_extract: Callable[[RunInfo], DataFrame], load_date: date | None = None
@@ -381,7 +406,7 @@ class HistoryStore:
         m = obs.get
         inserted = replace(
             newest, run_id=run_id_for(run_ts), run_ts=run_ts, load_date=load_date,
-            quarantined_keys=int(m["quarantined_keys"] or 0), source_keys=int(m["source_keys"] or 0),
+            quarantined_keys=int(m["quarantined_keys"] or 0), source_keys=int(m["source_keys"] or 0), checksum=int(m["checksum"] or 0),
         )
         versions_so_far, open_so_far = (before.versions, before.open_versions) if before else (0, 0)
         repaired = []

@@ -172,3 +172,27 @@ def test_undone_load_leaves_no_trace(spark, data_dir, scratch):
         names = publish.publish(wh, "silver_undo", "gold_undo", d)
         counts = {t: spark.table(f"{db}.{t}").count() for db, t in names}
         assert counts == {f"{t}_snapshot": n for t, n in sizes[d]["silver"].items()} | {f"mart_{m}": n for m, n in sizes[d]["gold"].items()}
+
+
+def test_changed_extracts_are_noticed(spark, scratch):
+    store = store_of(spark, scratch, [0, 2])
+    store.insert(frame(spark, 1), DAYS[1], lambda run: frame(spark, DAYS.index(run.run_ts)), DAYS[1].date())
+    for d, run in enumerate(HistoryStore(spark, scratch, SPEC).runs()):
+        same = frame(spark, d)
+        assert store.is_same_extract(run, same.unionAll(same).orderBy("b", "a"))
+        assert not store.is_same_extract(run, same.where("k is null or k > 1"))
+        assert not store.is_same_extract(run, same.selectExpr("k", "a", "if(k = 1, 99, b) as b"))
+
+
+def test_report_of_changed_extracts(spark, data_dir, scratch):
+    for name in retail.RAW_NAMES.values():
+        rows = spark.read.parquet(os.path.join(data_dir, "sf0.001", f"{name}.parquet"))
+        rows.write.partitionBy("LoadDate").parquet(f"{scratch}/source/{name}.parquet")
+    source = f"{scratch}/source"
+    wh = Warehouse(spark, source, f"{scratch}/warehouse")
+    assert {r.changed for r in repair.changed_extracts(spark, source, wh).collect()} == {False}
+    day = wh.extracts.all_load_dates()[1]
+    late = spark.read.parquet(f"{source}/raw_store.parquet").where("StoreKey = 999999").limit(1).selectExpr("* except (LoadDate, StoreKey)", "-5 as StoreKey")
+    late.coalesce(1).write.mode("append").parquet(f"{source}/raw_store.parquet/LoadDate={day}")
+    changed = [(r.table_name, r.load_date) for r in repair.changed_extracts(spark, source, wh).where("changed").collect()]
+    assert changed == [("store", day)]

@@ -1,8 +1,8 @@
 """Keeping the sales performance mart current after each load, incrementally.
 
 After a history run only some mart groups can change: those holding a sales
-line opened or closed by the run, and those holding a line whose product,
-store or day changed in the run.  Those groups are found on both sides of
+line that the run changed, and those holding a line whose product, store or day
+it changed, each in a column that the mart reads.  Those groups are found on both sides of
 the run (old and new dimension values), recomputed from the current lines,
 and swapped into the stored mart; every other group is carried over as it
 was.  Distinct order counts are not additive, which is why a touched group
@@ -25,6 +25,13 @@ from strata.sources.tables import TableStore
 
 KEYS = marts.SALES_PERFORMANCE_KEYS
 DIM_KEYS = {"product": "ProductKey", "store": "StoreKey", "date": "Date"}
+#: Columns of each history that the mart depends on.
+READ_COLUMNS = {
+    "sales": ("OrderKey", "ProductKey", "StoreKey", "OrderDate", "Quantity", "NetPrice", "UnitCost", "CurrencyCode"),
+    "product": ("CategoryKey", "CategoryName", "Brand", "ProductName"),
+    "store": ("StoreCode", "CountryName"),
+    "date": ("Year", "Month", "MonthNumber"),
+}
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys) -> Column:
@@ -35,11 +42,15 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys) -> Column:
 
 
 def _changed_keys(wh: Warehouse, table: str, key: str, ts: datetime) -> DataFrame:
-    """Distinct keys with a version opened or closed by the run at ``ts``.
+    """Distinct keys for which the run at ``ts`` changed something that the mart reads.
 
-    Only that run's own output is read, never the older history.
+    A version closed and another opened with equal values cancel out, such as a
+    line that only got its delivery date.  Only that run's own output is read,
+    never the older history.
     """
-    return wh.history_store(table).run_changes(ts).select(key).distinct()
+    changes = wh.history_store(table).run_changes(ts)
+    balance = changes.groupBy(*dict.fromkeys((key, *READ_COLUMNS[table]))).agg(F.sum(F.when(F.col("valid_to").isNull(), 1).otherwise(-1)).alias("n"))
+    return balance.where("n != 0").select(key).distinct()
 
 
 def affected_groups(

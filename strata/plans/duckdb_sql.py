@@ -113,9 +113,20 @@ def _mart_lines(drop_last: int = 0) -> str:
              JOIN d ON s.OrderDate = d.Date)"""
 
 
+_SALES_PERFORMANCE_KEYS = (
+    "Year, Month, MonthNumber, StoreKey, StoreCode, CountryName, "
+    "CategoryKey, CategoryName, Brand, ProductName, CurrencyCode"
+)
+
+
 def _sales_performance(keys: str, drop_last: int = 0) -> str:
+    return sales_performance_sql(_mart_lines(drop_last), keys)
+
+
+def sales_performance_sql(lines: str, keys: str = _SALES_PERFORMANCE_KEYS) -> str:
+    """The mart's measures over the last of the named queries ``lines``, which is called so."""
     return f"""
-    WITH {_mart_lines(drop_last)},
+    WITH {lines},
     agg AS (
       SELECT {keys},
              count(DISTINCT OrderKey) AS TotalOrders,
@@ -127,11 +138,6 @@ def _sales_performance(keys: str, drop_last: int = 0) -> str:
     SELECT *, {_money_ratio('TotalMargin', 'TotalRevenue', 100, 2)} AS MarginRate FROM agg"""
 
 
-_SALES_PERFORMANCE_KEYS = (
-    "Year, Month, MonthNumber, StoreKey, StoreCode, CountryName, "
-    "CategoryKey, CategoryName, Brand, ProductName, CurrencyCode"
-)
-
 #: Revenue, cost and margin by month, store, product name and currency.
 SALES_PERFORMANCE_SQL = _sales_performance(_SALES_PERFORMANCE_KEYS)
 
@@ -510,7 +516,8 @@ EXTRACT_CHANGE_CLASSES_SQL = f"""
     LEFT JOIN x ON x.CustomerKey = keys.CustomerKey AND n.c = 1"""
 
 
-def _nth_newest_load(raw: str, n: int) -> str:
+def load_before(raw: str, n: int) -> str:
+    """The load date ``n`` loads before the newest."""
     return (
         f"(SELECT min(LoadDate) FROM (SELECT DISTINCT LoadDate FROM {raw} "
         f"ORDER BY LoadDate DESC LIMIT {n + 1}))"
@@ -519,7 +526,7 @@ def _nth_newest_load(raw: str, n: int) -> str:
 
 #: The sales performance mart as stored after each of the three daily loads.
 INCREMENTAL_SALES_PERFORMANCE_SQL = " UNION ALL ".join(
-    f"SELECT {_nth_newest_load('raw_sales', k)} AS LoadDate, * "
+    f"SELECT {load_before('raw_sales', k)} AS LoadDate, * "
     f"FROM ({_sales_performance(_SALES_PERFORMANCE_KEYS, k)})"
     for k in range(3)
 )

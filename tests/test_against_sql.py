@@ -6,12 +6,15 @@ import os
 
 import pytest
 
-from strata.plans import baskets, checks, duckdb_sql as q, history, incremental, ingest, marts, reports
+from strata.plans import baskets, checks, duckdb_sql as q, history, incremental, ingest, marts, reports, revenue
 from tests.sql_compare import same_rows
 
 CASES = {
     "customer_cohort_retention": (baskets.customer_cohort_retention, baskets.COHORT_RETENTION_SQL),
     "products_bought_together": (baskets.products_bought_together, baskets.BOUGHT_TOGETHER_SQL),
+    "revenue_reconciliation": (revenue.revenue_reconciliation, revenue.REVENUE_RECONCILIATION_SQL),
+    "revenue_restatement": (revenue.revenue_restatement, revenue.REVENUE_RESTATEMENT_SQL),
+    "sales_as_sold": (revenue.sales_as_sold, revenue.SALES_AS_SOLD_SQL),
     "sales_performance": (marts.mart_sales_performance, q.SALES_PERFORMANCE_SQL),
     "delivery_logistics": (marts.mart_delivery_logistics, q.DELIVERY_LOGISTICS_SQL),
     "customer_segmentation": (marts.mart_customer_segmentation, q.CUSTOMER_SEGMENTATION_SQL),

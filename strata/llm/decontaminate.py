@@ -177,19 +177,24 @@ def benchmark_hits(
     """(id, n_words, n_hit, items), one row per input row; ``items`` lists the ids of items found.
 
     NULL and empty texts have no words.  An item without an id hits words but
-    is not listed.  If the items fill several blocks, rows are put together
-    by id, and rows that repeat an id become one.
+    is not listed.  Rows that repeat an id or have none each keep their own
+    result, however many blocks the items fill.
     """
-    parts = [docs.select(id_col, scanned(docs.sparkSession, a, text_col).alias("_s")).select(id_col, "_s.*") for a in item_automata(items, window)]
-    found = parts[0]
-    if len(parts) > 1:
-        for part in parts[1:]:
-            found = found.unionByName(part)
-        found = found.groupBy(id_col).agg(
+    spark, automata = docs.sparkSession, item_automata(items, window)
+    first, second = next(automata), next(automata, None)
+    if second is None:
+        found = docs.select(id_col, scanned(spark, first, text_col).alias("_s")).select(id_col, "_s.*")
+    else:
+        rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row"))
+        rows, found = stored(rows, "numbered-texts"), None
+        for automaton in chain([first, second], automata):
+            part = rows.select("row", "id", scanned(spark, automaton, "text").alias("_s")).select("row", "id", "_s.*")
+            found = part if found is None else found.unionByName(part)
+        found = found.groupBy("row", "id").agg(
             F.max("n_words").alias("n_words"),
             F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        )
+        ).withColumnRenamed("id", id_col)
     # Spans in order of their start: count the words of each beyond what came before.
     n_hit = F.expr(
         "aggregate(spans, named_struct('n', 0L, 'upto', 0L), (a, s) -> named_struct("

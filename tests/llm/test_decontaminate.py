@@ -44,6 +44,17 @@ def test_hits_match_brute_force(spark, monkeypatch):
     assert got == expected
 
 
+def test_rows_with_equal_or_no_ids_stay_apart(spark, monkeypatch):
+    rows = [(1, DOCS[3]), (1, "nothing here"), (None, "short item"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    table = spark.createDataFrame(ITEMS, "item_id string, text string")
+    expected = sorted((str(i), *slow(t, ITEMS, 10)) for i, t in rows)
+    for size in (1000, 10):
+        monkeypatch.setattr(decontaminate, "BLOCK_WORDS", size)
+        got = benchmark_hits(docs, table).collect()
+        assert sorted((str(r.doc_id), r.n_words, r.n_hit, list(r.items)) for r in got) == expected
+
+
 def test_spans_are_cut_and_covered_rows_dropped(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(DOCS)], "doc_id long, text string")
     left = {r.doc_id: r.text for r in decontaminated(docs, spark.createDataFrame(ITEMS, "item_id string, text string"), most_covered=0.9).collect()}

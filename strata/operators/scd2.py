@@ -17,11 +17,14 @@ A source key is *quarantined* when it is NULL or carries two different rows in
 the same extract; identical repeats count once.  Values are compared NULL-safe
 and exactly (no hashing, so no collisions).
 
-Cost: the extract is aggregated once by key (``min``/``max`` of the row struct,
-with a map-side partial aggregate, so repeated rows and a hot NULL key collapse
-before the shuffle) and joined once, full outer, with the open versions.  The
-aggregate leaves the extract hash-partitioned by key, so only the open side is
-shuffled for the join.  Closed versions are never read.
+Cost: each row of the extract is shuffled once by its key and sorted there, for
+the comparison of the key's rows (``min``/``max`` of the row struct) and for the
+full outer join with the open versions alike.  Of the rows without a key only
+one is kept, before the shuffle.  Closed versions are never read.
+
+A derived key and ``version_id`` follow from the other columns.  They are long
+and hardly compress, so rows are matched by the key's parts, and both are left
+out until a history is read (:func:`whole_versions`).
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.keys import surrogate_key
+from strata.functions.keys import KEY_SEPARATOR
 
 #: Version metadata columns appended to every history, in this order.
 VERSION_COLUMNS = ("valid_from", "valid_to", "updated_at", "version_id")
@@ -75,6 +78,28 @@ class HistorySpec:
         cols = columns if columns is not None else self.columns
         return tuple(self.tracked) if self.tracked is not None else tuple(cols)
 
+    @property
+    def match_columns(self) -> tuple[str, ...]:
+        """The source columns that make up the key."""
+        return tuple(self.key_parts or (self.key,))
+
+    def stored_columns(self, columns: tuple[str, ...] | None = None) -> tuple[str, ...]:
+        """The history columns that do not follow from others."""
+        return tuple(c for c in self.history_columns(columns) if c not in self.derived_sql())
+
+    def key_sql(self, column=lambda name: _q(name)) -> str:
+        """The key as SQL over its parts; ``column`` gives the SQL of a part."""
+        if not self.derived_key:
+            return column(self.key)
+        # the same key as strata.functions.keys.surrogate_key(*key_parts)
+        return f"sha1(concat({f', {_lit(KEY_SEPARATOR)}, '.join(f'CAST({column(c)} AS STRING)' for c in self.key_parts)}))"
+
+    def derived_sql(self) -> dict[str, str]:
+        """SQL of the history columns that follow from others."""
+        # the same id as strata.functions.keys.version_id(key, valid_from)
+        version = f"md5(concat_ws('|', CAST({self.key_sql()} AS STRING), CAST(unix_micros(valid_from) AS STRING)))"
+        return ({self.key: self.key_sql()} if self.derived_key else {}) | {"version_id": version}
+
     def history_columns(self, columns: tuple[str, ...] | None = None) -> tuple[str, ...]:
         cols = columns if columns is not None else self.columns
         lead = (self.key,) if self.derived_key else ()
@@ -82,7 +107,7 @@ class HistorySpec:
 
 
 def keyed_extract(extract: DataFrame, spec: HistorySpec, columns: tuple[str, ...]) -> DataFrame:
-    """Project an extract onto ``columns`` and put the key first if derived.
+    """Project an extract onto ``columns``.
 
     Columns the extract lacks (dropped at the source) come through as NULL of
     the history's type, so old and new rows stay comparable.
@@ -94,23 +119,34 @@ def keyed_extract(extract: DataFrame, spec: HistorySpec, columns: tuple[str, ...
             projected.append(F.col(c))
         else:
             projected.append(F.lit(None).cast(spec.types.get(c, "string")).alias(c))
-    df = extract.select(*projected)
-    if spec.derived_key:
-        df = df.select(surrogate_key(*spec.key_parts).alias(spec.key), *columns)
-    return df
+    return extract.select(*projected)
 
 
-def dedupe_by_key(keyed: DataFrame, spec: HistorySpec, columns: tuple[str, ...]) -> DataFrame:
-    """One row per source key: ``key``, ``row`` (the row struct) and ``clean``.
+def dedupe_by_key(keyed: DataFrame, spec: HistorySpec, columns: tuple[str, ...], partitions: int | None = None) -> DataFrame:
+    """One row per source key: its columns, ``row`` (the row struct) and ``clean``.
 
     ``clean`` is true when every row of the key is identical.  NULL keys form
     one group that is never clean.  ``min``/``max`` of a struct compare field
     by field with NULL equal to NULL, so ``min == max`` means all rows agree.
+    The result is partitioned by key, into ``partitions`` if given.
     """
+    parts = spec.match_columns
+    has_key = " AND ".join(f"{_q(c)} IS NOT NULL" for c in parts)
+    # Aggregating before the shuffle would sort every row once more and send two of each key.
+    rows = keyed.where(has_key).unionByName(keyed.where(f"NOT ({has_key})").limit(1))
+    rows = rows.repartition(partitions, *parts) if partitions else rows.repartition(*parts)
     row = F.struct(*[F.col(c) for c in columns])
-    agg = keyed.groupBy(spec.key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    clean = F.col(spec.key).isNotNull() & F.col("_lo").eqNullSafe(F.col("_hi"))
-    return agg.select(spec.key, F.col("_lo").alias("row"), clean.alias("clean"))
+    agg = rows.groupBy(*parts).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    return agg.select(*parts, F.col("_lo").alias("row"), F.expr(f"{has_key} AND _lo <=> _hi").alias("clean"))
+
+
+def whole_versions(versions: DataFrame, spec: HistorySpec, columns: tuple[str, ...]) -> DataFrame:
+    """``versions`` with all history columns; those that follow from others are computed where missing or NULL."""
+    derived, present = spec.derived_sql(), set(versions.columns)
+    return versions.selectExpr(*[
+        _q(c) if c not in derived else f"coalesce({_q(c)}, {derived[c]}) AS {_q(c)}" if c in present else f"{derived[c]} AS {_q(c)}"
+        for c in spec.history_columns(columns)
+    ])
 
 
 def _q(name: str) -> str:
@@ -140,26 +176,24 @@ def classify(
 ) -> DataFrame:
     """Join open versions to the deduplicated source and decide an action per key.
 
-    ``open_versions`` carries the history columns (or is ``None`` on a first
+    ``open_versions`` carries the stored columns (or is ``None`` on a first
     run); ``source`` is the output of :func:`dedupe_by_key`.  The result has the
     open side's columns prefixed with ``o_``, the source ``row`` and ``clean``,
     ``action`` and ``quarantined``.  Expressions are written as SQL text so a
     wide table costs a handful of calls to build, not one per column.
     """
-    key = spec.key
+    parts = spec.match_columns
     tracked = spec.tracked_columns(columns)
-    hist_cols = spec.history_columns(columns)
+    hist_cols = spec.stored_columns(columns)
     if open_versions is None:
         types = {f.name: f.dataType for f in source.schema["row"].dataType.fields}
-        types[key] = source.schema[key].dataType
         types.update(
             valid_from=T.TimestampType(),
             valid_to=T.TimestampType(),
             updated_at=T.TimestampType(),
-            version_id=T.StringType(),
         )
         joined = source.selectExpr(
-            f"{_q(key)} AS _key",
+            f"{spec.key_sql()} AS _key",
             *[f"CAST(NULL AS {types[c].simpleString()}) AS {_q('o_' + c)}" for c in hist_cols],
             "false AS _has_open",
             "true AS _has_src",
@@ -170,9 +204,11 @@ def classify(
         o = open_versions.selectExpr(
             *[f"{_q(c)} AS {_q('o_' + c)}" for c in hist_cols], "true AS _has_open"
         )
-        s = source.selectExpr(f"{_q(key)} AS _skey", "row", "clean", "true AS _has_src")
-        joined = o.join(s, o[f"o_{key}"] == s["_skey"], "full_outer").selectExpr(
-            f"coalesce({_q('o_' + key)}, _skey) AS _key",
+        s = source.selectExpr(*[f"{_q(c)} AS {_q('s_' + c)}" for c in parts], "row", "clean", "true AS _has_src")
+        same_key = F.expr(" AND ".join(f"{_q('o_' + c)} = {_q('s_' + c)}" for c in parts))
+        key = spec.key_sql(lambda c: f"coalesce({_q('o_' + c)}, {_q('s_' + c)})")
+        joined = o.join(s, same_key, "full_outer").selectExpr(
+            f"{key} AS _key",
             *[_q(f"o_{c}") for c in hist_cols],
             "coalesce(_has_open, false) AS _has_open",
             "coalesce(_has_src, false) AS _has_src",
@@ -207,31 +243,25 @@ def emit_versions(
     Every output row is a version with a ``version_state`` of ``open`` (the
     open set after the run: kept and newly opened versions) or ``closed``
     (versions closed by this run).  Versions closed by earlier runs are not
-    touched.
+    touched.  Columns that follow from others are left out.
     """
-    key = spec.key
     ts = _ts_sql(run_ts)
-    lead = (key,) if spec.derived_key else ()
 
     def old(valid_to: str, state: str) -> str:
-        fields = [f"{_lit(c)}, {_q('o_' + c)}" for c in lead + tuple(columns)]
+        fields = [f"{_lit(c)}, {_q('o_' + c)}" for c in columns]
         fields += [
             "'valid_from', o_valid_from",
             f"'valid_to', CAST({valid_to} AS TIMESTAMP)",
             "'updated_at', o_updated_at",
-            "'version_id', o_version_id",
             f"{_lit(STATE)}, {_lit(state)}",
         ]
         return f"named_struct({', '.join(fields)})"
 
-    new_fields = [f"{_lit(key)}, _key"] if spec.derived_key else []
-    new_fields += [f"{_lit(c)}, row.{_q(c)}" for c in columns]
+    new_fields = [f"{_lit(c)}, row.{_q(c)}" for c in columns]
     new_fields += [
         f"'valid_from', {ts}",
         "'valid_to', CAST(NULL AS TIMESTAMP)",
         f"'updated_at', {ts}",
-        # the same id as strata.functions.keys.version_id(key, valid_from)
-        f"'version_id', md5(concat_ws('|', CAST(_key AS STRING), CAST(unix_micros({ts}) AS STRING)))",
         f"{_lit(STATE)}, 'open'",
     ]
     new = f"named_struct({', '.join(new_fields)})"
@@ -267,7 +297,7 @@ def snapshot(
     run_ts: datetime,
     columns: tuple[str, ...] | None = None,
 ) -> DataFrame:
-    """Classify one run and emit its versions (``state`` = open or closed).
+    """Classify one run and emit its whole versions (``version_state`` = open or closed).
 
     Pure function of DataFrames; storage and bookkeeping live in
     :mod:`strata.sources.history_store`.
@@ -276,4 +306,5 @@ def snapshot(
     keyed = keyed_extract(extract, spec, cols)
     source = dedupe_by_key(keyed, spec, cols)
     classified = classify(open_versions, source, spec, cols)
-    return emit_versions(classified, spec, cols, run_ts)
+    versions = emit_versions(classified, spec, cols, run_ts)
+    return versions.selectExpr(*[f"{sql} AS {_q(c)}" for c, sql in spec.derived_sql().items()], "*").select(*spec.history_columns(cols), STATE)

@@ -28,11 +28,11 @@ def history_select(store: HistoryStore, upto: date | None = None) -> str:
     """SQL that reads every version of a history as of a load, missing columns as NULL."""
     until = run_ts_for(upto) if upto else None
     fields = store.last_run(until).schema.fields
-    selects = []
+    selects, derived = [], store.spec.derived_sql()
     for part in store.parts(until):
         held = set(store.spark.read.parquet(part.path).columns) - ({"valid_to"} if part.reopened else set())
         columns = ", ".join(
-            f"CAST({quote_identifier(f.name) if f.name in held else 'NULL'} AS {f.dataType.simpleString()}) AS {quote_identifier(f.name)}" for f in fields
+            f"CAST({quote_identifier(f.name) if f.name in held else derived.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {quote_identifier(f.name)}" for f in fields
         )
         selects.append(f"SELECT {columns} {_from_folder(part.path)}" + (f" WHERE {part.condition}" if part.condition else ""))
     if not selects:

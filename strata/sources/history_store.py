@@ -21,11 +21,11 @@ set of one run and nothing else, whatever the length of the history.
 Each run is one Spark job: the extract is aggregated by key, joined full
 outer with the previous open set, exploded into versions and written with
 ``partitionBy('version_state')`` and ``bucketBy(n, key)`` as an external
-table of the session catalog, ``n`` sized from the previous run.  When ``n``
-reaches the shuffle partition count (a large history), the next run reads
-that open set as a bucketed scan, already hash-partitioned by key, so its
-join shuffles only the new extract.  A session that lacks the catalog entry
-re-creates it from the manifest.  Counts come from ``DataFrame.observe`` during the same write;
+table of the session catalog.  The next run reads that open set as a bucketed
+scan, already hash-partitioned by key, and deals its extract into as many
+partitions, so its join shuffles only the new extract.  A session that lacks the catalog entry
+re-creates it from the manifest.  Derived keys and version ids are not stored
+but computed by reads; folders that hold them are read as they are.  Counts come from ``DataFrame.observe`` during the same write;
 the counters sit in the job's result stage, whose accumulator updates Spark
 applies once per partition even when tasks are retried.
 """
@@ -70,6 +70,7 @@ _MANIFEST_SCHEMA = T.StructType(
         T.StructField("open_at", T.StringType()),
         T.StructField("closed_at", T.StringType()),
         T.StructField("checksum", T.LongType()),
+        T.StructField("bucketed_by", T.StringType()),
     ]
 )
 
@@ -77,14 +78,14 @@ _MANIFEST_SCHEMA = T.StructType(
 HISTORY_DATABASE = "strata_history"
 
 #: Rows per bucket aimed at when a run's bucket count is chosen.
-ROWS_PER_BUCKET = 1_000_000
-
-#: Bucket count of a history's first run, before any size is known.
-FIRST_RUN_BUCKETS = 8
+ROWS_PER_BUCKET = 250_000
 
 #: Hash of what a key's rows in an extract mean for its history.
 _KEY_HASH = "xxhash64({key}, {clean}, if({clean}, row, null))"
 
+#: Codec of stored versions, which every run writes anew while they are open.
+_COMPRESSION = "zstd"
+
 #: Closed versions per file aimed at by compaction.
 ROWS_PER_FILE = 1_000_000
 
@@ -101,6 +102,7 @@ class RunInfo:
     are to be found among the versions that later runs closed or kept.
     ``closed_at`` holds the versions the run closed; runs may share it.
     ``checksum`` tells the applied extract from a changed one, in any row order.
+    ``bucketed_by`` names the columns that the open versions are bucketed by.
     """
 
     table_name: str
@@ -120,6 +122,7 @@ class RunInfo:
     open_at: str | None = None
     closed_at: str | None = None
     checksum: int | None = None
+    bucketed_by: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -213,12 +216,13 @@ class HistoryStore:
                 open_at=f"run={r.run_id}" if first_layout else r.open_at,
                 closed_at=f"run={r.run_id}" if first_layout else r.closed_at,
                 checksum=r.checksum,
+                bucketed_by=tuple(json.loads(r.bucketed_by or "[]")),
             )
         return [runs[k] for k in sorted(runs)]
 
     def _write_manifest(self, runs: list[RunInfo], base: int, name: str) -> None:
         """Write one manifest file; the row without a run marks a base that has none."""
-        rows = [(None,) * 14 + (base, None, None, None)] + [
+        rows = [(None,) * 14 + (base, None, None, None, None)] + [
             (
                 info.table_name,
                 info.run_id,
@@ -238,6 +242,7 @@ class HistoryStore:
                 info.open_at,
                 info.closed_at,
                 info.checksum,
+                json.dumps(list(info.bucketed_by)),
             )
             for info in runs
         ]
@@ -285,8 +290,8 @@ class HistoryStore:
         spec = replace(self.spec, types=self._types_for(extract, last))
         open_versions = self.current(upto=last.run_ts) if last and last.open_versions else None
         obs = Observation()
-        versions = self._versions_of_run(open_versions, extract, run_ts, spec, columns, observation=obs)
-        buckets = self._buckets_for(last)
+        buckets = self._buckets_for(last, extract)
+        versions = self._versions_of_run(open_versions, extract, run_ts, spec, columns, buckets, observation=obs)
         folder = self._new_folder(f"run={rid}")
         self._write_run(versions, folder, buckets)
         m = obs.get
@@ -297,7 +302,7 @@ class HistoryStore:
             )
         opened = int(m["opened"] or 0)
         unchanged = int(m["unchanged"] or 0)
-        schema = versions.drop(scd2.STATE).schema
+        schema = scd2.whole_versions(versions, spec, columns).schema
         info = RunInfo(
             table_name=self.spec.name,
             run_id=rid,
@@ -316,6 +321,7 @@ class HistoryStore:
             open_at=folder,
             closed_at=folder,
             checksum=int(m["checksum"] or 0),
+            bucketed_by=spec.match_columns,
         )
         self._write_manifest([info], self._base, f"{self._base:06d}-{rid}")
         self._runs = runs + [info]
@@ -323,13 +329,12 @@ class HistoryStore:
 
     def _versions_of_run(
         self, open_versions: DataFrame | None, extract: DataFrame, run_ts: datetime, spec: HistorySpec, columns,
-        keys: DataFrame | None = None, observation: Observation | None = None,
+        buckets: int, keys: DataFrame | None = None, observation: Observation | None = None,
     ) -> DataFrame:
         """The versions after a run over ``extract``, or over those of its rows whose key is among ``keys``."""
-        keyed = scd2.keyed_extract(extract, spec, columns)
+        source = scd2.dedupe_by_key(scd2.keyed_extract(extract, spec, columns), spec, columns, buckets)
         if keys is not None:
-            keyed = keyed.join(keys, spec.key, "left_semi").select(keyed.columns)
-        source = scd2.dedupe_by_key(keyed, spec, columns)
+            source = source.join(keys, list(spec.match_columns), "left_semi")
         if open_versions is not None:
             open_versions = self._conform(open_versions, spec, columns)
         classified = scd2.classify(open_versions, source, spec, columns)
@@ -351,7 +356,7 @@ class HistoryStore:
         spec = replace(self.spec, types=self._types_for(extract, run))
         columns = run.columns + tuple(c for c in self._columns_for(extract, run) if c not in run.columns)
         source = scd2.dedupe_by_key(scd2.keyed_extract(extract, spec, columns), spec, columns)
-        now = source.agg(F.expr(f"bit_xor({_KEY_HASH.format(key=f'`{spec.key}`', clean='clean')})")).first()[0]
+        now = source.agg(F.expr(f"bit_xor({_KEY_HASH.format(key=spec.key_sql(), clean='clean')})")).first()[0]
         return (now or 0) == run.checksum
 
     # --------------------------------------------------------------- repair
@@ -380,25 +385,25 @@ class HistoryStore:
         spec = replace(self.spec, types=types | {f.name: f.dataType.simpleString() for f in newest.schema.fields})
         scratch = f"{self.path}/_insert/{uuid.uuid4().hex[:12]}"
 
-        obs = Observation()
-        versions = self._versions_of_run(self.current(upto=before.run_ts) if before else None, extract, run_ts, spec, columns, observation=obs)
+        obs, buckets, match = Observation(), self._buckets_for(newest, extract), list(spec.match_columns)
+        versions = self._versions_of_run(self.current(upto=before.run_ts) if before else None, extract, run_ts, spec, columns, buckets, observation=obs)
         is_open, is_new = F.col(scd2.STATE) == "open", F.col("valid_from") == F.lit(run_ts)
         changed = write_scratch(versions.where(~is_open | is_new), f"{scratch}/0")
-        keys = changed.select(self.spec.key).distinct()
+        keys = changed.select(*match).distinct()
         closed, open_ = [changed.where(~is_open)], changed.where(is_open)
         for i, run in enumerate(later, 1):
-            step = self._versions_of_run(open_.drop(scd2.STATE), later_extract(run), run.run_ts, spec, columns, keys)
+            step = self._versions_of_run(open_.drop(scd2.STATE), later_extract(run), run.run_ts, spec, columns, buckets, keys)
             step = write_scratch(step, f"{scratch}/{i}")
             closed.append(step.where(~is_open))
             open_ = step.where(is_open)
 
         def untouched(df: DataFrame, state: str) -> DataFrame:
-            df = self._conform(df, spec, columns).join(keys, self.spec.key, "left_anti")
-            return df.select(*spec.history_columns(columns), F.lit(state).alias(scd2.STATE))
+            df = self._conform(df, spec, columns).join(keys, match, "left_anti")
+            return df.select(*spec.stored_columns(columns), F.lit(state).alias(scd2.STATE))
 
         kept = untouched(self.closed().where(F.col("valid_to") > F.lit(run_ts)), "closed")
         whole = reduce(DataFrame.unionByName, [kept, untouched(self.current(), "open"), *closed, open_])
-        folder, buckets = self._new_folder(f"run={newest.run_id}"), self._buckets_for(newest)
+        folder = self._new_folder(f"run={newest.run_id}")
         self._write_run(whole, folder, buckets)
 
         stored = self.spark.read.parquet(f"{self.path}/{folder}")
@@ -417,7 +422,8 @@ class HistoryStore:
             versions_so_far, open_so_far = versions_so_far + new, unchanged + new
             repaired.append(replace(
                 run, opened=new, closed=gone, unchanged=unchanged, versions=versions_so_far, open_versions=open_so_far, columns=columns,
-                schema=_nullable(whole.drop(scd2.STATE).schema), buckets=buckets, open_at=folder if run is newest else None, closed_at=folder,
+                bucketed_by=spec.match_columns,
+                schema=_nullable(scd2.whole_versions(whole, spec, columns).schema), buckets=buckets, open_at=folder if run is newest else None, closed_at=folder,
             ))
         self._commit(earlier + repaired)
         return repaired[0]
@@ -438,7 +444,7 @@ class HistoryStore:
         if left and left[-1].open_at is None:
             folder = self._new_folder(f"run={left[-1].run_id}")
             self._write_run(self.current(upto=left[-1].run_ts).withColumn(scd2.STATE, F.lit("open")), folder, left[-1].buckets)
-            left[-1] = replace(left[-1], open_at=folder)
+            left[-1] = replace(left[-1], open_at=folder, bucketed_by=self.spec.match_columns)
         self._commit(left)
         return True
 
@@ -461,8 +467,8 @@ class HistoryStore:
         if len(folders) > 1:
             gathered = self._new_folder("closed")
             files = min(max(1, sum(r.closed for r in runs) // ROWS_PER_FILE), len(self._closed_files(runs)))
-            rows = self.closed().withColumn(scd2.STATE, F.lit("closed")).repartitionByRange(files, "valid_to")
-            rows.write.mode("errorifexists").partitionBy(scd2.STATE).parquet(f"{self.path}/{gathered}")
+            rows = self.closed().drop(*self.spec.derived_sql()).withColumn(scd2.STATE, F.lit("closed")).repartitionByRange(files, "valid_to")
+            rows.write.mode("errorifexists").option("compression", _COMPRESSION).partitionBy(scd2.STATE).parquet(f"{self.path}/{gathered}")
         self._commit([replace(r, closed_at=gathered, open_at=None if r.run_id in stale else r.open_at) for r in runs])
         unused = self._made - {x for r in self._runs for x in (r.open_at, r.closed_at)}
         for folder in unused:
@@ -501,7 +507,7 @@ class HistoryStore:
         """Give stored open versions any column added since they were written."""
         present = set(open_versions.columns)
         cols = []
-        for c in spec.history_columns(columns):
+        for c in spec.stored_columns(columns):
             if c in present:
                 cols.append(F.col(c))
             else:
@@ -513,23 +519,22 @@ class HistoryStore:
         return literal_rows(self.spark, [], schema)
 
     # ------------------------------------------------------------ bucketing
-    def _buckets_for(self, last: RunInfo | None) -> int:
-        """Bucket count of the next run's table, from the size of the last run.
-
-        About ``ROWS_PER_BUCKET`` rows per bucket, at most the shuffle
-        partition count.  A large history gets as many buckets as the next
-        run's shuffle has partitions, so the next join reuses them and
-        shuffles only the extract; a small one gets few files and lets AQE
-        merge partitions instead.  The first run, whose size is unknown, uses
-        ``FIRST_RUN_BUCKETS``.
+    def _buckets_for(self, last: RunInfo | None, extract: DataFrame) -> int:
+        """Bucket count of the next run's table: about ``ROWS_PER_BUCKET`` rows each.
+
+        At most the shuffle partition count.  The first run counts its extract,
+        later ones go by the last run and keep its count until buckets are more
+        than twice or less than a quarter as full as aimed at, so that the open
+        set can be joined where it lies.
         """
         if self._buckets:
             return self._buckets
         shuffle = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        if last is None:
-            return max(1, min(shuffle, FIRST_RUN_BUCKETS))
-        rows = max(last.source_keys, last.open_versions)
-        return max(1, min(shuffle, math.ceil(rows / ROWS_PER_BUCKET)))
+        rows = max(last.source_keys, last.open_versions) if last else extract.count()
+        wanted = rows / ROWS_PER_BUCKET
+        if last and last.buckets and last.buckets <= shuffle and last.buckets / 4 <= max(wanted, 1) <= last.buckets * 2:
+            return last.buckets
+        return max(1, min(shuffle, math.ceil(wanted)))
 
     def _table_name(self, folder: str) -> str:
         return f"{HISTORY_DATABASE}.{self._table_prefix}_{folder.removeprefix('run=').replace('-', '_').lower()}"
@@ -548,10 +553,14 @@ class HistoryStore:
         by key, so its join with the new extract shuffles the extract only.
         """
         self._ensure_database()
+        match = self.spec.match_columns
         (
-            versions.write.mode("errorifexists")
+            versions.drop(*self.spec.derived_sql())
+            .write.mode("errorifexists")
             .partitionBy(scd2.STATE)
-            .bucketBy(buckets, self.spec.key)
+            .bucketBy(buckets, *match)
+            .sortBy(*match)
+            .option("compression", _COMPRESSION)
             .option("path", f"{self.path}/{folder}")
             .saveAsTable(self._table_name(folder))
         )
@@ -563,12 +572,13 @@ class HistoryStore:
         with CATALOG_LOCK:
             if not self.spark.catalog.tableExists(name):
                 cols = ", ".join(
-                    f"`{f.name}` {f.dataType.simpleString()}" for f in run.schema.fields
+                    f"`{f.name}` {f.dataType.simpleString()}" for f in run.schema.fields if f.name not in self.spec.derived_sql()
                 )
+                match = ", ".join(f"`{c}`" for c in run.bucketed_by)
                 self.spark.sql(
                     f"CREATE TABLE IF NOT EXISTS {name} ({cols}, `{scd2.STATE}` string) "
                     f"USING parquet PARTITIONED BY (`{scd2.STATE}`) "
-                    f"CLUSTERED BY (`{self.spec.key}`) INTO {run.buckets} BUCKETS "
+                    f"CLUSTERED BY ({match}) SORTED BY ({match}) INTO {run.buckets} BUCKETS "
                     f"LOCATION {quote_literal(f'{self.path}/{run.open_at}')}"
                 )
                 self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
@@ -584,9 +594,8 @@ class HistoryStore:
         run = self.last_run(upto)
         if run is None:
             return self._empty(self._default_schema())
-        if run.open_at and run.open_versions and run.buckets:
-            table = self._run_table(run)
-            return table.where(F.col(scd2.STATE) == "open").select(*run.schema.fieldNames())
+        if run.open_at and run.open_versions and run.bucketed_by:
+            return self._whole(self._run_table(run).where(F.col(scd2.STATE) == "open"), run)
         return self._read(self._open_parts(run), run)
 
     def closed(self, upto: datetime | None = None) -> DataFrame:
@@ -636,10 +645,13 @@ class HistoryStore:
         out = []
         for (condition, reopened), paths in alike.items():
             df = self.spark.read.schema(run.schema).parquet(*paths)
-            df = df.where(condition) if condition else df
+            df = self._whole(df.where(condition) if condition else df, run)
             out.append(df.withColumn("valid_to", F.lit(None).cast("timestamp")) if reopened else df)
         return reduce(DataFrame.unionByName, out) if out else self._empty(run.schema)
 
+    def _whole(self, versions: DataFrame, run: RunInfo) -> DataFrame:
+        return scd2.whole_versions(versions, self.spec, run.columns)
+
     def run_changes(self, run_ts: datetime) -> DataFrame:
         """Versions opened or closed by the run at ``run_ts``, read from that run only."""
         run_ts = to_utc(run_ts)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 from datetime import datetime, timezone
 
 import pytest
@@ -155,3 +156,20 @@ def test_as_of_equals_validity_filter(replayed):
     assert _rows(store.current(), cols) == _rows(current(history), cols)
     mismatched = history.where(version_id("CustomerKey", "valid_from") != F.col("version_id"))
     assert mismatched.count() == 0
+
+
+def test_stored_keys_are_read_as_they_are(spark, scratch):
+    spec = HistorySpec(name="s", columns=("a", "b", "v"), key="k", key_parts=("a", "b"), types={"a": "int", "b": "int", "v": "string"})
+    schema = "a int, b int, v string"
+    # rows made up for the test
+    first, second = [(1, 1, "x"), (1, 2, "y"), (2, None, "z")], [(1, 1, "x"), (1, 2, "w")]
+    store = HistoryStore(spark, scratch, spec)
+    run = store.apply(spark.createDataFrame(first, schema), _t(1))
+    # A history whose files hold the derived columns and are not bucketed.
+    whole = HistoryStore(spark, f"{scratch}/whole", spec)
+    store.current().withColumn("version_state", F.lit("open")).write.partitionBy("version_state").parquet(f"{whole.path}/run=first")
+    whole._write_manifest([replace(run, open_at="run=first", closed_at="run=first", bucketed_by=())], 0, "first")
+    for s in (store, whole):
+        s.apply(spark.createDataFrame(second, schema), _t(2))
+    assert sorted(whole.history().collect(), key=str) == sorted(store.history().collect(), key=str)
+    assert whole.history().count() == 3 and whole.history().where("k IS NULL OR version_id IS NULL").count() == 0

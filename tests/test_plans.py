@@ -39,6 +39,23 @@ def test_second_history_run_shuffles_only_the_extract(spark, data_dir, scratch):
     assert "PushedFilters: [IsNotNull(LoadDate), EqualTo(LoadDate" in plan
 
 
+def test_history_moves_and_stores_each_row_once(spark, data_dir, scratch):
+    extracts = DatedExtracts(spark, os.path.join(data_dir, "sf0.001"), retail.RAW_NAMES)
+    loads = extracts.load_dates("sales")
+    spec = retail.HISTORY_SPECS["sales"]
+    # fewer buckets than shuffle partitions, as most histories get
+    store = HistoryStore(spark, scratch, spec, buckets=2)
+    run = store.apply(extracts.extract("sales", loads[0]), run_ts_for(loads[0]))
+    source_rows = scd2.dedupe_by_key(
+        scd2.keyed_extract(extracts.extract("sales", loads[1]), spec, spec.columns), spec, spec.columns, run.buckets
+    )
+    plan = _plan(scd2.classify(store.current(), source_rows, spec, spec.columns))
+    assert plan.count("Exchange hashpartitioning") == 1
+    stored = spark.read.parquet(f"{store.path}/{run.open_at}")
+    assert set(stored.columns) == {*spec.columns, "valid_from", "valid_to", "updated_at", scd2.STATE}
+    assert store.current().columns == list(spec.history_columns())
+
+
 def test_global_rank_never_uses_one_partition(spark):
     # spend values made up for the test, one of them shared by a third of the rows
     rows = [(i, Decimal(7) if i % 3 == 0 else Decimal(i)) for i in range(300)]

@@ -30,14 +30,17 @@ def version_pairs(history: DataFrame, key: str, columns: list[str]) -> DataFrame
     a change.  Output: ``key``, ``changed_at`` and ``old_<c>``/``new_<c>`` for
     each column.  An equi-join on key and instant: both sides are shuffled by
     key once, and a key has at most one version per run, so no key can grow
-    a hot partition beyond its number of runs.
+    a hot partition beyond its number of runs.  Versions that opened when none
+    was closed, as all of a first run, replaced nothing and are left out before
+    the shuffle; the instants are as few as the runs.
     """
     old = history.where(F.col("valid_to").isNotNull()).select(
         F.col(key).alias("_k"),
         F.col("valid_to").alias("changed_at"),
         *[F.col(c).alias(f"old_{c}") for c in columns],
     )
-    new = history.select(
+    instants = history.where(F.col("valid_to").isNotNull()).select(F.col("valid_to").alias("valid_from")).distinct()
+    new = history.join(F.broadcast(instants), "valid_from", "left_semi").select(
         F.col(key).alias("_k2"),
         F.col("valid_from").alias("_from"),
         *[F.col(c).alias(f"new_{c}") for c in columns],

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from strata.operators import scd2
 from strata.operators.ranking import global_rank
+from strata.operators.versions import version_pairs
 from strata.plans import retail
 from strata.sources.extracts import DatedExtracts
 from strata.sources.history_store import HistoryStore, run_ts_for
@@ -56,6 +57,15 @@ def test_history_moves_and_stores_each_row_once(spark, data_dir, scratch):
     assert store.current().columns == list(spec.history_columns())
 
 
+def test_version_pairs_leave_out_versions_that_replaced_nothing(spark):
+    # versions made up for the test
+    rows = "VALUES (1, 'a', 1, 2), (1, 'b', 2, NULL), (2, 'c', 1, NULL) AS t(k, v, f, t)"
+    history = spark.sql(f"SELECT k, v, timestamp_seconds(f) AS valid_from, timestamp_seconds(t) AS valid_to FROM {rows}")
+    pairs = version_pairs(history, "k", ["v"])
+    assert [(r.k, r.old_v, r.new_v) for r in pairs.collect()] == [(1, "a", "b")]
+    assert "LeftSemi, BuildRight" in _plan(pairs)
+
+
 def test_global_rank_never_uses_one_partition(spark):
     # spend values made up for the test, one of them shared by a third of the rows
     rows = [(i, Decimal(7) if i % 3 == 0 else Decimal(i)) for i in range(300)]

@@ -9,6 +9,7 @@ from strata.operators import scd2
 from strata.operators.ranking import global_rank
 from strata.operators.versions import version_pairs
 from strata.plans import retail
+from strata.plans.history import extract_key_quarantine
 from strata.sources.extracts import DatedExtracts
 from strata.sources.history_store import HistoryStore, run_ts_for
 
@@ -66,6 +67,11 @@ def test_version_pairs_leave_out_versions_that_replaced_nothing(spark):
     assert "LeftSemi, BuildRight" in _plan(pairs)
 
 
+def test_quarantine_counts_do_not_compare_rows_again(spark, data_dir):
+    plan = _plan(extract_key_quarantine(spark, os.path.join(data_dir, "sf0.001")))
+    assert "count(1)" not in plan
+
+
 def test_global_rank_never_uses_one_partition(spark):
     # spend values made up for the test, one of them shared by a third of the rows
     rows = [(i, Decimal(7) if i % 3 == 0 else Decimal(i)) for i in range(300)]

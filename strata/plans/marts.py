@@ -7,15 +7,18 @@ broadcast threshold, otherwise it shuffles.  Facts keep their partial
 aggregation before the shuffle, so a store or customer holding a large share
 of the lines is combined map-side.  ``count(DISTINCT OrderKey)`` is planned as
 a two-level aggregate keyed by ``(group, OrderKey)``, which spreads a hot
-group's orders over many tasks.
+group's orders over many tasks.  Sales performance has nearly as many groups as
+lines, so nothing combines before the shuffle; its lines are dealt by group
+once, and carry short codes in place of names.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.arithmetic import days_between, exact_round_ratio, percent_ratio, unscaled
@@ -53,6 +56,13 @@ SALES_BY_CATEGORY_KEYS = (
     "CurrencyCode",
 )
 
+#: Group columns of the sales marts that come from each dimension.
+DIMENSION_COLUMNS = {
+    "product": ("CategoryKey", "CategoryName", "Brand", "ProductName"),
+    "store": ("StoreKey", "StoreCode", "CountryName"),
+    "date": ("Year", "Month", "MonthNumber"),
+}
+
 #: Group columns of the delivery logistics mart, in output order.
 DELIVERY_KEYS = ("Year", "Month", "MonthNumber", "StoreKey", "StoreCode", "CountryName", "State")
 
@@ -125,14 +135,49 @@ def sales_performance(
     price or cost adds nothing to it.  ``MarginRate`` is ``100 * margin /
     revenue`` rounded half away from zero to 2 places, NULL on zero revenue.
     """
-    return sales_performance_from_lines(sales_lines(sales, product, store, calendar), keys)
+    lines = sales.select("OrderKey", "ProductKey", "StoreKey", "OrderDate", "Quantity", "NetPrice", "UnitCost", "CurrencyCode")
+    codes, names = [k for k in keys if k == "CurrencyCode"], []
+    for name, dim, key, line_key in (
+        ("product", product, "ProductKey", "ProductKey"),
+        ("store", store, "StoreKey", "StoreKey"),
+        ("date", calendar, "Date", "OrderDate"),
+    ):
+        columns = [k for k in keys if k in DIMENSION_COLUMNS[name]]
+        code = [f"_{name}", f"_{name}_no"]
+        coded = _with_code(dim, key, columns, code)
+        lines = lines.join(coded.select(F.col(key).alias(line_key), *code), line_key, "inner")
+        names.append((coded.select(*code, *columns).distinct(), code))
+        codes += code
+    out = sales_performance_from_lines(lines, codes)
+    for named, code in names:
+        out = out.join(named, code, "inner")
+    return out.select(*keys, *[c for c in out.columns if c not in codes and c not in keys])
+
+
+def _with_code(dim: DataFrame, key: str, columns: list[str], code: list[str]) -> DataFrame:
+    """``dim`` with a short ``code`` for its values of ``columns``.
+
+    It is the least key with these values and, should a key repeat with other
+    values, a number that tells them apart.  Rows without a key are left out.
+    """
+    least, number = code
+    return (
+        dim.where(F.col(key).isNotNull())
+        .select(*dict.fromkeys((key, *columns)))
+        .withColumn(least, F.min(key).over(Window.partitionBy(*columns)))
+        .withColumn(number, F.dense_rank().over(Window.partitionBy(least).orderBy(*columns)))
+    )
 
 
 def sales_performance_from_lines(
-    lines: DataFrame, keys: tuple[str, ...] = SALES_PERFORMANCE_KEYS
+    lines: DataFrame, keys: Sequence[str] = SALES_PERFORMANCE_KEYS
 ) -> DataFrame:
-    """The sales performance measures over already joined lines."""
-    lines = _line_measures(lines)
+    """The sales performance measures over already joined lines.
+
+    Dealing the lines by group serves both levels of the distinct count.
+    """
+    needed = dict.fromkeys((*keys, "OrderKey", "Quantity", "NetPrice", "UnitCost"))
+    lines = _line_measures(lines.select(*needed).repartition(*keys))
     agg = lines.groupBy(*keys).agg(
         F.count_distinct("OrderKey").alias("TotalOrders"),
         F.sum("Quantity").cast("bigint").alias("TotalQuantity"),

@@ -79,6 +79,35 @@ def test_golden_sales_performance(spark):
     }
 
 
+def test_sales_performance_with_shared_missing_and_repeated_names(spark):
+    _, _, cal, _ = _dims(spark)
+    # made up for the test: two products of one name, one without a name, and keys that repeat with other values
+    product = spark.createDataFrame(
+        [(10, "Speaker", "B", 1, "Audio"), (11, "Speaker", "B", 1, "Audio"), (11, None, "B", 1, "Audio"),
+         (10, "Horn", None, 1, "Audio"), (10, "Horn", None, 1, "Audio"), (None, "Horn", None, 1, "Audio")],
+        "ProductKey bigint, ProductName string, Brand string, CategoryKey int, CategoryName string",
+    )
+    store = spark.createDataFrame(
+        [(1, 101, "Land", "ST"), (1, None, "Land", "ST"), (None, 101, "Land", "ST")], "StoreKey int, StoreCode int, CountryName string, State string"
+    )
+    cal = cal.unionByName(cal.where("Date = '2024-02-05'").withColumn("Month", F.lit("Feb")))
+    sales = _sales(spark)
+    lines = marts.sales_lines(sales, product, store, cal)
+    for keys in (marts.SALES_PERFORMANCE_KEYS, marts.SALES_BY_CATEGORY_KEYS):
+        want = lines.groupBy(*keys).agg(F.count_distinct("OrderKey"), F.sum("Quantity"), F.sum(F.col("NetPrice") * F.col("Quantity")))
+        got = marts.sales_performance(sales, product, store, cal, keys)
+        assert got.columns[: len(keys)] == list(keys)
+        got = got.select(*keys, "TotalOrders", "TotalQuantity", "TotalRevenue")
+        assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, map(tuple, want.collect())))
+
+
+def test_sales_performance_moves_lines_once_and_without_names(spark):
+    product, store, cal, _ = _dims(spark)
+    plan = marts.sales_performance(_sales(spark), product, store, cal)._jdf.queryExecution().executedPlan().toString()
+    by_group = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "CurrencyCode" in line]
+    assert len(by_group) == 1 and "ProductName" not in by_group[0]
+
+
 def test_golden_delivery_logistics(spark):
     _, store, cal, _ = _dims(spark)
     got = {

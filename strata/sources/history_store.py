@@ -355,10 +355,18 @@ class HistoryStore:
             return None
         spec = replace(self.spec, types=self._types_for(extract, run))
         columns = run.columns + tuple(c for c in self._columns_for(extract, run) if c not in run.columns)
-        source = scd2.dedupe_by_key(scd2.keyed_extract(extract, spec, columns), spec, columns)
-        now = source.agg(F.expr(f"bit_xor({_KEY_HASH.format(key=spec.key_sql(), clean='clean')})")).first()[0]
+        now = self._key_hashes(scd2.keyed_extract(extract, spec, columns), spec, columns).agg(F.bit_xor("hash")).first()[0]
         return (now or 0) == run.checksum
 
+    @staticmethod
+    def _key_hashes(keyed: DataFrame, spec: HistorySpec, columns) -> DataFrame:
+        """What each key's rows mean for its history, as ``hash``; only hashes are shuffled, not the rows."""
+        has_key = " AND ".join(f"`{c}` IS NOT NULL" for c in spec.match_columns)
+        rows = keyed.select(F.expr(spec.key_sql()).alias("_key"), F.expr(has_key).alias("_has_key"), F.struct(*columns).alias("row"))
+        alone, unclean = (_KEY_HASH.format(key="_key", clean=clean) for clean in ("_has_key", "false"))
+        hashes = rows.selectExpr(f"{unclean} AS unclean", f"{alone} AS alone").groupBy("unclean").agg(F.min("alone").alias("lo"), F.max("alone").alias("hi"))
+        return hashes.selectExpr("if(lo = hi, lo, unclean) AS hash")
+
     # --------------------------------------------------------------- repair
     def insert(
         self, extract: DataFrame, run_ts: datetime, later_extract: Callable[[RunInfo], DataFrame], load_date: date | None = None

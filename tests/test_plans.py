@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from decimal import Decimal
 
 from strata.operators import scd2
@@ -58,6 +59,15 @@ def test_history_moves_and_stores_each_row_once(spark, data_dir, scratch):
     assert store.current().columns == list(spec.history_columns())
 
 
+def test_comparing_an_extract_with_its_run_shuffles_only_hashes(spark, data_dir):
+    extracts = DatedExtracts(spark, os.path.join(data_dir, "sf0.001"), retail.RAW_NAMES)
+    spec = retail.HISTORY_SPECS["sales"]
+    keyed = scd2.keyed_extract(extracts.extract("sales", extracts.load_dates("sales")[0]), spec, spec.columns)
+    hashes = HistoryStore._key_hashes(keyed, spec, spec.columns)
+    plan = spark._jvm.PythonSQLUtils.explainString(hashes._jdf.queryExecution(), "formatted")
+    assert re.findall(r"\) Exchange\nInput \[(\d+)\]", plan) == ["3"]
+
+
 def test_version_pairs_leave_out_versions_that_replaced_nothing(spark):
     # versions made up for the test
     rows = "VALUES (1, 'a', 1, 2), (1, 'b', 2, NULL), (2, 'c', 1, NULL) AS t(k, v, f, t)"

@@ -6,8 +6,8 @@ the cheaper step before it could not tell apart:
 
 1. group by length and by a hash of the first characters (both come from one
    scan that shuffles a few bytes per row);
-2. read the whole text only of rows whose group has company, and group these
-   by SHA-256.
+2. group the rows whose group has company by SHA-256.  The scan takes the
+   digests, so texts are not shuffled to be compared.
 
 One row per input row is returned, in no order.  A NULL text counts as empty,
 so NULL and empty texts form one group.  Of equal texts the row with the
@@ -55,21 +55,17 @@ def exact_duplicates(
     unique, unless ``digest_all`` asks for every digest.
     """
     rows = docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("_text"))
-    keyed = rows.select("*", *_cheap_keys(F.col("_text")))
+    keyed = rows.select("_id", *_cheap_keys(F.col("_text")), lowered_sha256("_text").alias("_sha"))
     keys = ["_length", "_head"]
     groups = keyed.groupBy(*keys).agg(F.count("*").alias("_n"), F.max("_id").alias("_id"))
     crowded = groups.where("_n > 1").select(*keys, F.lit(True).alias("_shared"))
     if digest_all:
-        read = keyed.join(crowded, keys, "left").select(
-            "_id", F.coalesce("_shared", F.lit(False)).alias("_shared"), lowered_sha256("_text").alias("_sha")
-        )
+        read = keyed.join(crowded, keys, "left").select("_id", F.coalesce("_shared", F.lit(False)).alias("_shared"), "_sha")
         read = stored(read, "digests")
         alone = read.where("not _shared").select("_id", "_sha")
         read = read.where("_shared").select("_id", "_sha")
     else:
-        read = stored(
-            keyed.join(crowded, keys, "left_semi").select("_id", lowered_sha256("_text").alias("_sha")), "digests"
-        )
+        read = stored(keyed.join(crowded, keys, "left_semi").select("_id", "_sha"), "digests")
         alone = groups.where("_n = 1").select("_id", F.lit(None).cast("string").alias("_sha"))
 
     kept = read.groupBy("_sha").agg(F.max("_id").alias("_keep"), F.count("*").alias("_size"))
@@ -87,13 +83,14 @@ def exact_duplicates(
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns.
 
-    Rows that repeat both id and text count as one row.
+    Rows that repeat both id and text count as one row.  Whole rows are shuffled
+    once, by digest and id, to leave out the lost ones and the repeated ones.
     """
+    row_key = F.concat_ws(" ", "_sha", F.col(id_col).cast("string")).alias("_row")
     lost = exact_duplicates(docs, id_col, text_col).where(~F.col(id_col).eqNullSafe(F.col("keep_id")))
-    lost = lost.select(F.col(id_col).alias("_lost_id"), F.col("text_sha256").alias("_lost_sha"))
+    lost = lost.withColumnRenamed("text_sha256", "_sha").select(row_key)
     digested = docs.withColumn("_sha", lowered_sha256(F.coalesce(text_col, F.lit(""))))
-    same = F.col(id_col).eqNullSafe(F.col("_lost_id")) & (F.col("_sha") == F.col("_lost_sha"))
-    return digested.join(lost, same, "left_anti").dropDuplicates([id_col, "_sha"]).drop("_sha")
+    return digested.select(*docs.columns, row_key).join(lost, "_row", "left_anti").dropDuplicates(["_row"]).drop("_row")
 
 
 def documents_exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -44,3 +44,14 @@ def test_drop_keeps_columns_and_one_row_of_each_text(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert exact_duplicates(docs).count() == 0 and drop_exact_duplicates(docs).count() == 0
+
+
+def test_dropping_copies_shuffles_whole_texts_once(spark):
+    docs = spark.createDataFrame([(*r, "x") for r in ROWS], "doc_id long, text string, kept string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = spark._jvm.PythonSQLUtils.explainString(drop_exact_duplicates(docs)._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[.*\btext#", plan)) == 1

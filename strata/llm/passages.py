@@ -151,16 +151,23 @@ def colliding(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(value2.view(np.int64)), pa.array(doc[at]), none, pa.array(pos[at]), none, pa.array(last[at]), none], names)
 
 
-def best_stretch(shingles: np.ndarray, shared: np.ndarray, against: int) -> tuple[int, int]:
+def best_stretch(shingles: np.ndarray, shared: np.ndarray, against: int, at_least: int = 0) -> tuple[int, int]:
     """(start, end) in words of the stretch that shingles found in ``shared`` cover best.
 
     A covered word counts for the stretch, another one ``against`` times as much against it.
+    The stretch is empty when too few words are covered for one of ``at_least`` words.
     """
+    if not len(shingles) or not len(shared):
+        return 0, 0
+    shared = np.sort(shared)
+    found = shared[np.minimum(np.searchsorted(shared, shingles), len(shared) - 1)] == shingles
     covered = np.zeros(len(shingles) + SHINGLE_WORDS - 1, bool)
-    at = np.flatnonzero(np.isin(shingles, shared))
-    for k in range(SHINGLE_WORDS if len(at) else 0):
-        covered[at + k] = True
-    upto = np.concatenate([[0], np.cumsum(np.where(covered, 1, -against))])
+    for k in range(SHINGLE_WORDS):
+        covered[k : k + len(found)] |= found
+    if np.count_nonzero(covered) * (against + 1) <= against * at_least:
+        return 0, 0
+    upto = np.zeros(len(covered) + 1, np.int64)
+    np.cumsum(np.where(covered, 1, -against), out=upto[1:])
     lowest = np.minimum.accumulate(upto)
     end = int(np.argmax(upto - lowest))
     return int(np.flatnonzero(upto[: end + 1] == lowest[end])[-1]), end
@@ -181,7 +188,7 @@ def same_passages(x: np.ndarray, y: np.ndarray, min_words: int, similarity: floa
         low, high, against = left.pop()
         if high - low < min_words:
             continue
-        a, b = (low + i for i in best_stretch(inner(own, low, high), other, against))
+        a, b = (low + i for i in best_stretch(inner(own, low, high), other, against, min_words))
         if a == b:
             continue
         left += [(low, a, against), (b, high, against)]

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from strata.llm.passages import PARAGRAPH_WORDS, SHINGLE_WORDS, banded, bands_for, repeated_passages, same_passages, sliding
+from strata.llm.passages import PARAGRAPH_WORDS, SHINGLE_WORDS, banded, bands_for, best_stretch, repeated_passages, same_passages, sliding
 
 
 def make_docs():
@@ -97,3 +97,10 @@ def test_every_shared_stretch_is_found():
     y = x.copy()
     y[100::12] += np.uint64(1000)  # the hundred words before are the same
     assert same_passages(x, y, 50, 0.8) == [(0, 100, 0, 100)]
+
+
+def test_stretches_with_too_few_covered_words_are_not_searched():
+    shingles = np.arange(100, dtype=np.uint64)
+    assert best_stretch(shingles, shingles[20:50], 8) == (20, 54)
+    assert best_stretch(shingles, shingles[20:50], 8, at_least=30) == (20, 54)
+    assert best_stretch(shingles, shingles[20:50], 8, at_least=50) == (0, 0)

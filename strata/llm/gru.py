@@ -68,7 +68,10 @@ def forward(w: Weights, previous: np.ndarray, goes_on: np.ndarray, state: np.nda
     for t in range(len(previous)):
         state = state * goes_on[t][:, None]
         inner = state @ w["state"]
-        gates = 1 / (1 + np.exp(-(fed[t, :, : 2 * hidden] + inner[:, : 2 * hidden])))
+        gates = fed[t, :, : 2 * hidden] + inner[:, : 2 * hidden]
+        np.exp(np.negative(gates, out=gates), out=gates)
+        gates += 1
+        np.reciprocal(gates, out=gates)
         update, reset = gates[:, :hidden], gates[:, hidden:]
         fresh = np.tanh(fed[t, :, 2 * hidden :] + reset * inner[:, 2 * hidden :])
         if keep is not None:
@@ -79,39 +82,45 @@ def forward(w: Weights, previous: np.ndarray, goes_on: np.ndarray, state: np.nda
 
 
 def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+    """Log-probabilities by column; numpy adds up many columns faster than many short rows."""
+    x -= x.max(0)
+    x -= np.log(np.exp(x).sum(0))
+    return x
 
 
 def outputs(w: Weights, states: np.ndarray, target: np.ndarray, grads: Weights | None = None):
     """(log-probability of each target, gradient of its mean loss by state when ``grads`` is given)."""
     members = w["word"].shape[2]
-    group, member = np.divmod(target, members)
-    rows = np.arange(len(target))
-    logs = log_softmax(states @ w["class"] + w["class_bias"])
-    total = logs[rows, group]
+    group = target // members
+    order = np.argsort(group.astype(np.int16), kind="stable")
+    states, group, member = states[order], group[order], target[order] % members
+    columns = np.arange(len(target))
+    logs = log_softmax(w["class"].T @ states.T + w["class_bias"][:, None])
+    total = logs[group, columns]
     back = None
     if grads is not None:
         error = np.exp(logs)
-        error[rows, group] -= 1
+        error[group, columns] -= 1
         error /= len(target)
-        grads["class"] += states.T @ error
-        grads["class_bias"] += error.sum(0)
-        back = error @ w["class"].T
-    order = np.argsort(group, kind="stable")
-    cuts = np.searchsorted(group[order], np.arange(len(w["word"]) + 1))
+        grads["class"] += (error @ states).T
+        grads["class_bias"] += error.sum(1)
+        back = error.T @ w["class"].T
+    cuts = np.searchsorted(group, np.arange(len(w["word"]) + 1))
     for c in np.flatnonzero(np.diff(cuts)).tolist():
-        at = order[cuts[c] : cuts[c + 1]]
-        logs = log_softmax(states[at] @ w["word"][c] + w["word_bias"][c])
-        total[at] += logs[np.arange(len(at)), member[at]]
+        at = slice(cuts[c], cuts[c + 1])
+        columns = np.arange(cuts[c + 1] - cuts[c])
+        logs = log_softmax(w["word"][c].T @ states[at].T + w["word_bias"][c][:, None])
+        total[at] += logs[member[at], columns]
         if grads is not None:
             error = np.exp(logs)
-            error[np.arange(len(at)), member[at]] -= 1
+            error[member[at], columns] -= 1
             error /= len(target)
-            grads["word"][c] += states[at].T @ error
-            grads["word_bias"][c] += error.sum(0)
-            back[at] += error @ w["word"][c].T
-    return total, back
+            grads["word"][c] += (error @ states[at]).T
+            grads["word_bias"][c] += error.sum(1)
+            back[at] += error.T @ w["word"][c].T
+    given = np.empty_like(order)
+    given[order] = np.arange(len(order))
+    return total[given], back if back is None else back[given]
 
 
 def backward(w: Weights, grads: Weights, previous: np.ndarray, goes_on: np.ndarray, keep: list, by_state: np.ndarray) -> None:
@@ -119,16 +128,19 @@ def backward(w: Weights, grads: Weights, previous: np.ndarray, goes_on: np.ndarr
     hidden = w["state"].shape[0]
     later = np.zeros_like(by_state[0])
     fed = np.empty((*previous.shape, 3 * hidden), np.float32)
+    inward = np.empty_like(fed)
     for t in reversed(range(len(previous))):
         state, inner, update, reset, fresh = keep[t]
         d = by_state[t] + later
-        d_fresh = d * (1 - update) * (1 - fresh**2)
-        d_update = d * (state - fresh) * update * (1 - update)
-        d_reset = d_fresh * inner * reset * (1 - reset)
-        fed[t] = np.concatenate([d_update, d_reset, d_fresh], 1)
-        d_inner = np.concatenate([d_update, d_reset, d_fresh * reset], 1)
-        grads["state"] += state.T @ d_inner
-        later = (d * update + d_inner @ w["state"].T) * goes_on[t][:, None]
+        stays = 1 - update
+        d_fresh = d * stays * (1 - fresh**2)
+        fed[t, :, :hidden] = d * (state - fresh) * update * stays
+        fed[t, :, hidden : 2 * hidden] = d_fresh * inner * reset * (1 - reset)
+        fed[t, :, 2 * hidden :] = d_fresh
+        inward[t, :, : 2 * hidden] = fed[t, :, : 2 * hidden]
+        inward[t, :, 2 * hidden :] = d_fresh * reset
+        later = (d * update + inward[t] @ w["state"].T) * goes_on[t][:, None]
+    grads["state"] += np.concatenate([kept[0] for kept in keep]).T @ inward.reshape(-1, 3 * hidden)
     order = np.argsort(previous, axis=None, kind="stable")
     words, first = np.unique(previous.ravel()[order], return_index=True)
     grads["inputs"][words] += np.add.reduceat(fed.reshape(-1, 3 * hidden)[order], first)

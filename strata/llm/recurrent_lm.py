@@ -208,7 +208,7 @@ def text_scores(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
         def finished() -> pa.RecordBatch:
             nonlocal first
             n_tokens, n_known, base, own = (np.array(c, float) for c in zip(*sums))
-            own = own + gru.log_likelihoods(weights, ids, most_lanes=256) / np.log(10)
+            own = own + gru.log_likelihoods(weights, ids, most_lanes=512) / np.log(10)
             out = pa.RecordBatch.from_arrays(
                 [pa.array(first + np.arange(len(names))), pa.array(names, pa.int64()), pa.nulls(len(names), pa.int64()), pa.array(n_tokens.astype(np.int64)), pa.array(n_known.astype(np.int64)), pa.array(base), pa.array(own)],
                 ["row", "id", "word", "n", "known", "base", "own"],

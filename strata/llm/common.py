@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,11 @@ def held_out(doc_id: str | Column, folds: int, fold: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary") if isinstance(doc_id, str) else doc_id) % folds == fold
 
 
+def each_text(column: pa.Array) -> Iterator[str | None]:
+    """The texts one by one, so that a large batch is never held a second time as Python strings."""
+    return (text.as_py() for text in column)
+
+
 def batched_texts(texts: Iterable, max_chars: int = 4_000_000) -> Iterator[list[str]]:
     """Lists of texts (None becomes empty) of a bounded total length, in order."""
     batch, size = [], 0

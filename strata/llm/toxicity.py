@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.common import batched_texts, flatten, held_out, read_table
+from strata.llm.common import batched_texts, each_text, flatten, held_out, read_table
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Letters of the two stems a word leans on, shorter first.
@@ -37,8 +37,8 @@ STEMS = (4, 5)
 PRIOR = 3.0
 #: Cost of a word outside the lexicon, and the least log-odds of one inside.
 STEP_COST, LEAST_ODDS = 0.5, 1.0
-#: Characters split into words at once by a filter, which carries whole rows along.
-FILTERED_CHARS = 500_000
+#: Characters split into words at once where memory is short: in training and in filters, which carry whole rows along.
+FEW_CHARS = 500_000
 
 
 @dataclass
@@ -126,6 +126,26 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: s
     return texts.join(F.broadcast(chosen), "_id").select("text", "label")
 
 
+def class_counts(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(key, toxic, total): of each word and stem, the documents that hold it, counted for a few texts at a time."""
+    for frame in frames:
+        label = frame.column("label").to_numpy()
+        done = 0
+        for texts in batched_texts(each_text(frame.column("text")), FEW_CHARS):
+            held = [list(set(WORD.findall(t.lower()))) for t in texts]
+            words, starts = flatten(held)
+            of = np.repeat(label[done : done + len(texts)], np.diff(starts))
+            done += len(texts)
+            codes, distinct = pd.factorize(np.array(words, object))
+            doc = np.repeat(np.arange(len(texts)), np.diff(starts))
+            parts = [pd.DataFrame({"doc": -1, "key": np.zeros(len(texts), np.uint64), "toxic": label[done - len(texts) : done]})]
+            for h in word_hashes(distinct):
+                parts.append(pd.DataFrame({"doc": doc, "key": h[codes], "toxic": of}).drop_duplicates(["doc", "key"]))
+            sums = pd.concat(parts).groupby("key")["toxic"].agg(["sum", "size"])
+            columns = [sums.index.to_numpy(np.uint64).view(np.int64), sums["sum"].to_numpy(np.int64), sums["size"].to_numpy(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "toxic", "total"])
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_labelled: int = 200_000
 ) -> ToxicModel:
@@ -136,25 +156,7 @@ def fit_toxicity(
     """
     sample = labelled_sample(docs, labels, id_col, text_col, label_col, max_labelled)
 
-    def count(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for frame in frames:
-            label = frame.column("label").to_numpy()
-            done = 0
-            for texts in batched_texts(frame.column("text").to_pylist()):
-                held = [list(set(WORD.findall(t.lower()))) for t in texts]
-                words, starts = flatten(held)
-                of = np.repeat(label[done : done + len(texts)], np.diff(starts))
-                done += len(texts)
-                codes, distinct = pd.factorize(np.array(words, object))
-                doc = np.repeat(np.arange(len(texts)), np.diff(starts))
-                parts = [pd.DataFrame({"doc": -1, "key": np.zeros(len(texts), np.uint64), "toxic": label[done - len(texts) : done]})]
-                for h in word_hashes(distinct):
-                    parts.append(pd.DataFrame({"doc": doc, "key": h[codes], "toxic": of}).drop_duplicates(["doc", "key"]))
-                sums = pd.concat(parts).groupby("key")["toxic"].agg(["sum", "size"])
-                columns = [sums.index.to_numpy(np.uint64).view(np.int64), sums["sum"].to_numpy(np.int64), sums["size"].to_numpy(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "toxic", "total"])
-
-    counted = sample.mapInArrow(count, "key long, toxic long, total long")
+    counted = sample.mapInArrow(class_counts, "key long, toxic long, total long")
     counts = counted.groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
     # Key 0 holds the number of documents.  Words held by one toxic document only say nothing.
     table = counts.where("key = 0 or toxic > 1").toArrow().to_pandas()
@@ -173,7 +175,7 @@ def fit_toxicity(
     def passages(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
             labels, rows = frame.column("label").to_pylist(), []
-            for texts in batched_texts(frame.column("text").to_pylist()):
+            for texts in batched_texts(each_text(frame.column("text")), FEW_CHARS):
                 own = labels[len(rows) : len(rows) + len(texts)]
                 for label, scores in zip(own, scored_words(shared.value, texts, own)):
                     rows.append({"label": label, "words": len(scores), "scores": [s for _, _, s in segments(scores)]})
@@ -213,7 +215,7 @@ def toxicity(spark: SparkSession, model: ToxicModel, text: str | Column) -> Colu
     @F.arrow_udf("struct<score: double, passages: array<struct<start: int, end: int, score: double>>>")
     def judge(column: pa.Array) -> pa.Array:
         model, rows = shared.value, []
-        for texts in batched_texts(column.to_pylist()):
+        for texts in batched_texts(each_text(column)):
             for text, scores in zip(texts, scored_words(model, texts)):
                 found = segments(scores)
                 score = model.probability(model.evidence([s for _, _, s in found], len(scores)))
@@ -235,7 +237,7 @@ def toxicity_score(spark: SparkSession, model: ToxicModel, text: str | Column) -
     @F.arrow_udf("double")
     def judge(column: pa.Array) -> pa.Array:
         model, scores = shared.value, []
-        for texts in batched_texts(column.to_pylist(), FILTERED_CHARS):
+        for texts in batched_texts(each_text(column), FEW_CHARS):
             for words in scored_words(model, texts):
                 scores.append(model.probability(model.evidence([s for _, _, s in segments(words)], len(words))))
         return pa.array(scores, pa.float64())

@@ -1,8 +1,10 @@
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
-from strata.llm.toxicity import drop_toxic, fit_toxicity, segments, toxicity
+from strata.llm.toxicity import class_counts, drop_toxic, fit_toxicity, segments, toxicity
 
 
 def best_first(scores, offset=0):
@@ -61,3 +63,16 @@ def test_without_examples_nothing_is_toxic(spark):
         model = fit_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
         assert drop_toxic(docs, model).count() == 2
     assert drop_toxic(docs.limit(0), model).count() == 0
+
+
+def test_training_holds_the_words_of_few_texts_at_once():
+    rnd = random.Random(5)
+    texts = [" ".join("".join(rnd.choices("abcdefgh", k=5)) for _ in range(4000)) for _ in range(120)]  # made up
+    frame = pa.RecordBatch.from_arrays([pa.array(texts), pa.array([0, 1] * 60, pa.int32())], ["text", "label"])
+    documents = 0
+    tracemalloc.start()
+    for counted in class_counts(iter([frame])):
+        documents += dict(zip(counted["key"].to_pylist(), counted["total"].to_pylist()))[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert documents == 120 and peak < 60e6

@@ -35,7 +35,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.common import MIX, batched_texts, mix, read_table, stored
+from strata.llm.common import MIX, batched_texts, each_text, mix, read_table, stored
 
 LONGEST = 4
 #: Words, and the marks between which a phrase must lie.
@@ -47,6 +47,8 @@ SHARD_WORDS = 500_000
 SENT_AT_ONCE = 50_000
 #: Bits of the table of frequent phrases (16 MB).
 TABLE_BITS = 1 << 27
+#: Bits of a phrase hash that shards report.  Phrases that agree in them count as one, which only adds candidates.
+SENT_BITS = np.uint64((1 << 40) - 1)
 
 _SHARD = "lang string, n long, codes binary, words array<string>"
 
@@ -82,7 +84,7 @@ def word_shards(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
         shards: dict[str, Shard] = defaultdict(Shard)
         for frame in frames:
             langs, done = frame.column("lang").to_pylist(), 0
-            for texts in batched_texts(pc.ascii_lower(frame.column("text")).to_pylist(), 1_000_000):
+            for texts in batched_texts(each_text(pc.ascii_lower(frame.column("text"))), 1_000_000):
                 tokens = defaultdict(list)
                 for lang, text in zip(langs[done : done + len(texts)], texts):
                     tokens[lang] += TOKEN.findall(text)
@@ -147,6 +149,16 @@ def shard_phrases(lang: str, codes: np.ndarray, words: list[str], longest: int,
         yield starts[first], np.bincount(groups, minlength=len(first)), hashes
 
 
+def hopeful_hashes(mined: DataFrame, support: int) -> DataFrame:
+    """The hashes that may reach the support, given what each shard reports of them.
+
+    Few hashes repeat within a task, so they are dealt out before they are added
+    up: tables of sums beside the mining would take much memory and save little.
+    """
+    sums = mined.repartition("hash").groupBy("hash").agg(F.sum("n").alias("n"), F.max("missed").alias("missed"))
+    return sums.where(F.col("n") + F.col("missed") >= support)
+
+
 def frequent_phrases(shards: DataFrame, support: int = 30, longest: int = LONGEST) -> DataFrame:
     """(lang, phrase, words, n) of every word and phrase found ``support`` times or more in its language."""
     spark = shards.sparkSession
@@ -177,12 +189,13 @@ def frequent_phrases(shards: DataFrame, support: int = 30, longest: int = LONGES
             for lang, n, codes, words in rows(frames):
                 *_, (_, counts, hashes) = shard_phrases(lang, codes, words.to_pylist(), length, shared.value)
                 share = lowered(lang, n)
-                chosen = counts >= share
-                found = [hashes[chosen].view(np.int64), counts[chosen] - max(0, share - 1), np.full(chosen.sum(), missed[lang])]
+                sent = (hashes & SENT_BITS).view(np.int64)
+                chosen = np.argsort(sent)  # neighbours that are alike take less room in a shuffle
+                chosen = chosen[counts[chosen] >= share]
+                found = [sent[chosen], counts[chosen] - max(0, share - 1), np.full(len(chosen), missed[lang])]
                 yield from pa.table(found, ["hash", "n", "missed"]).to_batches(SENT_AT_ONCE)
 
-        mined = shards.mapInArrow(mine, "hash long, n long, missed long").groupBy("hash").agg(F.sum("n").alias("n"), F.max("missed").alias("missed"))
-        hopeful.add(mined.where(F.col("n") + F.col("missed") >= support))
+        hopeful.add(hopeful_hashes(shards.mapInArrow(mine, "hash long, n long, missed long"), support))
     shared = spark.sparkContext.broadcast(hopeful)
 
     def count(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from strata.llm.collocations import collocations
+from strata.llm.collocations import collocations, hopeful_hashes
 
 COLUMNS = ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
 
@@ -73,3 +73,11 @@ def test_very_long_text_and_empty_table(spark):
     docs = spark.createDataFrame(rows, "text string, lang string")
     assert sorted(map(tuple, collocations(docs).collect())) == brute(rows, 30)
     assert collocations(docs.limit(0)).count() == 0
+
+
+def test_reported_hashes_are_dealt_out_before_they_are_added_up(spark):
+    mined = spark.createDataFrame([(1, 20, 3), (2, 20, 3), (1, 7, 3), (3, 27, 3)], "hash long, n long, missed long")
+    hopeful = hopeful_hashes(mined, 30)
+    plan = spark._jvm.PythonSQLUtils.explainString(hopeful._jdf.queryExecution(), "simple")
+    assert plan.count("Exchange") == 1 and "HashAggregate" not in plan[plan.index("Exchange") :]
+    assert sorted(r.hash for r in hopeful.collect()) == [1, 3]
